@@ -1,0 +1,72 @@
+"""Approximate per-group aggregates that take one bounded pass over a very large table.
+
+Top callers per region: every task sums durations per (region, caller) over
+its own rows only and forwards just its ``capacity`` largest sums per region,
+so the shuffle carries at most ``capacity`` rows per region per task, however
+many distinct callers there are.  A caller's estimate is the sum of the
+partial sums that survived; it can only be short of the true sum, and in each
+task by at most that task's (capacity+1)-th largest sum, which is at most the
+task's positive total / (capacity + 1).  Over all tasks the error is at most
+T / (capacity + 1), T being the region's total, and every reported caller's
+true sum is within that of the true N-th largest.
+
+Distinct callers per region use HyperLogLog++ sketches (``approx_count_distinct``).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quarry.operators.ranking import top_n_per_group
+
+_PARTIAL_SCHEMA = "region string, `from` string, partial long"
+
+
+def _partial_top(capacity: int):
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: pd.Series | None = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            # min_count=1 keeps a group whose durations are all null as a null sum
+            part = batch.groupby(["region", "from"], dropna=False)["duration"].sum(min_count=1)
+            sums = part if sums is None else pd.concat([sums, part]).groupby(
+                level=[0, 1], dropna=False).sum(min_count=1)
+        if sums is None:
+            return
+        frame = sums.rename("partial").reset_index()
+        frame = frame.sort_values(["region", "partial"], ascending=[True, False],
+                                  na_position="last", kind="stable")
+        kept = frame.groupby("region", dropna=False, sort=False).head(capacity)
+        yield pd.DataFrame({
+            "region": kept["region"].astype(object).where(kept["region"].notna(), None),
+            "from": kept["from"],
+            "partial": kept["partial"].astype("Int64"),
+        })
+    return per_task
+
+
+def approx_top_callers(calls: DataFrame, n: int = 5, capacity: int = 2000) -> DataFrame:
+    """(from, region, sum_duration, rank): estimated top ``n`` callers per region.
+
+    ``capacity`` bounds what each task forwards per region; the estimate error
+    is at most a region's total duration / (capacity + 1).
+    """
+    partial = (calls.select("region", "from", F.col("duration").cast("long"))
+               .mapInPandas(_partial_top(capacity), _PARTIAL_SCHEMA))
+    estimates = partial.groupBy("region", "from").agg(
+        F.sum("partial").cast("bigint").alias("sum_duration"))
+    ranked = top_n_per_group(estimates, ["region"],
+                             [F.col("sum_duration").desc_nulls_last(), F.col("from").asc()], n)
+    return ranked.select("from", "region", "sum_duration", F.col("rank").cast("int"))
+
+
+def approx_distinct_per_group(df: DataFrame, group_col: str, value_col: str, alias: str,
+                              relative_sd: float = 0.005) -> DataFrame:
+    """(group, estimate of distinct values) with HyperLogLog++; null group values form one group."""
+    return df.groupBy(group_col).agg(
+        F.approx_count_distinct(value_col, relative_sd).cast("bigint").alias(alias))

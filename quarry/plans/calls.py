@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.operators import calls
-from quarry.sources import read_table
+from quarry import schemas
+from quarry.operators import calls, heavy_hitters, stats, validation
+from quarry.session import scratch_dir
+from quarry.sources import read_table, write_table
+from quarry.sources.files import read_csv
 
 
 def top_callers_per_region(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -36,3 +40,83 @@ ranked AS (
 )
 SELECT "from", region, sum_duration, rank FROM ranked WHERE rank <= 5
 """
+
+
+def call_log_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Failing call records with their reasons: no_time, no_region, bad_duration.
+
+    Passing rows go to ``<target>/outcome=clean`` and failing rows (with their
+    reasons) to ``<target>/outcome=quarantine`` in one parallel write; the
+    quarantine is returned with one row per failing row and reason.
+    """
+    target = target or scratch_dir(spark, "call-log-checked")
+    validation.write_outcomes(validation.check_calls(read_table(spark, data_dir, "call_log")), target)
+    failing = validation.read_outcome(spark, target, schemas.CALL_LOG, validation.QUARANTINE)
+    return validation.explode_reasons(failing)
+
+
+def region_uniformity_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-square test of call counts per region against equal shares."""
+    return stats.uniformity_chi_square(read_table(spark, data_dir, "call_log"), "region")
+
+
+def match_rate(spark: SparkSession, data_dir: str, min_duration: int = 600) -> DataFrame:
+    """Count and share of calls lasting at least ``min_duration`` seconds."""
+    return stats.match_rate(read_table(spark, data_dir, "call_log"),
+                            F.col("duration") >= F.lit(min_duration))
+
+
+def approx_top_callers_per_region(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Estimated top ``n`` callers per region in one bounded pass (error under 0.1% of a region's total)."""
+    return heavy_hitters.approx_top_callers(read_table(spark, data_dir, "call_log"), n)
+
+
+def approx_distinct_callers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct calling numbers per region (within 2%)."""
+    return heavy_hitters.approx_distinct_per_group(read_table(spark, data_dir, "call_log"),
+                                                   "region", "from", "callers")
+
+
+def export_call_log_csv(spark: SparkSession, calls: DataFrame, target: str,
+                        overwrite: bool = False) -> DataFrame:
+    """Write calls as CSV part files with a header, in parallel; fail if ``target`` exists.
+
+    Returns the rows read back with the header and the declared call-log types.
+    """
+    write_table(calls, target, "csv", mode="overwrite" if overwrite else "errorifexists")
+    return read_csv(spark, target, schema=schemas.CALL_LOG)
+
+
+def call_log_csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The call log exported as a CSV folder and read back unchanged."""
+    return export_call_log_csv(spark, read_table(spark, data_dir, "call_log"),
+                               target or scratch_dir(spark, "call-log-csv"))
+
+
+CALL_LOG_VALIDATION_SQL = """
+SELECT start_timest, "from", "to", duration, region, position, 'no_time' AS reason
+FROM call_log WHERE start_timest IS NULL
+UNION ALL
+SELECT start_timest, "from", "to", duration, region, position, 'no_region'
+FROM call_log WHERE region IS NULL
+UNION ALL
+SELECT start_timest, "from", "to", duration, region, position, 'bad_duration'
+FROM call_log WHERE duration IS NULL OR duration <= 0
+"""
+
+REGION_UNIFORMITY_STATISTIC_SQL = """
+WITH counts AS (SELECT region, COUNT(*) AS o FROM call_log WHERE region IS NOT NULL GROUP BY region),
+totals AS (SELECT SUM(o) AS total, COUNT(*) AS bins FROM counts)
+SELECT CASE WHEN bins >= 2 THEN SUM(pow(o - total / bins, 2) / (total / bins)) END AS statistic,
+       CAST(bins - 1 AS INTEGER) AS degrees_of_freedom, CAST(bins AS INTEGER) AS bins
+FROM counts, totals GROUP BY total, bins
+"""
+
+MATCH_RATE_SQL = """
+SELECT CAST(COUNT(*) FILTER (WHERE duration >= 600) AS BIGINT) AS matches,
+       CAST(COUNT(*) AS BIGINT) AS total,
+       CASE WHEN COUNT(*) > 0 THEN COUNT(*) FILTER (WHERE duration >= 600) / COUNT(*) END AS rate
+FROM call_log
+"""
+
+CALL_LOG_SQL = 'SELECT start_timest, "from", "to", duration, region, position FROM call_log'

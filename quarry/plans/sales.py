@@ -6,7 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import sales
+from quarry import schemas
+from quarry.operators import sales, validation
 from quarry.session import scratch_dir
 from quarry.sources import read_table, write_table
 
@@ -54,6 +55,23 @@ def category_name_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         "category_id", "product_name", "revenue")
 
 
+def order_items_validation(spark: SparkSession, data_dir: str,
+                           target: str | None = None) -> DataFrame:
+    """Order lines a revenue total would drop or distort, one row per (item_id, reason).
+
+    Reasons: no_order, no_product, bad_qty, bad_cost.  Passing lines are
+    written to ``<target>/outcome=clean`` and failing ones, with reasons, to
+    ``<target>/outcome=quarantine`` in one parallel write.
+    """
+    orders, items, products = _inputs(spark, data_dir)
+    target = target or scratch_dir(spark, "order-items-checked")
+    validation.write_outcomes(validation.check_order_items(items, orders, products), target)
+    failing = validation.read_outcome(spark, target, schemas.ORDER_ITEMS, validation.QUARANTINE)
+    return (validation.explode_reasons(failing)
+            .select("item_id", "order_id", "product_id", "reason")
+            .dropDuplicates(["item_id", "reason"]))
+
+
 # DuckDB statements stating each job's result over views named like the tables.
 PRODUCT_REVENUE_SQL = """
 SELECT i.product_id,
@@ -104,3 +122,18 @@ ranked AS (
 )
 SELECT category_id, revenue, product_name, rank FROM ranked WHERE rank <= 5
 """
+
+ORDER_ITEMS_VALIDATION_SQL = """
+WITH flags AS (
+  SELECT item_id, order_id, product_id, 'no_order' AS reason FROM order_items i
+  WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id)
+  UNION ALL
+  SELECT item_id, order_id, product_id, 'no_product' FROM order_items i
+  WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id)
+  UNION ALL
+  SELECT item_id, order_id, product_id, 'bad_qty' FROM order_items WHERE qty IS NULL OR qty <= 0
+  UNION ALL
+  SELECT item_id, order_id, product_id, 'bad_cost' FROM order_items WHERE cost IS NULL OR cost < 0
+)
+SELECT DISTINCT item_id, order_id, product_id, reason FROM flags
+"""
