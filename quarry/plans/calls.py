@@ -9,7 +9,7 @@ from quarry import schemas
 from quarry.operators import calls, heavy_hitters, stats, validation
 from quarry.session import scratch_dir
 from quarry.sources import read_table, write_table
-from quarry.sources.files import read_csv
+from quarry.sources.files import read_by_path_format, read_csv
 
 
 def top_callers_per_region(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -17,6 +17,16 @@ def top_callers_per_region(spark: SparkSession, data_dir: str, n: int = 5) -> Da
     return calls.top_callers(read_table(spark, data_dir, "call_log"), n)
 
 
+def top_callers_from_file(spark: SparkSession, path: str, fmt: str | None = None,
+                          n: int = 5) -> DataFrame:
+    """Top ``n`` callers per region from a call log in Parquet or CSV.
+
+    The format is ``fmt`` when given, else Parquet for a last path segment
+    ending in ``.parquet`` and CSV (header, inferred types) otherwise.
+    """
+    return calls.top_callers(read_by_path_format(spark, path, fmt), n)
+
+
 def caller_region_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total talk time per caller and region over the whole call log."""
     return calls.caller_region_duration(read_table(spark, data_dir, "call_log"))

@@ -2,7 +2,10 @@
 
 CSV is written so that it reads back unchanged: nulls as unquoted empty
 fields, empty strings as ``""``, surrounding spaces kept and timestamps with
-microseconds and a UTC offset.
+microseconds and a UTC offset.  The reader's null marker is a NUL character
+rather than the empty string: Spark's CSV parser already turns unquoted empty
+fields into null, and this keeps a quoted ``""`` an empty string (only a value
+consisting of a single NUL character would read back as null).
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ _CSV_WRITE_OPTIONS = {
 
 _CSV_READ_OPTIONS = {
     "header": "true",
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
