@@ -1,8 +1,11 @@
 """Frequency tables, weighted moments and chi-square goodness-of-fit tests.
 
-Everything stays one lazy plan.  One-row results (moments, totals) feed later
-steps as scalar subqueries, which Spark evaluates once and inlines as
-constants: no join, no broadcast and no rows brought to the Spark driver.
+The input is scanned once: its value counts (one row per distinct value, so
+bounded by the number of distinct values rather than rows) are written to a
+reliable checkpoint, and every later step reads that small table.  One-row
+results (moments, totals) feed later steps as scalar subqueries, which Spark
+evaluates once and inlines as constants: no join, no broadcast and no rows
+brought to the Spark driver.
 
 The normality test follows a fixed recipe rather than the textbook one:
 
@@ -25,11 +28,18 @@ from pyspark.sql import functions as F
 
 from quarry.functions.rounding import round_half_up
 from quarry.functions.stats import chi_square_upper_tail, normal_density
+from quarry.session import materialize
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """(value, frequency) for every distinct value of ``col``, nulls included, in one pass."""
-    return df.groupBy(F.col(col).alias("score")).agg(F.count(F.lit(1)).alias("frequency"))
+    return df.groupBy(F.col(col).cast("double").alias("score")).agg(
+        F.count(F.lit(1)).alias("frequency"))
+
+
+def checkpointed_value_counts(df: DataFrame, col: str) -> DataFrame:
+    """:func:`value_counts` written to a reliable checkpoint, for steps that read it many times."""
+    return materialize(value_counts(df, col))
 
 
 def bins_in_range(counts: DataFrame, lo: float = 1.0, hi: float = 10.0) -> DataFrame:
@@ -89,7 +99,7 @@ def normal_expected(df: DataFrame, col: str = "score", lo: float = 1.0, hi: floa
     ``expected`` is not rescaled; ``t`` and ``expected`` are null when the
     deviation is 0 or there are no bins.
     """
-    counts = value_counts(df, col)
+    counts = checkpointed_value_counts(df, col)
     bins = bins_in_range(counts, lo, hi)
     size = counts.agg(F.sum("frequency")).scalar()
     return _expected(bins, weighted_moments(bins, digits), size, width)
@@ -130,7 +140,7 @@ def normality_test(df: DataFrame, col: str = "score", lo: float = 1.0, hi: float
     The statistic and p-value are null with no bins, a zero deviation, or
     (when ``ddof > 0``) fewer than one degree of freedom.
     """
-    counts = value_counts(df, col)
+    counts = checkpointed_value_counts(df, col)
     bins = bins_in_range(counts, lo, hi)
     size = counts.agg(F.coalesce(F.sum("frequency"), F.lit(0)).cast("bigint")).scalar()
     moments = weighted_moments(bins, digits)
@@ -166,8 +176,8 @@ def uniformity_chi_square(df: DataFrame, col: str) -> DataFrame:
     One row: statistic, degrees_of_freedom (bins - 1), p_value, bins; the
     statistic and p-value are null with fewer than two bins.
     """
-    counts = (df.where(F.col(col).isNotNull()).groupBy(col)
-              .agg(F.count(F.lit(1)).alias("observed")))
+    counts = materialize(df.where(F.col(col).isNotNull()).groupBy(col)
+                         .agg(F.count(F.lit(1)).alias("observed")))
     totals = counts.agg(F.sum("observed").cast("double").alias("total"),
                         F.count(F.lit(1)).alias("bins"))
     expected = F.try_divide(totals.select("total").scalar(),

@@ -25,7 +25,7 @@ def score_frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted mean, variance (rounded as the normality test uses them), deviation and n."""
-    bins = stats.bins_in_range(stats.value_counts(_scores(spark, data_dir), "score"))
+    bins = stats.bins_in_range(stats.checkpointed_value_counts(_scores(spark, data_dir), "score"))
     return stats.weighted_moments(bins)
 
 

@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
     builder = (
         SparkSession.builder.master(master).appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -64,3 +65,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to a reliable checkpoint and return a DataFrame reading it back.
+
+    Used for small aggregates that several later steps read: the expensive
+    input is scanned once, and the lineage is cut at a copy that survives the
+    loss of any executor (unlike a cache or a local checkpoint).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
