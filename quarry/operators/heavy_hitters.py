@@ -1,14 +1,19 @@
 """Approximate per-group aggregates that take one bounded pass over a very large table.
 
 Top callers per region: every task sums durations per (region, caller) over
-its own rows only and forwards just its ``capacity`` largest sums per region,
-so the shuffle carries at most ``capacity`` rows per region per task, however
-many distinct callers there are.  A caller's estimate is the sum of the
-partial sums that survived; it can only be short of the true sum, and in each
-task by at most that task's (capacity+1)-th largest sum, which is at most the
-task's positive total / (capacity + 1).  Over all tasks the error is at most
-T / (capacity + 1), T being the region's total, and every reported caller's
-true sum is within that of the true N-th largest.
+its own rows only and forwards just its ``capacity`` largest sums per region
+(plus any negative sums), so the shuffle carries about ``capacity`` rows per
+region per task, however many distinct callers there are.  A caller's
+estimate is the sum of its partial sums that survived.  A dropped partial sum
+lies between 0 and the task's (capacity+1)-th largest sum of that region,
+which is at most the task's positive total / (capacity + 1); so over all
+tasks every estimate is short of the true sum by at most P / (capacity + 1),
+P being the region's total of positive partial sums (the region's total
+duration when durations are not negative).
+
+The per-task sums run in pyarrow's hash aggregation over Arrow batches; the
+task keeps one partial-sum table, folded after every few batches, so its
+memory is bounded by the distinct (region, caller) pairs of its own split.
 
 Distinct callers per region use HyperLogLog++ sketches (``approx_count_distinct``).
 """
@@ -17,36 +22,59 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_n_per_group
 
 _PARTIAL_SCHEMA = "region string, `from` string, partial long"
+_KEYS = ["region", "from"]
+_FOLD_EVERY = 32  # batches buffered before their partial sums are folded together
+
+
+def _fold(tables: list[pa.Table]) -> pa.Table:
+    """One (region, from, partial) row per key; a key with only null sums keeps a null sum."""
+    merged = pa.concat_tables(tables)
+    return (merged.group_by(_KEYS, use_threads=False)
+            .aggregate([("partial", "sum")])
+            .rename_columns(_KEYS + ["partial"]))
+
+
+def _largest_per_region(sums: pa.Table, capacity: int) -> pa.Table:
+    """Rows among the ``capacity`` largest sums of their region (nulls last), or negative."""
+    order = pc.sort_indices(sums, sort_keys=[("region", "ascending"), ("partial", "descending")],
+                            null_placement="at_end")
+    ordered = sums.take(order)
+    codes = pc.fill_null(pc.dictionary_encode(ordered.column("region")).combine_chunks().indices, -1)
+    codes = np.asarray(codes)
+    positions = np.arange(len(codes))
+    starts = np.ones(len(codes), dtype=bool)
+    starts[1:] = codes[1:] != codes[:-1]
+    first = np.maximum.accumulate(np.where(starts, positions, 0))
+    partial = ordered.column("partial")
+    negative = np.asarray(pc.fill_null(pc.less(partial, 0), False))
+    keep = ((positions - first) < capacity) | negative
+    return ordered.filter(pa.array(keep))
 
 
 def _partial_top(capacity: int):
-    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: pd.Series | None = None
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: list[pa.Table] = []
         for batch in batches:
-            if batch.empty:
+            if batch.num_rows == 0:
                 continue
-            # min_count=1 keeps a group whose durations are all null as a null sum
-            part = batch.groupby(["region", "from"], dropna=False)["duration"].sum(min_count=1)
-            sums = part if sums is None else pd.concat([sums, part]).groupby(
-                level=[0, 1], dropna=False).sum(min_count=1)
-        if sums is None:
+            table = pa.Table.from_batches([batch]).rename_columns(_KEYS + ["partial"])
+            pending.append(_fold([table]))
+            if len(pending) >= _FOLD_EVERY:
+                pending = [_fold(pending)]
+        if not pending:
             return
-        frame = sums.rename("partial").reset_index()
-        frame = frame.sort_values(["region", "partial"], ascending=[True, False],
-                                  na_position="last", kind="stable")
-        kept = frame.groupby("region", dropna=False, sort=False).head(capacity)
-        yield pd.DataFrame({
-            "region": kept["region"].astype(object).where(kept["region"].notna(), None),
-            "from": kept["from"],
-            "partial": kept["partial"].astype("Int64"),
-        })
+        kept = _largest_per_region(_fold(pending), capacity)
+        yield from kept.cast(pa.schema([("region", pa.string()), ("from", pa.string()),
+                                        ("partial", pa.int64())])).to_batches()
     return per_task
 
 
@@ -54,10 +82,10 @@ def approx_top_callers(calls: DataFrame, n: int = 5, capacity: int = 2000) -> Da
     """(from, region, sum_duration, rank): estimated top ``n`` callers per region.
 
     ``capacity`` bounds what each task forwards per region; the estimate error
-    is at most a region's total duration / (capacity + 1).
+    is at most a region's positive total duration / (capacity + 1).
     """
     partial = (calls.select("region", "from", F.col("duration").cast("long"))
-               .mapInPandas(_partial_top(capacity), _PARTIAL_SCHEMA))
+               .mapInArrow(_partial_top(capacity), _PARTIAL_SCHEMA))
     estimates = partial.groupBy("region", "from").agg(
         F.sum("partial").cast("bigint").alias("sum_duration"))
     ranked = top_n_per_group(estimates, ["region"],

@@ -46,3 +46,33 @@ def test_approx_top_callers_bounds(spark, sf001):
 def test_approx_top_callers_small_capacity_still_bounded(spark, odd_dir):
     df = spark.read.parquet(f"{odd_dir}/call_log.parquet").repartition(6)
     _check_top_callers(spark, df, heavy_hitters.approx_top_callers(df, 5, capacity=1000))
+
+
+def test_approx_top_callers_dropped_partials_stay_within_bound(spark):
+    # Made-up call rows: many callers per region, null regions, null and negative durations.
+    rows = []
+    for i in range(400):
+        region = [None, "north", "North", "south "][i % 4]
+        caller = f"+1 {i % 37:03d}"
+        duration = None if i % 29 == 0 else (-1 if i % 31 == 0 else (i * 7) % 113)
+        rows.append((caller, region, duration))
+    df = spark.createDataFrame(rows, "`from` string, region string, duration int").repartition(8)
+    capacity = 3
+    got = {(r["region"], r["from"]): r["sum_duration"]
+           for r in heavy_hitters.approx_top_callers(df, 37, capacity=capacity).collect()}
+    truth, positive = {}, {}
+    for caller, region, duration in rows:
+        key = (region, caller)
+        if duration is not None:
+            truth[key] = truth.get(key, 0) + duration
+    for part in df.groupBy(F.spark_partition_id().alias("p"), "region", "from").agg(
+            F.sum("duration").alias("s")).collect():
+        if part["s"] is not None and part["s"] > 0:
+            positive[part["region"]] = positive.get(part["region"], 0) + part["s"]
+    assert got, "no estimates"
+    for (region, caller), estimate in got.items():
+        if estimate is None:
+            continue
+        true = truth[(region, caller)]
+        assert estimate <= true
+        assert true - estimate <= positive.get(region, 0) / (capacity + 1)
