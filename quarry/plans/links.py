@@ -6,13 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import graph
 from quarry.session import scratch_dir
-from quarry.sources import read_table, write_table
+from quarry.sources import read_table, read_text, write_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "link_lines")
 
 
+def read_link_file(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a link text file (or a folder of them), one row per line in ``value``."""
+    return read_text(spark, path)
+
+
+def set_aside_malformed(spark: SparkSession, lines: DataFrame, quarantine: str | None = None) -> str:
+    """Write lines with fewer than two fields to ``quarantine`` (or a fresh folder); return its path.
+
+    This is a filter-only pass over the lines: only the malformed lines are
+    written, so it stays small however large the link file is.
+    """
+    target = quarantine or scratch_dir(spark, "link-quarantine")
+    write_table(graph.malformed_lines(lines), target)
+    return target
+
+
 def edge_list_parse(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """(src, dst) per well-formed link line; lines with fewer than two fields go to a quarantine.
 
@@ -20,7 +36,7 @@ def edge_list_parse(spark: SparkSession, data_dir: str, quarantine: str | None =
     root) is written as Parquet; the edge rows are returned lazily.
     """
     lines = _lines(spark, data_dir)
-    write_table(graph.malformed_lines(lines), quarantine or scratch_dir(spark, "link-quarantine"))
+    set_aside_malformed(spark, lines, quarantine)
     return graph.edges(lines)
 
 
@@ -29,21 +45,42 @@ def edge_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.adjacency(graph.edges(_lines(spark, data_dir)))
 
 
-def pagerank(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+def pagerank_over_lines(spark: SparkSession, lines: DataFrame, rounds: int = 10,
+                        quarantine: str | None = None, **options) -> DataFrame:
+    """PageRank over link lines: malformed lines are set aside, the rest ranked.
+
+    ``options`` go to :func:`quarry.operators.graph.pagerank` (damping,
+    digits, keep_all_nodes, checkpoint_every, partitions).
+    """
+    set_aside_malformed(spark, lines, quarantine)
+    return graph.pagerank(spark, graph.edges(lines), rounds=rounds, **options)
+
+
+def pagerank(spark: SparkSession, data_dir: str, rounds: int = 10,
+             quarantine: str | None = None) -> DataFrame:
     """Ten rounds of PageRank with per-round rounding; hosts receiving nothing drop out."""
-    return graph.pagerank(spark, graph.edges(_lines(spark, data_dir)), rounds=rounds)
+    return pagerank_over_lines(spark, _lines(spark, data_dir), rounds, quarantine)
 
 
-def pagerank_keep_all_nodes(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+def pagerank_file(spark: SparkSession, path: str, rounds: int = 10,
+                  quarantine: str | None = None) -> DataFrame:
+    """:func:`pagerank` over a link text file read as lines."""
+    return pagerank_over_lines(spark, read_link_file(spark, path), rounds, quarantine)
+
+
+def pagerank_keep_all_nodes(spark: SparkSession, data_dir: str, rounds: int = 10,
+                            quarantine: str | None = None) -> DataFrame:
     """Ten rounds of PageRank where every host in any edge keeps a rank."""
-    return graph.pagerank(spark, graph.edges(_lines(spark, data_dir)), rounds=rounds,
-                          keep_all_nodes=True)
+    return pagerank_over_lines(spark, _lines(spark, data_dir), rounds, quarantine,
+                               keep_all_nodes=True)
 
 
-def pagerank_until_stable(spark: SparkSession, data_dir: str, max_rounds: int = 100) -> DataFrame:
+def pagerank_until_stable(spark: SparkSession, data_dir: str, max_rounds: int = 100,
+                          quarantine: str | None = None) -> DataFrame:
     """PageRank with dropout repeated until a round changes nothing (at most ``max_rounds``)."""
-    return graph.pagerank_until_stable(spark, graph.edges(_lines(spark, data_dir)),
-                                       max_rounds=max_rounds)
+    lines = _lines(spark, data_dir)
+    set_aside_malformed(spark, lines, quarantine)
+    return graph.pagerank_until_stable(spark, graph.edges(lines), max_rounds=max_rounds)
 
 
 # Token split on runs of the six ASCII whitespace characters, empty tokens removed.

@@ -21,6 +21,11 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_count(read_table(spark, data_dir, "word_lines"))
 
 
+def word_count_file(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`word_count` over a corpus of text files (or a Parquet table of lines), read as lines."""
+    return words.word_count(read_lines(spark, path))
+
+
 def contains_union(spark: SparkSession, data_dir: str, first: str = "hello",
                    second: str = "list") -> DataFrame:
     """Lines containing ``first``, then lines containing ``second``, as a bag union."""

@@ -70,3 +70,25 @@ def test_pagerank_round_one_on_sample_graph(spark):
     expected, _ = pagerank_rounds(lines, 1, until_stable=False)
     assert ranks == expected
     assert set(ranks) == {"x", "y", "z"}
+
+
+def test_pagerank_file_sets_aside_short_lines(spark, tmp_dir):
+    # Made-up link file: padded, tab-separated and three-field lines, plus short ones.
+    path = f"{tmp_dir}/links.txt"
+    with open(path, "w") as handle:
+        handle.write("a b\n  b\tc rel=nofollow\nc a\nlonely\n\n   \nc   b\n")
+    quarantine = f"{tmp_dir}/quarantine"
+    ranks = _ranks(links.pagerank_file(spark, path, quarantine=quarantine))
+    expected, _ = pagerank_rounds(["a b", "b c", "c a", "c b"], 10, until_stable=False)
+    assert ranks == expected
+    set_aside = sorted(r["value"] for r in spark.read.parquet(quarantine).collect())
+    assert set_aside == ["", "   ", "lonely"]
+
+
+def test_word_count_file_reads_text_lines(spark, tmp_dir):
+    from quarry.plans import text
+    path = f"{tmp_dir}/words.txt"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("Hello hello, hello\n\n  　x\tHello \n")
+    got = {r["word"]: r["count"] for r in text.word_count_file(spark, path).collect()}
+    assert got == {"Hello": 2, "hello,": 1, "hello": 1, "　x": 1}
