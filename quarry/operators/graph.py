@@ -4,24 +4,37 @@ A link file holds one edge per line: a source host, whitespace, a target host,
 optionally more fields that are ignored.  Hosts are exact text.  Repeated
 edges count once and self-links stay.
 
-PageRank iterates on flat ``(src, dst, out_degree)`` rows partitioned by
-``src``: the links are shuffled once, checkpointed with that partitioning,
-and each round shuffles only the ranks and the per-target contributions.
-Contributions are rounded to 12 decimals and summed as exact fixed-point
-decimals, so results do not depend on partitioning or summation order.
+PageRank keeps the distinct links in a bucketed table, written once, so the
+rounds never shuffle them:
+
+* A source's out-links are spread over ``ceil(out_degree / chunk)`` salts by
+  a hash of the target, and the table is bucketed by ``(src, salt)``.  A host
+  holding a third of all links is split over many buckets instead of one task.
+* Each round expands every rank into one row per salt of its host (a small
+  table: hosts plus links / chunk rows), shuffles only those rows to the
+  buckets, joins them bucket by bucket and sums the shares per target with
+  map-side partial sums.  Each link row carries its target's salt count, so
+  the sums come out ready for the next round without another join.
+* Shares are rounded to 12 decimals and summed as exact fixed-point decimals,
+  so results do not depend on partitioning or summation order.
+* Ranks are written to a reliable checkpoint every few rounds and at the end,
+  which cuts the lineage and survives the loss of any executor.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.rounding import round_half_up
 from quarry.functions.text import tokens
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, scratch_dir
 
 SHARE_SCALE = 10 ** 12  # contributions are rounded to 12 decimals
 SHARE_TYPE = "decimal(28,0)"
+LINKS_PER_SALT = 100_000  # out-links of one host joined together in one group
 
 
 def parse_edge_lines(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -52,13 +65,57 @@ def adjacency(edge_rows: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("out_degree")))
 
 
-def _links(spark: SparkSession, edge_rows: DataFrame, partitions: int) -> DataFrame:
-    """Distinct edges with the out-degree of their source, hash-partitioned by ``src``."""
-    distinct_edges = edge_rows.select("src", "dst").distinct()
-    degree = distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    links = distinct_edges.join(degree, "src").repartition(partitions, "src")
-    checkpoint_root(spark)
-    return links.checkpoint(eager=True)
+def _salt_count(out_degree: Column, chunk: int) -> Column:
+    """Salts of a host: ceil(out_degree / chunk), 0 for a host without out-links."""
+    return F.coalesce(F.ceil(out_degree / F.lit(chunk)), F.lit(0)).cast("long")
+
+
+class LinkTable:
+    """Distinct links in a bucketed table keyed by ``(src, salt)``, for the PageRank rounds.
+
+    Columns: src, salt, dst, out_degree (of src) and dst_salts (the salt
+    count of dst, 0 without out-links).  The table is external, in a fresh
+    folder under the checkpoint root; :meth:`release` drops its catalog entry
+    and leaves the files.
+    """
+
+    def __init__(self, spark: SparkSession, edge_rows: DataFrame, buckets: int,
+                 chunk: int = LINKS_PER_SALT):
+        self.spark = spark
+        self.chunk = chunk
+        self.name = f"pagerank_links_{uuid.uuid4().hex[:12]}"
+        distinct_edges = edge_rows.select("src", "dst").distinct()
+        degree = distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+        target_salts = degree.select(F.col("src").alias("dst"),
+                                     _salt_count(F.col("out_degree"), chunk).alias("dst_salts"))
+        links = (distinct_edges.join(degree, "src")
+                 .join(target_salts, "dst", "left")
+                 .select("src",
+                         F.pmod(F.xxhash64("dst"), _salt_count(F.col("out_degree"), chunk))
+                         .alias("salt"),
+                         "dst", "out_degree",
+                         F.coalesce(F.col("dst_salts"), F.lit(0)).cast("long").alias("dst_salts")))
+        (links.repartition(buckets, "src", "salt")
+         .write.bucketBy(buckets, "src", "salt")
+         .option("path", scratch_dir(spark, "pagerank-links"))
+         .mode("errorifexists").saveAsTable(self.name))
+        self.links = spark.table(self.name)
+
+    def ranked_sources(self, rank: float = 1.0) -> DataFrame:
+        """(node, rank, n_salts) for every host with an out-link."""
+        return (self.links.select("src", "out_degree").distinct()
+                .select(F.col("src").alias("node"), F.lit(rank).alias("rank"),
+                        _salt_count(F.col("out_degree"), self.chunk).alias("n_salts")))
+
+    def hosts(self) -> DataFrame:
+        """(node, n_salts) for every host seen as a source or a target."""
+        sources = self.links.select(F.col("src").alias("node"),
+                                    _salt_count(F.col("out_degree"), self.chunk).alias("n_salts"))
+        targets = self.links.select(F.col("dst").alias("node"), F.col("dst_salts").alias("n_salts"))
+        return sources.unionByName(targets).distinct()
+
+    def release(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
 
 def _base(damping: float) -> float:
@@ -66,31 +123,42 @@ def _base(damping: float) -> float:
     return round(1.0 - damping, 12)
 
 
-def _round(links: DataFrame, ranks: DataFrame, damping: float, digits: int) -> DataFrame:
-    """Ranks after one round: only hosts that received a contribution."""
-    shares = (links.join(ranks, links["src"] == ranks["node"])
-              .select(F.col("dst").alias("node"),
+def _received(table: LinkTable, ranks: DataFrame, damping: float, digits: int) -> DataFrame:
+    """(node, rank, n_salts) of the hosts that received a share this round."""
+    expanded = (ranks.where(F.col("n_salts") > F.lit(0))
+                .select(F.col("node").alias("src"),
+                        F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_salts") - F.lit(1)))
+                        .alias("salt"),
+                        "rank"))
+    shares = (table.links.join(expanded, ["src", "salt"])
+              .select(F.col("dst").alias("node"), "dst_salts",
                       F.floor(F.col("rank") / F.col("out_degree") * F.lit(float(SHARE_SCALE))
                               + F.lit(0.5)).cast(SHARE_TYPE).alias("units")))
-    received = shares.groupBy("node").agg(F.sum("units").alias("units"))
+    received = shares.groupBy("node").agg(F.sum("units").alias("units"),
+                                          F.max("dst_salts").alias("n_salts"))
     total = F.col("units").cast("double") / F.lit(float(SHARE_SCALE))
     return received.select(
         "node",
-        round_half_up(F.lit(_base(damping)) + F.lit(damping) * total, digits).alias("rank"))
+        round_half_up(F.lit(_base(damping)) + F.lit(damping) * total, digits).alias("rank"),
+        "n_salts")
+
+
+def _keep_all(hosts: DataFrame, received: DataFrame, damping: float, digits: int) -> DataFrame:
+    """Every host: its received rank, or 1 - damping when it received nothing."""
+    return (hosts.join(received.select("node", "rank"), "node", "left")
+            .select("node",
+                    F.coalesce(F.col("rank"), round_half_up(F.lit(_base(damping)), digits))
+                    .alias("rank"),
+                    "n_salts"))
 
 
-def _round_keep_all(links: DataFrame, nodes: DataFrame, ranks: DataFrame,
-                    damping: float, digits: int) -> DataFrame:
-    """Ranks after one round where hosts without contributions fall to 1 - damping."""
-    received = _round(links, ranks, damping, digits)
-    return (nodes.join(received, "node", "left")
-            .select("node", F.coalesce(F.col("rank"),
-                                       round_half_up(F.lit(_base(damping)), digits)).alias("rank")))
+def _partitions(spark: SparkSession, partitions: int | None) -> int:
+    return partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pagerank(spark: SparkSession, edge_rows: DataFrame, rounds: int = 10, damping: float = 0.85,
-             digits: int = 2, keep_all_nodes: bool = False, checkpoint_every: int = 3,
-             partitions: int | None = None) -> DataFrame:
+             digits: int = 2, keep_all_nodes: bool = False, checkpoint_every: int = 5,
+             partitions: int | None = None, chunk: int = LINKS_PER_SALT) -> DataFrame:
     """Fixed-round PageRank, ranks rounded half-up to ``digits`` after every round.
 
     Round 0 ranks every host with an out-link at 1.0.  Each round every ranked
@@ -99,33 +167,35 @@ def pagerank(spark: SparkSession, edge_rows: DataFrame, rounds: int = 10, dampin
     receives nothing drops out, and a host without out-links keeps its rank but
     sends nothing.  With ``keep_all_nodes`` every host seen in an edge starts
     at 1.0 and stays, at ``1 - damping`` when it receives nothing.  Ranks are
-    not normalised.  The lineage is cut with a reliable checkpoint every
-    ``checkpoint_every`` rounds.
+    not normalised.
+
+    ``partitions`` is the bucket count of the link table (default: the
+    session's shuffle partitions) and ``chunk`` the most out-links of one host
+    joined in one group.  Returns (node, rank), read from a reliable checkpoint.
     """
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = _links(spark, edge_rows, parts)
-    if keep_all_nodes:
-        nodes = (links.select(F.col("src").alias("node"))
-                 .union(links.select(F.col("dst").alias("node"))).distinct()
-                 .repartition(parts, "node").checkpoint(eager=True))
-        ranks = nodes.select("node", F.lit(1.0).alias("rank"))
-    else:
-        nodes = None
-        ranks = links.select(F.col("src").alias("node")).distinct().select(
-            "node", F.lit(1.0).alias("rank"))
-    for i in range(1, rounds + 1):
+    checkpoint_root(spark)
+    table = LinkTable(spark, edge_rows, _partitions(spark, partitions), chunk)
+    try:
         if keep_all_nodes:
-            ranks = _round_keep_all(links, nodes, ranks, damping, digits)
+            hosts = table.hosts().checkpoint(eager=True)
+            ranks = hosts.select("node", F.lit(1.0).alias("rank"), "n_salts")
         else:
-            ranks = _round(links, ranks, damping, digits)
-        if i % checkpoint_every == 0 and i < rounds:
-            ranks = ranks.checkpoint(eager=True)
-    return ranks
+            hosts = None
+            ranks = table.ranked_sources()
+        for i in range(1, rounds + 1):
+            ranks = _received(table, ranks, damping, digits)
+            if keep_all_nodes:
+                ranks = _keep_all(hosts, ranks, damping, digits)
+            if i % checkpoint_every == 0 or i == rounds:
+                ranks = ranks.checkpoint(eager=True)
+        return ranks.select("node", "rank")
+    finally:
+        table.release()
 
 
 def pagerank_until_stable(spark: SparkSession, edge_rows: DataFrame, max_rounds: int = 100,
                           damping: float = 0.85, digits: int = 2,
-                          partitions: int | None = None) -> DataFrame:
+                          partitions: int | None = None, chunk: int = LINKS_PER_SALT) -> DataFrame:
     """PageRank with dropout, repeated until a round changes no rank and drops no host.
 
     Returns (node, rank, rounds), ``rounds`` being the number of rounds run
@@ -133,18 +203,20 @@ def pagerank_until_stable(spark: SparkSession, edge_rows: DataFrame, max_rounds:
     with the previous ones by a full outer join; the only value brought to the
     Spark driver is whether any host differs.
     """
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = _links(spark, edge_rows, parts)
-    ranks = (links.select(F.col("src").alias("node")).distinct()
-             .select("node", F.lit(1.0).alias("rank")).checkpoint(eager=True))
-    done = 0
-    for i in range(1, max_rounds + 1):
-        new = _round(links, ranks, damping, digits).checkpoint(eager=True)
-        done = i
-        old = ranks.select("node", F.col("rank").alias("old_rank"))
-        changed = (old.join(new, "node", "full_outer")
-                   .where(~F.col("old_rank").eqNullSafe(F.col("rank"))))
-        ranks = new
-        if changed.isEmpty():
-            break
-    return ranks.select("node", "rank", F.lit(done).cast("int").alias("rounds"))
+    checkpoint_root(spark)
+    table = LinkTable(spark, edge_rows, _partitions(spark, partitions), chunk)
+    try:
+        ranks = table.ranked_sources().checkpoint(eager=True)
+        done = 0
+        for i in range(1, max_rounds + 1):
+            new = _received(table, ranks, damping, digits).checkpoint(eager=True)
+            done = i
+            old = ranks.select("node", F.col("rank").alias("old_rank"))
+            changed = (old.join(new.select("node", "rank"), "node", "full_outer")
+                       .where(~F.col("old_rank").eqNullSafe(F.col("rank"))))
+            ranks = new
+            if changed.isEmpty():
+                break
+        return ranks.select("node", "rank", F.lit(done).cast("int").alias("rounds"))
+    finally:
+        table.release()

@@ -19,12 +19,13 @@ def edge_set(lines: list[str]) -> set[tuple[str, str]]:
     return out
 
 
-def pagerank_rounds(lines: list[str], max_rounds: int, until_stable: bool):
+def pagerank_rounds(lines: list[str], max_rounds: int, until_stable: bool, keep_all: bool = False):
     edges = edge_set(lines)
     targets: dict[str, list[str]] = {}
     for s, d in edges:
         targets.setdefault(s, []).append(d)
-    ranks = {s: 1.0 for s in targets}
+    hosts = {h for edge in edges for h in edge}
+    ranks = {h: 1.0 for h in (hosts if keep_all else targets)}
     done = 0
     for i in range(1, max_rounds + 1):
         units: dict[str, int] = {}
@@ -36,6 +37,8 @@ def pagerank_rounds(lines: list[str], max_rounds: int, until_stable: bool):
             for d in outs:
                 units[d] = units.get(d, 0) + share
         new = {n: math.floor((0.15 + 0.85 * (u / 1e12)) * 100 + 0.5) / 100 for n, u in units.items()}
+        if keep_all:
+            new = {h: new.get(h, 0.15) for h in hosts}
         done = i
         stable = new == ranks
         ranks = new

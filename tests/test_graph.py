@@ -50,6 +50,21 @@ def test_pagerank_independent_of_partitioning(spark):
     assert a == b == expected
 
 
+def test_salted_hub_matches_brute_force(spark):
+    # One hub sends a third of all links and receives many; small chunks split it over salts.
+    lines = [f"hub n{i}" for i in range(60)] + [f"n{i} hub" for i in range(0, 60, 2)]
+    lines += [f"n{i} n{(i * 11) % 60}" for i in range(60)] + ["hub hub", "n3 n3"]
+    expected, _ = pagerank_rounds(lines, 10, until_stable=False)
+    for chunk in (1, 2, 3, 1000):
+        assert _ranks(graph.pagerank(spark, _edges(spark, lines), partitions=5, chunk=chunk)) == expected
+    kept, _ = pagerank_rounds(lines, 10, until_stable=False, keep_all=True)
+    assert _ranks(graph.pagerank(spark, _edges(spark, lines), keep_all_nodes=True, chunk=2)) == kept
+    stable, rounds = pagerank_rounds(lines, 100, until_stable=True)
+    got = graph.pagerank_until_stable(spark, _edges(spark, lines), chunk=2).collect()
+    assert {r["node"]: r["rank"] for r in got} == stable
+    assert {r["rounds"] for r in got} == {rounds}
+
+
 def test_until_stable_matches_brute_force(spark, sf001):
     lines = [r[0] for r in spark.read.parquet(f"{sf001}/link_lines.parquet").collect()]
     expected, rounds = pagerank_rounds(lines, 100, until_stable=True)
