@@ -58,11 +58,14 @@ def malformed_lines(lines: DataFrame, col: str = "value") -> DataFrame:
 
 
 def adjacency(edge_rows: DataFrame) -> DataFrame:
-    """(src, targets, out_degree): distinct targets sorted by code point, and their number."""
-    return (edge_rows.select("src", "dst").distinct()
-            .groupBy("src")
-            .agg(F.array_sort(F.collect_list("dst")).alias("targets"),
-                 F.count(F.lit(1)).alias("out_degree")))
+    """(src, targets, out_degree): distinct targets sorted by code point, and their number.
+
+    One aggregation: ``collect_set`` drops repeated targets map-side, so the
+    edges are shuffled once, already deduplicated within each task.
+    """
+    return (edge_rows.groupBy("src")
+            .agg(F.array_sort(F.collect_set("dst")).alias("targets"))
+            .select("src", "targets", F.size("targets").cast("bigint").alias("out_degree")))
 
 
 def _salt_count(out_degree: Column, chunk: int) -> Column:

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from quarry import schemas
 from quarry.operators import calls, heavy_hitters, stats, validation
 from quarry.session import scratch_dir
-from quarry.sources import read_table, write_table
+from quarry.sources import read_stored, read_table, write_table
 from quarry.sources.files import read_by_path_format, read_csv
 
 
 def top_callers_per_region(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Top ``n`` callers per region by total talk time, from the Parquet call log."""
-    return calls.top_callers(read_table(spark, data_dir, "call_log"), n)
+    """Top ``n`` callers per region by total talk time, from the Parquet call log.
+
+    The log is read with the schema stored in its Parquet files.
+    """
+    return calls.top_callers(read_stored(spark, data_dir, "call_log"), n)
 
 
 def top_callers_from_file(spark: SparkSession, path: str, fmt: str | None = None,

@@ -25,3 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     if declared is not None:
         reader = reader.schema(declared)
     return reader.parquet(table_path(data_dir, name))
+
+
+def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` with the schema stored in its Parquet footers.
+
+    No inference pass is needed: Parquet files carry their own schema.
+    """
+    return spark.read.parquet(table_path(data_dir, name))
