@@ -2,6 +2,8 @@
 
 from quarry.functions.rounding import round_half_up
 from quarry.functions.text import WHITESPACE, tokens
+from quarry.functions.sketches import approx_distinct_count
 from quarry.functions.stats import chi_square_upper_tail, normal_density
 
-__all__ = ["round_half_up", "WHITESPACE", "tokens", "chi_square_upper_tail", "normal_density"]
+__all__ = ["round_half_up", "WHITESPACE", "tokens", "approx_distinct_count",
+           "chi_square_upper_tail", "normal_density"]

@@ -15,7 +15,7 @@ The per-task sums run in pyarrow's hash aggregation over Arrow batches; the
 task keeps one partial-sum table, folded after every few batches, so its
 memory is bounded by the distinct (region, caller) pairs of its own split.
 
-Distinct callers per region use HyperLogLog++ sketches (``approx_count_distinct``).
+Distinct callers per region use mergeable HLL sketches (:mod:`quarry.functions.sketches`).
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.sketches import HLL_LG_K, approx_distinct_count
 from quarry.operators.ranking import top_n_per_group
 
 _PARTIAL_SCHEMA = "region string, `from` string, partial long"
@@ -94,7 +95,10 @@ def approx_top_callers(calls: DataFrame, n: int = 5, capacity: int = 2000) -> Da
 
 
 def approx_distinct_per_group(df: DataFrame, group_col: str, value_col: str, alias: str,
-                              relative_sd: float = 0.005) -> DataFrame:
-    """(group, estimate of distinct values) with HyperLogLog++; null group values form one group."""
-    return df.groupBy(group_col).agg(
-        F.approx_count_distinct(value_col, relative_sd).cast("bigint").alias(alias))
+                              lg_k: int = HLL_LG_K) -> DataFrame:
+    """(group, estimate of distinct non-null values) with HLL sketches; a null group is one group.
+
+    Grouping is a hash aggregate with map-side partial sketches, so a group
+    holding a third of all rows still costs one fixed-size sketch per task.
+    """
+    return df.groupBy(group_col).agg(approx_distinct_count(value_col, lg_k).alias(alias))

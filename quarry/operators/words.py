@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.sketches import HLL_LG_K, approx_distinct_count
 from quarry.functions.text import tokens
 
 
@@ -38,13 +39,11 @@ def contains_union(lines: DataFrame, first: str, second: str, col: str = "value"
     return part_one.unionByName(part_two)
 
 
-def approx_distinct_words(lines: DataFrame, col: str = "value",
-                          relative_sd: float = 0.005) -> DataFrame:
-    """One row, ``distinct_words``: a HyperLogLog++ estimate of the number of distinct words.
+def approx_distinct_words(lines: DataFrame, col: str = "value", lg_k: int = HLL_LG_K) -> DataFrame:
+    """One row, ``distinct_words``: an HLL sketch estimate of the number of distinct words.
 
-    With ``relative_sd=0.005`` the estimate's standard error is 0.5%, so it
-    stays well inside 2% of the exact count; each task keeps a fixed-size
-    sketch, merged after one small shuffle.
+    Each task keeps one fixed-size sketch, unioned after one small shuffle;
+    with the default ``lg_k`` the estimate stays well inside 2% of the exact
+    count (see :mod:`quarry.functions.sketches`).
     """
-    return words(lines, col).agg(
-        F.approx_count_distinct("word", relative_sd).cast("bigint").alias("distinct_words"))
+    return words(lines, col).agg(approx_distinct_count("word", lg_k).alias("distinct_words"))

@@ -76,3 +76,16 @@ def test_approx_top_callers_dropped_partials_stay_within_bound(spark):
         true = truth[(region, caller)]
         assert estimate <= true
         assert true - estimate <= positive.get(region, 0) / (capacity + 1)
+
+
+def test_distinct_counts_on_odd_rows(spark, odd_dir):
+    df = spark.read.parquet(f"{odd_dir}/call_log.parquet")
+    exact = {r[0]: r[1] for r in df.groupBy("region").agg(F.countDistinct("from")).collect()}
+    got = {r[0]: r[1] for r in calls.approx_distinct_callers_per_region(spark, odd_dir).collect()}
+    assert set(got) == set(exact)
+    for region, n in exact.items():
+        assert abs(got[region] - n) <= 0.02 * n
+    lines = spark.read.parquet(f"{odd_dir}/word_lines.parquet")
+    exact_words = words.words(lines).distinct().count()
+    est = text.approx_distinct_words(spark, odd_dir).first()["distinct_words"]
+    assert abs(est - exact_words) <= 0.02 * exact_words
