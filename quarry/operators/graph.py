@@ -126,24 +126,51 @@ def _base(damping: float) -> float:
     return round(1.0 - damping, 12)
 
 
-def _received(table: LinkTable, ranks: DataFrame, damping: float, digits: int) -> DataFrame:
-    """(node, rank, n_salts) of the hosts that received a share this round."""
+def _shares(table: LinkTable, ranks: DataFrame) -> DataFrame:
+    """(node, n_salts, units): one row per link, the share its source sends to ``node``."""
     expanded = (ranks.where(F.col("n_salts") > F.lit(0))
                 .select(F.col("node").alias("src"),
                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_salts") - F.lit(1)))
                         .alias("salt"),
                         "rank"))
-    shares = (table.links.join(expanded, ["src", "salt"])
-              .select(F.col("dst").alias("node"), "dst_salts",
-                      F.floor(F.col("rank") / F.col("out_degree") * F.lit(float(SHARE_SCALE))
-                              + F.lit(0.5)).cast(SHARE_TYPE).alias("units")))
-    received = shares.groupBy("node").agg(F.sum("units").alias("units"),
-                                          F.max("dst_salts").alias("n_salts"))
-    total = F.col("units").cast("double") / F.lit(float(SHARE_SCALE))
-    return received.select(
-        "node",
-        round_half_up(F.lit(_base(damping)) + F.lit(damping) * total, digits).alias("rank"),
-        "n_salts")
+    return (table.links.join(expanded, ["src", "salt"])
+            .select(F.col("dst").alias("node"), F.col("dst_salts").alias("n_salts"),
+                    F.floor(F.col("rank") / F.col("out_degree") * F.lit(float(SHARE_SCALE))
+                            + F.lit(0.5)).cast(SHARE_TYPE).alias("units")))
+
+
+def _new_rank(units: Column, damping: float, digits: int) -> Column:
+    total = units.cast("double") / F.lit(float(SHARE_SCALE))
+    return round_half_up(F.lit(_base(damping)) + F.lit(damping) * total, digits)
+
+
+def _received(table: LinkTable, ranks: DataFrame, damping: float, digits: int) -> DataFrame:
+    """(node, rank, n_salts) of the hosts that received a share this round."""
+    received = _shares(table, ranks).groupBy("node").agg(F.sum("units").alias("units"),
+                                                         F.max("n_salts").alias("n_salts"))
+    return received.select("node", _new_rank(F.col("units"), damping, digits).alias("rank"),
+                           "n_salts")
+
+
+def _received_compared(table: LinkTable, ranks: DataFrame, damping: float,
+                       digits: int) -> DataFrame:
+    """(node, rank, n_salts, changed) for every host ranked before or after this round.
+
+    The previous ranks travel through the same per-host aggregation as the
+    shares, so one shuffle yields the new rank (null for a host that dropped
+    out) and whether it differs from the previous one.
+    """
+    shares = _shares(table, ranks).select("node", "n_salts", "units",
+                                          F.lit(None).cast("double").alias("old_rank"))
+    previous = ranks.select("node", F.lit(None).cast("long").alias("n_salts"),
+                            F.lit(None).cast(SHARE_TYPE).alias("units"),
+                            F.col("rank").alias("old_rank"))
+    grouped = (shares.unionByName(previous).groupBy("node")
+               .agg(F.sum("units").alias("units"), F.max("n_salts").alias("n_salts"),
+                    F.count("units").alias("shares"), F.max("old_rank").alias("old_rank")))
+    rank = F.when(F.col("shares") > F.lit(0), _new_rank(F.col("units"), damping, digits))
+    return grouped.select("node", rank.alias("rank"), "n_salts",
+                          (~F.col("old_rank").eqNullSafe(rank)).alias("changed"))
 
 
 def _keep_all(hosts: DataFrame, received: DataFrame, damping: float, digits: int) -> DataFrame:
@@ -202,9 +229,10 @@ def pagerank_until_stable(spark: SparkSession, edge_rows: DataFrame, max_rounds:
     """PageRank with dropout, repeated until a round changes no rank and drops no host.
 
     Returns (node, rank, rounds), ``rounds`` being the number of rounds run
-    (at most ``max_rounds``).  Each round's ranks are checkpointed and compared
-    with the previous ones by a full outer join; the only value brought to the
-    Spark driver is whether any host differs.
+    (at most ``max_rounds``).  Each round's ranks are checkpointed together
+    with a ``changed`` flag computed in the same aggregation, so deciding
+    whether to stop is a filter over that checkpoint; the only value brought
+    to the Spark driver is whether any host changed.
     """
     checkpoint_root(spark)
     table = LinkTable(spark, edge_rows, _partitions(spark, partitions), chunk)
@@ -212,13 +240,10 @@ def pagerank_until_stable(spark: SparkSession, edge_rows: DataFrame, max_rounds:
         ranks = table.ranked_sources().checkpoint(eager=True)
         done = 0
         for i in range(1, max_rounds + 1):
-            new = _received(table, ranks, damping, digits).checkpoint(eager=True)
+            compared = _received_compared(table, ranks, damping, digits).checkpoint(eager=True)
             done = i
-            old = ranks.select("node", F.col("rank").alias("old_rank"))
-            changed = (old.join(new.select("node", "rank"), "node", "full_outer")
-                       .where(~F.col("old_rank").eqNullSafe(F.col("rank"))))
-            ranks = new
-            if changed.isEmpty():
+            ranks = compared.where(F.col("rank").isNotNull()).select("node", "rank", "n_salts")
+            if compared.where("changed").isEmpty():
                 break
         return ranks.select("node", "rank", F.lit(done).cast("int").alias("rounds"))
     finally:
