@@ -24,3 +24,19 @@ def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     """
     window = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= F.lit(int(n)))
+
+
+def top_k(df: DataFrame, order_cols: Sequence[Column], k: int,
+          position_col: str = "position") -> DataFrame:
+    """The first ``k`` rows of ``df`` under ``order_cols``, numbered 1..k in ``position_col``.
+
+    ``orderBy(...).limit(k)`` is planned as a top-k sort in which every task
+    keeps only its ``k`` best rows, so only ``k`` rows per task reach the
+    single final task; the numbering then runs over those ``k`` rows alone.
+    Callers end ``order_cols`` with a unique key so ties are deterministic.
+    """
+    if k <= 0:
+        return df.limit(0).withColumn(position_col, F.lit(None).cast("int"))
+    best = df.orderBy(*order_cols).limit(int(k))
+    return best.withColumn(position_col,
+                           F.row_number().over(Window.orderBy(*order_cols)).cast("int"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import graph
+from quarry.operators.ranking import top_k
 from quarry.session import scratch_dir
 from quarry.sources import read_table, read_text, write_table
 
@@ -68,6 +70,13 @@ def pagerank_file(spark: SparkSession, path: str, rounds: int = 10,
     return pagerank_over_lines(spark, read_link_file(spark, path), rounds, quarantine)
 
 
+def top_ranked_hosts(spark: SparkSession, data_dir: str, k: int = 10,
+                     quarantine: str | None = None) -> DataFrame:
+    """The ``k`` hosts with the highest ten-round PageRank; ties go to the smaller host name."""
+    ranks = pagerank(spark, data_dir, quarantine=quarantine)
+    return top_k(ranks, [F.col("rank").desc(), F.col("node").asc()], k)
+
+
 def pagerank_keep_all_nodes(spark: SparkSession, data_dir: str, rounds: int = 10,
                             quarantine: str | None = None) -> DataFrame:
     """Ten rounds of PageRank where every host in any edge keeps a rank."""
@@ -127,3 +136,6 @@ nodes AS (SELECT src AS node FROM edges UNION SELECT dst FROM edges)"""]
 
 PAGERANK_SQL = _pagerank_sql(10, keep_all=False)
 PAGERANK_KEEP_ALL_NODES_SQL = _pagerank_sql(10, keep_all=True)
+
+TOP_RANKED_HOSTS_SQL = ("SELECT node, rank, CAST(ROW_NUMBER() OVER (ORDER BY rank DESC, node) AS INTEGER) "
+                        "AS position FROM (" + PAGERANK_SQL + ") ranks QUALIFY position <= 10\n")

@@ -1,10 +1,12 @@
-"""Text jobs over ``word_lines``: word counts and substring matches."""
+"""Text jobs over ``word_lines``: word counts, top words, distinct words and substring matches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import words
+from quarry.operators.ranking import top_k
 from quarry.sources import read_table
 from quarry.sources.files import read_text
 
@@ -32,6 +34,12 @@ def contains_union(spark: SparkSession, data_dir: str, first: str = "hello",
     return words.contains_union(read_table(spark, data_dir, "word_lines"), first, second)
 
 
+def top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words with their counts; ties go to the smaller word."""
+    return top_k(words.word_count(read_table(spark, data_dir, "word_lines")),
+                 [F.col("count").desc(), F.col("word").asc()], k)
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct words in the corpus (within 2%)."""
     return words.approx_distinct_words(read_table(spark, data_dir, "word_lines"))
@@ -50,3 +58,14 @@ SELECT value FROM word_lines WHERE contains(value, 'hello')
 UNION ALL
 SELECT value FROM word_lines WHERE contains(value, 'list')
 """
+
+TOP_WORDS_SQL = r"""
+WITH counts AS (
+  SELECT word, CAST(COUNT(*) AS BIGINT) AS count
+  FROM (SELECT unnest(regexp_split_to_array(value, '[ \t\n\v\f\r]+')) AS word FROM word_lines)
+  WHERE word <> ''
+  GROUP BY word
+)
+SELECT word, count, CAST(ROW_NUMBER() OVER (ORDER BY count DESC, word) AS INTEGER) AS position
+FROM counts QUALIFY position <= 10
+"""

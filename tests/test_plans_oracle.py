@@ -18,10 +18,12 @@ CASES = {
     "call_log_csv_export": (calls.call_log_csv_export, calls.CALL_LOG_SQL),
     "word_count": (text.word_count, text.WORD_COUNT_SQL),
     "contains_union": (text.contains_union, text.CONTAINS_UNION_SQL),
+    "top_words": (text.top_words, text.TOP_WORDS_SQL),
     "edge_list_parse": (links.edge_list_parse, links.EDGE_LIST_PARSE_SQL),
     "edge_adjacency": (links.edge_adjacency, links.EDGE_ADJACENCY_SQL),
     "pagerank": (links.pagerank, links.PAGERANK_SQL),
     "pagerank_keep_all_nodes": (links.pagerank_keep_all_nodes, links.PAGERANK_KEEP_ALL_NODES_SQL),
+    "top_ranked_hosts": (links.top_ranked_hosts, links.TOP_RANKED_HOSTS_SQL),
     "score_frequency_table": (scores.score_frequency_table, scores.SCORE_FREQUENCY_TABLE_SQL),
     "score_moments": (scores.score_moments, scores.SCORE_MOMENTS_SQL),
     "normal_expected_frequencies": (scores.normal_expected_frequencies,

@@ -86,3 +86,16 @@ def test_top_products_plan_has_group_limit(spark, sf001):
                                for t in ("shop_orders", "order_items", "products"))
     plan = sales.top_products(orders, items, products, 5)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_top_k_numbers_best_rows_and_limits_per_task(spark):
+    from quarry.operators.ranking import top_k
+    df = spark.createDataFrame([("b", 3), ("a", 3), ("c", 5), ("d", 1), ("e", None)],
+                               "word string, count long").repartition(3)
+    order = [F.col("count").desc_nulls_last(), F.col("word").asc()]
+    got = [tuple(r) for r in top_k(df, order, 3).orderBy("position").collect()]
+    assert got == [("c", 5, 1), ("a", 3, 2), ("b", 3, 3)]
+    assert top_k(df, order, 0).count() == 0
+    assert top_k(df, order, 10).count() == 5
+    plan = top_k(df, order, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
