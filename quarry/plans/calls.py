@@ -94,10 +94,11 @@ def export_call_log_csv(spark: SparkSession, calls: DataFrame, target: str,
                         overwrite: bool = False) -> DataFrame:
     """Write calls as CSV part files with a header, in parallel; fail if ``target`` exists.
 
-    Returns the rows read back with the header and the declared call-log types.
+    Returns the rows read back with the header and the declared call-log types;
+    quoted values with line breaks read back whole.
     """
     write_table(calls, target, "csv", mode="overwrite" if overwrite else "errorifexists")
-    return read_csv(spark, target, schema=schemas.CALL_LOG)
+    return read_csv(spark, target, schema=schemas.CALL_LOG, multi_line=True)
 
 
 def call_log_csv_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

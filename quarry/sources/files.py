@@ -37,13 +37,18 @@ _CSV_READ_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             infer_schema: bool = True) -> DataFrame:
+             infer_schema: bool = True, multi_line: bool = False) -> DataFrame:
     """Read CSV with a header; a declared schema wins over inference.
 
     Inference costs an extra pass over the files, so production jobs pass the
     schema; the inferring form exists for exports whose types are not known.
+    ``multi_line`` parses quoted values that contain line breaks; each file is
+    then read by one task, which suits folders of part files written in
+    parallel but not one huge file.
     """
     reader = spark.read.options(**_CSV_READ_OPTIONS)
+    if multi_line:
+        reader = reader.option("multiLine", "true")
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_schema:
