@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.sketches import HLL_LG_K, approx_distinct_count
 from quarry.functions.text import tokens
+from quarry.operators.ranking import top_n_per_group
 
 
 def words(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -28,6 +29,20 @@ def word_count(lines: DataFrame, col: str = "value") -> DataFrame:
     return words(lines, col).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def top_words_per_group(docs: DataFrame, group_col: str, col: str = "text",
+                        n: int = 10) -> DataFrame:
+    """(group, word, count, rank): the ``n`` most frequent words of each group, ties to the smaller word.
+
+    Counting per (group, word) takes map-side partial counts, and the ranking
+    is a per-task group limit ahead of the shuffle, so a group holding most of
+    the text forwards at most ``n`` words per task.  A null group is one group.
+    """
+    counts = (docs.select(group_col, F.explode(tokens(col)).alias("word"))
+              .groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("count")))
+    ranked = top_n_per_group(counts, [group_col], [F.col("count").desc(), F.col("word").asc()], n)
+    return ranked.select(group_col, "word", "count", F.col("rank").cast("int"))
+
+
 def contains_union(lines: DataFrame, first: str, second: str, col: str = "value") -> DataFrame:
     """Rows containing ``first``, followed by rows containing ``second`` (bag union).
 

@@ -1,4 +1,4 @@
-"""Text jobs over ``word_lines``: word counts, top words, distinct words and substring matches."""
+"""Text jobs over ``word_lines`` and ``documents``: word counts, top words, distinct words and substring matches."""
 
 from __future__ import annotations
 
@@ -40,6 +40,11 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
                  [F.col("count").desc(), F.col("word").asc()], k)
 
 
+def top_words_per_language(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent words of each document language, over the whole text of ``documents``."""
+    return words.top_words_per_group(read_table(spark, data_dir, "documents"), "lang", "text", n)
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct words in the corpus (within 2%)."""
     return words.approx_distinct_words(read_table(spark, data_dir, "word_lines"))
@@ -69,3 +74,15 @@ WITH counts AS (
 SELECT word, count, CAST(ROW_NUMBER() OVER (ORDER BY count DESC, word) AS INTEGER) AS position
 FROM counts QUALIFY position <= 10
 """
+
+TOP_WORDS_PER_LANGUAGE_SQL = r"""
+WITH counts AS (
+  SELECT lang, word, CAST(COUNT(*) AS BIGINT) AS count
+  FROM (SELECT lang, unnest(regexp_split_to_array(text, '[ \t\n\v\f\r]+')) AS word FROM documents)
+  WHERE word <> ''
+  GROUP BY lang, word
+)
+SELECT lang, word, count,
+       CAST(ROW_NUMBER() OVER (PARTITION BY lang ORDER BY count DESC, word) AS INTEGER) AS rank
+FROM counts QUALIFY rank <= 10
+"""

@@ -37,6 +37,9 @@ USER_ACCOUNTS = _schema(("id", LongType()), ("user_name", StringType()),
 
 LINES = _schema(("value", StringType()))
 
+DOCUMENTS = _schema(("doc_id", LongType()), ("text", StringType()), ("lang", StringType()),
+                    ("source", StringType()), ("n_chars", LongType()))
+
 TABLES = {
     "shop_orders": SHOP_ORDERS,
     "order_items": ORDER_ITEMS,
@@ -47,4 +50,5 @@ TABLES = {
     "user_accounts": USER_ACCOUNTS,
     "link_lines": LINES,
     "word_lines": LINES,
+    "documents": DOCUMENTS,
 }

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("shop_orders", "order_items", "products", "call_log", "students", "people",
-          "user_accounts", "link_lines", "word_lines")
+          "user_accounts", "link_lines", "word_lines", "documents")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:

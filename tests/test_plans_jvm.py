@@ -28,6 +28,7 @@ JOBS = {
     "approx_distinct_callers_per_region": calls.approx_distinct_callers_per_region,
     "word_count": text.word_count,
     "top_words": text.top_words,
+    "top_words_per_language": text.top_words_per_language,
     "contains_union": text.contains_union,
     "approx_distinct_words": text.approx_distinct_words,
     "edge_list_parse": links.edge_list_parse,

@@ -19,6 +19,7 @@ CASES = {
     "word_count": (text.word_count, text.WORD_COUNT_SQL),
     "contains_union": (text.contains_union, text.CONTAINS_UNION_SQL),
     "top_words": (text.top_words, text.TOP_WORDS_SQL),
+    "top_words_per_language": (text.top_words_per_language, text.TOP_WORDS_PER_LANGUAGE_SQL),
     "edge_list_parse": (links.edge_list_parse, links.EDGE_LIST_PARSE_SQL),
     "edge_adjacency": (links.edge_adjacency, links.EDGE_ADJACENCY_SQL),
     "pagerank": (links.pagerank, links.PAGERANK_SQL),
