@@ -9,8 +9,11 @@ belongs to tokens.  Empty tokens (from leading or trailing blanks) are dropped.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expression for one run of the six ASCII whitespace characters.
-WHITESPACE = r"[ \t\n\x0B\f\r]+"
+# Java regular expressions: one whitespace character (the six ASCII ones), one
+# token character (anything else), and one run of whitespace.
+SPACE = r"[ \t\n\x0B\f\r]"
+WORD = r"[^ \t\n\x0B\f\r]"
+WHITESPACE = SPACE + "+"
 
 
 def tokens(col: Column | str) -> Column:

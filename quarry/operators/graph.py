@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.rounding import round_half_up
-from quarry.functions.text import tokens
+from quarry.functions.text import SPACE, WORD
 from quarry.session import checkpoint_root, scratch_dir
 
 SHARE_SCALE = 10 ** 12  # contributions are rounded to 12 decimals
@@ -38,13 +38,18 @@ LINKS_PER_SALT = 100_000  # out-links of one host joined together in one group
 
 
 def parse_edge_lines(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Split each line into tokens; adds ``src``, ``dst`` and ``valid`` (at least two tokens)."""
-    parts = tokens(col)
-    return lines.select(
-        F.col(col).alias("line"),
-        F.get(parts, 0).alias("src"),
-        F.get(parts, 1).alias("dst"),
-        (F.size(parts) >= 2).alias("valid"))
+    """Take the first two tokens of each line; adds ``src``, ``dst`` and ``valid`` (two tokens).
+
+    The tokens are pulled out by anchored regular expressions rather than a
+    split into an array, so a very long line costs no array and the whole
+    parse stays inside generated code.  ``src`` and ``dst`` are empty strings
+    on lines without them.
+    """
+    text = F.col(col)
+    src = F.regexp_extract(text, f"^{SPACE}*({WORD}+)", 1)
+    dst = F.regexp_extract(text, f"^{SPACE}*{WORD}+{SPACE}+({WORD}+)", 1)
+    return lines.select(text.alias("line"), src.alias("src"), dst.alias("dst"),
+                        (dst != F.lit("")).alias("valid"))
 
 
 def edges(lines: DataFrame, col: str = "value") -> DataFrame:

@@ -11,13 +11,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.sketches import HLL_LG_K, approx_distinct_count
-from quarry.functions.text import tokens
+from quarry.functions.text import WHITESPACE
 from quarry.operators.ranking import top_n_per_group
 
 
+def word_rows(df: DataFrame, col: str, *keep: str) -> DataFrame:
+    """One row per word occurrence of ``col`` (column ``word``), with the ``keep`` columns.
+
+    The text is split on whitespace runs and exploded first; the empty
+    strings that leading or trailing blanks leave are then dropped by a plain
+    filter, which stays inside whole-stage generated code (a lambda filter
+    over each array would not).
+    """
+    return (df.select(*keep, F.explode(F.split(F.col(col), WHITESPACE)).alias("word"))
+            .where(F.col("word") != F.lit("")))
+
+
 def words(lines: DataFrame, col: str = "value") -> DataFrame:
     """One row per word occurrence, column ``word``; blank lines give none."""
-    return lines.select(F.explode(tokens(col)).alias("word"))
+    return word_rows(lines, col)
 
 
 def word_count(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -37,7 +49,7 @@ def top_words_per_group(docs: DataFrame, group_col: str, col: str = "text",
     is a per-task group limit ahead of the shuffle, so a group holding most of
     the text forwards at most ``n`` words per task.  A null group is one group.
     """
-    counts = (docs.select(group_col, F.explode(tokens(col)).alias("word"))
+    counts = (word_rows(docs, col, group_col)
               .groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("count")))
     ranked = top_n_per_group(counts, [group_col], [F.col("count").desc(), F.col("word").asc()], n)
     return ranked.select(group_col, "word", "count", F.col("rank").cast("int"))
