@@ -12,6 +12,7 @@ from quarry import schemas
 from quarry.operators import merge
 from quarry.operators.calls import caller_region_duration
 from quarry.operators.ranking import top_n_per_group
+from quarry.operators.sales import REVENUE_TYPE, line_amount
 from quarry.operators.words import word_count
 from quarry.sources import versioned
 
@@ -104,33 +105,39 @@ def start_top_products(spark: SparkSession, orders_source: str, items_source: st
                        available_now: bool = True) -> StreamingQuery:
     """Keep the top ``n`` products per category current while orders and lines land.
 
-    Both streams are unioned into one micro-batch stream; each batch is merged
-    by :func:`quarry.operators.merge.merge_product_revenue` (which joins new
-    lines to all orders seen so far and earlier lines to new orders), then the
-    ranking against the static catalogue is written as a new version of
-    ``result``.  The merge is idempotent per batch id, so a replayed batch
-    adds nothing twice.
+    Orders and lines meet in a stream-stream inner join on ``order_id``: both
+    sides stay in the checkpointed state store, keyed by order id, so a line
+    arriving before its order (or a repeated order row arriving late) still
+    pairs with every row of the other side exactly once, and each micro-batch
+    looks up only its own keys instead of rescanning earlier batches.  The
+    amounts a batch completes are summed per product and merged into the
+    revenue table under ``state`` (one row per product, idempotent per batch
+    id); then the ranking against the static catalogue is written as a new
+    version of ``result``.  There is no watermark: an order may wait for its
+    lines indefinitely, so the state holds every order and line seen, and a
+    large deployment should use the RocksDB state store provider.
     """
-    orders = _reader(spark, orders_source, schemas.SHOP_ORDERS, fmt, max_files_per_trigger)
-    items = _reader(spark, items_source, schemas.ORDER_ITEMS, fmt, max_files_per_trigger)
-    tagged = orders.select(F.lit("order").alias("kind"), "order_id",
-                           F.lit(None).cast("long").alias("product_id"),
-                           F.lit(None).cast("long").alias("qty"),
-                           F.lit(None).cast("double").alias("cost")).unionByName(
-        items.select(F.lit("line").alias("kind"), "order_id", "product_id", "qty", "cost"))
+    orders = (_reader(spark, orders_source, schemas.SHOP_ORDERS, fmt, max_files_per_trigger)
+              .select(F.col("order_id").alias("ordered_id")))
+    items = (_reader(spark, items_source, schemas.ORDER_ITEMS, fmt, max_files_per_trigger)
+             .select("order_id", "product_id", line_amount().alias("amount")))
+    matched = (items.join(orders, F.col("order_id") == F.col("ordered_id"), "inner")
+               .select("product_id", "amount"))
     catalogue = products.select("product_id", "product_name", "category_id")
+    revenue_root = f"{state}/revenue"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        merge.merge_product_revenue(
-            spark, batch.where(F.col("kind") == "order"), batch.where(F.col("kind") == "line"),
-            batch_id, state)
-        revenue = merge.read_product_revenue(spark, state)
+        delta = batch.groupBy("product_id").agg(
+            F.sum("amount").cast(REVENUE_TYPE).alias("revenue"))
+        merge.merge_sums(spark, delta, ["product_id"], "revenue", revenue_root,
+                         merge.PRODUCT_REVENUE, batch_id, REVENUE_TYPE)
+        revenue = versioned.read_latest(spark, revenue_root, merge.PRODUCT_REVENUE)
         ranked = top_n_per_group(revenue.join(catalogue, "product_id"), ["category_id"],
                                  [F.col("revenue").desc_nulls_last(), F.col("product_id").asc()], n)
         versioned.write_version(ranked.select("category_id", "product_name", "revenue",
                                               F.col("rank").cast("int")), result, batch_id)
 
-    writer = tagged.writeStream.foreachBatch(publish)
+    writer = matched.writeStream.outputMode("append").foreachBatch(publish)
     return _start(writer, checkpoint, available_now)
 
 
