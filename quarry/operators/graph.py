@@ -27,6 +27,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.rounding import round_half_up
 from quarry.functions.text import SPACE, WORD
@@ -84,7 +85,9 @@ class LinkTable:
     Columns: src, salt, dst, out_degree (of src) and dst_salts (the salt
     count of dst, 0 without out-links).  The table is external, in a fresh
     folder under the checkpoint root; :meth:`release` drops its catalog entry
-    and leaves the files.
+    and leaves the files.  When the session catalog refuses the table, the
+    links are kept in a reliable checkpoint instead (same rows, shuffled to
+    the ranks every round).
     """
 
     def __init__(self, spark: SparkSession, edge_rows: DataFrame, buckets: int,
@@ -103,11 +106,19 @@ class LinkTable:
                          .alias("salt"),
                          "dst", "out_degree",
                          F.coalesce(F.col("dst_salts"), F.lit(0)).cast("long").alias("dst_salts")))
-        (links.repartition(buckets, "src", "salt")
-         .write.bucketBy(buckets, "src", "salt")
-         .option("path", scratch_dir(spark, "pagerank-links"))
-         .mode("errorifexists").saveAsTable(self.name))
-        self.links = spark.table(self.name)
+        try:
+            (links.repartition(buckets, "src", "salt")
+             .write.bucketBy(buckets, "src", "salt")
+             .option("path", scratch_dir(spark, "pagerank-links"))
+             .mode("errorifexists").saveAsTable(self.name))
+            self.links = spark.table(self.name)
+            self.registered = True
+        except AnalysisException:
+            # A catalog that refuses the table: keep the links in a reliable
+            # checkpoint instead; each round then shuffles them to the ranks.
+            checkpoint_root(spark)
+            self.links = links.checkpoint(eager=True)
+            self.registered = False
 
     def ranked_sources(self, rank: float = 1.0) -> DataFrame:
         """(node, rank, n_salts) for every host with an out-link."""
@@ -123,7 +134,8 @@ class LinkTable:
         return sources.unionByName(targets).distinct()
 
     def release(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self.registered:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
 
 def _base(damping: float) -> float:

@@ -107,3 +107,16 @@ def test_word_count_file_reads_text_lines(spark, tmp_dir):
         handle.write("Hello hello, hello\n\n  　x\tHello \n")
     got = {r["word"]: r["count"] for r in text.word_count_file(spark, path).collect()}
     assert got == {"Hello": 2, "hello,": 1, "hello": 1, "　x": 1}
+
+
+def test_pagerank_without_catalog_table_gives_same_ranks(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+    from pyspark.sql.utils import AnalysisException
+
+    def refuse(self, *args, **kwargs):
+        raise AnalysisException("tables are not allowed in this catalog")
+
+    lines = [f"hub n{i}" for i in range(30)] + [f"n{i} hub" for i in range(0, 30, 3)] + ["n1 n2"]
+    expected, _ = pagerank_rounds(lines, 10, until_stable=False)
+    monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
+    assert _ranks(graph.pagerank(spark, _edges(spark, lines), chunk=4)) == expected
