@@ -144,13 +144,19 @@ def _base(damping: float) -> float:
 
 
 def _shares(table: LinkTable, ranks: DataFrame) -> DataFrame:
-    """(node, n_salts, units): one row per link, the share its source sends to ``node``."""
+    """(node, n_salts, units): one row per link, the share its source sends to ``node``.
+
+    The join builds a hash table from the expanded ranks of each bucket (one
+    row per host and salt, so every bucket's share is small and even) and
+    streams the bucketed links through it: the links are neither shuffled nor
+    sorted in any round.
+    """
     expanded = (ranks.where(F.col("n_salts") > F.lit(0))
                 .select(F.col("node").alias("src"),
                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_salts") - F.lit(1)))
                         .alias("salt"),
                         "rank"))
-    return (table.links.join(expanded, ["src", "salt"])
+    return (table.links.join(expanded.hint("shuffle_hash"), ["src", "salt"])
             .select(F.col("dst").alias("node"), F.col("dst_salts").alias("n_salts"),
                     F.floor(F.col("rank") / F.col("out_degree") * F.lit(float(SHARE_SCALE))
                             + F.lit(0.5)).cast(SHARE_TYPE).alias("units")))

@@ -120,3 +120,22 @@ def test_pagerank_without_catalog_table_gives_same_ranks(spark, monkeypatch):
     expected, _ = pagerank_rounds(lines, 10, until_stable=False)
     monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
     assert _ranks(graph.pagerank(spark, _edges(spark, lines), chunk=4)) == expected
+
+
+def test_round_joins_bucketed_links_without_moving_them(spark):
+    lines = [f"h{i % 13} h{(i * 5) % 17}" for i in range(200)]
+    table = graph.LinkTable(spark, _edges(spark, lines), buckets=4)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = graph._received(table, table.ranked_sources(), 0.85, 2)._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        table.release()
+    assert "Bucketed: true" in plan
+    lines = plan.splitlines()
+    join = next(i for i, line in enumerate(lines) if "ShuffledHashJoin" in line)
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line)
+    assert join < scan
+    assert not any("Exchange" in line or "Sort" in line for line in lines[join + 1:scan])
