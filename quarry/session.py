@@ -21,7 +21,9 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and partition counts from runtime sizes,
-    splits skewed join partitions and coalesces small shuffle partitions, so
+    splits skewed join partitions, coalesces small shuffle partitions and
+    turns a sort-merge join into a hash join when every shuffled partition of
+    one side measured under 64 MB (so the large side is not sorted), so
     ``shuffle_partitions`` (left at Spark's setting when None) is an upper
     bound sized for the largest shuffle rather than a fixed count.
     """
@@ -33,6 +35,7 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64MB")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     if shuffle_partitions is not None:
