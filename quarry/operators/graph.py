@@ -31,7 +31,8 @@ from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.rounding import round_half_up
 from quarry.functions.text import SPACE, WORD
-from quarry.session import checkpoint_root, scratch_dir
+from quarry.session import broadcast_threshold, checkpoint_root, scratch_dir
+from quarry.sources import fs
 
 SHARE_SCALE = 10 ** 12  # contributions are rounded to 12 decimals
 SHARE_TYPE = "decimal(28,0)"
@@ -106,19 +107,23 @@ class LinkTable:
                          .alias("salt"),
                          "dst", "out_degree",
                          F.coalesce(F.col("dst_salts"), F.lit(0)).cast("long").alias("dst_salts")))
+        path = scratch_dir(spark, "pagerank-links")
         try:
             (links.repartition(buckets, "src", "salt")
              .write.bucketBy(buckets, "src", "salt")
-             .option("path", scratch_dir(spark, "pagerank-links"))
+             .option("path", path)
              .mode("errorifexists").saveAsTable(self.name))
             self.links = spark.table(self.name)
             self.registered = True
+            threshold = broadcast_threshold(spark)
+            self.broadcastable = 0 <= fs.content_size(spark, path) <= threshold
         except AnalysisException:
             # A catalog that refuses the table: keep the links in a reliable
             # checkpoint instead; each round then shuffles them to the ranks.
             checkpoint_root(spark)
             self.links = links.checkpoint(eager=True)
             self.registered = False
+            self.broadcastable = False
 
     def ranked_sources(self, rank: float = 1.0) -> DataFrame:
         """(node, rank, n_salts) for every host with an out-link."""
@@ -146,7 +151,9 @@ def _base(damping: float) -> float:
 def _shares(table: LinkTable, ranks: DataFrame) -> DataFrame:
     """(node, n_salts, units): one row per link, the share its source sends to ``node``.
 
-    The join builds a hash table from the expanded ranks of each bucket (one
+    When the link table's files are within the session's broadcast threshold
+    (a size measured once, after writing), the links are broadcast.  Otherwise
+    the join builds a hash table from the expanded ranks of each bucket (one
     row per host and salt, so every bucket's share is small and even) and
     streams the bucketed links through it: the links are neither shuffled nor
     sorted in any round.
@@ -156,7 +163,13 @@ def _shares(table: LinkTable, ranks: DataFrame) -> DataFrame:
                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_salts") - F.lit(1)))
                         .alias("salt"),
                         "rank"))
-    return (table.links.join(expanded.hint("shuffle_hash"), ["src", "salt"])
+    if table.broadcastable:
+        joined = F.broadcast(table.links).join(expanded, ["src", "salt"])
+    elif table.registered:
+        joined = table.links.join(expanded.hint("shuffle_hash"), ["src", "salt"])
+    else:
+        joined = table.links.join(expanded, ["src", "salt"])
+    return (joined
             .select(F.col("dst").alias("node"), F.col("dst_salts").alias("n_salts"),
                     F.floor(F.col("rank") / F.col("out_degree") * F.lit(float(SHARE_SCALE))
                             + F.lit(0.5)).cast(SHARE_TYPE).alias("units")))

@@ -124,18 +124,42 @@ def test_pagerank_without_catalog_table_gives_same_ranks(spark, monkeypatch):
 
 def test_round_joins_bucketed_links_without_moving_them(spark):
     lines = [f"h{i % 13} h{(i * 5) % 17}" for i in range(200)]
-    table = graph.LinkTable(spark, _edges(spark, lines), buckets=4)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
+        table = graph.LinkTable(spark, _edges(spark, lines), buckets=4)
+        assert not table.broadcastable
         plan = graph._received(table, table.ranked_sources(), 0.85, 2)._jdf.queryExecution() \
             .executedPlan().toString()
+        table.release()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-        table.release()
     assert "Bucketed: true" in plan
     lines = plan.splitlines()
     join = next(i for i, line in enumerate(lines) if "ShuffledHashJoin" in line)
     scan = next(i for i, line in enumerate(lines) if "FileScan" in line)
     assert join < scan
     assert not any("Exchange" in line or "Sort" in line for line in lines[join + 1:scan])
+
+
+def test_small_link_table_is_broadcast(spark):
+    table = graph.LinkTable(spark, _edges(spark, ["a b", "b a", "b c"]), buckets=2)
+    try:
+        assert table.broadcastable
+        plan = graph._received(table, table.ranked_sources(), 0.85, 2)._jdf.queryExecution() \
+            .executedPlan().toString()
+        assert "BroadcastHashJoin" in plan
+    finally:
+        table.release()
+
+
+def test_broadcast_threshold_parsing(spark):
+    from quarry.session import broadcast_threshold
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for text, expected in [("10485760b", 10485760), ("10MB", 10 << 20), ("2g", 2 << 30),
+                               ("512", 512), ("-1", -1)]:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
+            assert broadcast_threshold(spark) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
