@@ -79,8 +79,9 @@ def merge_product_revenue(spark: SparkSession, orders_batch: DataFrame, items_ba
 
     so every line counts once per order row with its id, whichever came
     first.  The delta is summed per product and merged into the versioned
-    table ``<root>/revenue``.  Only the batch's own partitions are read in
-    full; earlier partitions are joined against the (small) new side.
+    table ``<root>/revenue``.  Earlier partitions are only joined against the
+    new side: order history is narrowed to the ids of the new lines before
+    its copies are counted, and line history meets the new orders' copies.
     """
     revenue_root = f"{root}/revenue"
     if _already_applied(spark, revenue_root, batch_id):
@@ -97,7 +98,12 @@ def merge_product_revenue(spark: SparkSession, orders_batch: DataFrame, items_ba
     def copies(rows: DataFrame) -> DataFrame:
         return rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
 
-    new_lines = lines.where(this).join(copies(orders.where(upto)), "order_id")
+    batch_lines = lines.where(this)
+    # Only orders that the new lines refer to are counted, so the order
+    # history is filtered by a semi-join before anything of it is shuffled.
+    wanted = orders.where(upto).join(batch_lines.select("order_id").distinct(), "order_id",
+                                     "left_semi")
+    new_lines = batch_lines.join(copies(wanted), "order_id")
     old_lines = lines.where(before).join(copies(orders.where(this)), "order_id")
     delta = (new_lines.unionByName(old_lines)
              .select("product_id", (F.col("amount") * F.col("copies")).cast(REVENUE_TYPE).alias("amount"))
