@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -115,8 +116,7 @@ class LinkTable:
              .mode("errorifexists").saveAsTable(self.name))
             self.links = spark.table(self.name)
             self.registered = True
-            threshold = broadcast_threshold(spark)
-            self.broadcastable = 0 <= fs.content_size(spark, path) <= threshold
+            self.broadcastable = self._within_broadcast_threshold(path)
         except AnalysisException:
             # A catalog that refuses the table: keep the links in a reliable
             # checkpoint instead; each round then shuffles them to the ranks.
@@ -125,6 +125,20 @@ class LinkTable:
             self.registered = False
             self.broadcastable = False
 
+    def _within_broadcast_threshold(self, path: str) -> bool:
+        """Whether the written table is no larger than the session's broadcast threshold.
+
+        The size is measured once from the files; if it cannot be measured,
+        the links are not broadcast.
+        """
+        threshold = broadcast_threshold(self.spark)
+        if threshold < 0:
+            return False
+        try:
+            return fs.content_size(self.spark, path) <= threshold
+        except Py4JError:
+            return False
+
     def ranked_sources(self, rank: float = 1.0) -> DataFrame:
         """(node, rank, n_salts) for every host with an out-link."""
         return (self.links.select("src", "out_degree").distinct()
