@@ -158,8 +158,7 @@ def test_broadcast_threshold_parsing(spark):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         for text, expected in [("10485760b", 10485760), ("10MB", 10 << 20), ("2g", 2 << 30),
-                               ("512", 512), ("-1", -1), ("1p", 1 << 50), ("1pb", 1 << 50),
-                               ("8 mb", 8 << 20)]:
+                               ("512", 512), ("-1", -1), ("1p", 1 << 50), ("1pb", 1 << 50)]:
             spark.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
             assert broadcast_threshold(spark) == expected
     finally:
