@@ -93,3 +93,13 @@ def test_match_rate_nulls_and_empty(spark):
     assert tuple(row) == (2, 4, 0.5)
     row = stats.match_rate(df.limit(0), F.col("duration") >= 600).first()
     assert tuple(row) == (0, 0, None)
+
+
+def test_degrees_of_freedom_count_observed_bins_only(spark):
+    # Five distinct scores with a gap between them: bins are the observed values only.
+    values = [2.0] * 3 + [4.0] * 7 + [5.0] * 9 + [6.0] * 6 + [9.0] * 2
+    df = spark.createDataFrame([(v,) for v in values], "score double")
+    plain = stats.normality_test(df).first()
+    assert plain["bins"] == 5 and plain["degrees_of_freedom"] == 4
+    fitted = stats.normality_test(df, ddof=2).first()
+    assert fitted["degrees_of_freedom"] == 2 and fitted["statistic"] == plain["statistic"]
