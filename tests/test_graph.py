@@ -65,10 +65,12 @@ def test_salted_hub_matches_brute_force(spark):
     assert {r["rounds"] for r in got} == {rounds}
 
 
-def test_until_stable_matches_brute_force(spark, sf001):
-    lines = [r[0] for r in spark.read.parquet(f"{sf001}/link_lines.parquet").collect()]
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_until_stable_matches_brute_force(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    lines = [r[0] for r in spark.read.parquet(f"{data_dir}/link_lines.parquet").collect()]
     expected, rounds = pagerank_rounds(lines, 100, until_stable=True)
-    got = links.pagerank_until_stable(spark, sf001).collect()
+    got = links.pagerank_until_stable(spark, data_dir).collect()
     assert {r["node"]: r["rank"] for r in got} == expected
     assert {r["rounds"] for r in got} == {rounds}
 
