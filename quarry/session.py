@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "quarry",
+def build_session(master: str | None = "local[*]", app_name: str = "quarry",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
@@ -26,10 +26,15 @@ def build_session(master: str = "local[*]", app_name: str = "quarry",
     turns a sort-merge join into a hash join when every shuffled partition of
     one side measured under 64 MB (so the large side is not sorted), so
     ``shuffle_partitions`` (left at Spark's setting when None) is an upper
-    bound sized for the largest shuffle rather than a fixed count.
+    bound sized for the largest shuffle rather than a fixed count.  With
+    ``master=None`` the master comes from ``spark-submit`` or the cluster.
+    The web UI is off: no job here opens a port of its own.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
