@@ -1,6 +1,7 @@
 """Command-line runner: compute one batch job over a data folder and write its result.
 
-    spark-submit quarry/__main__.py top_products_per_category /data/tables /data/out/top
+    spark-submit --py-files quarry.zip quarry/__main__.py top_products_per_category \
+        /data/tables /data/out/top
     python -m quarry pagerank /data/tables /data/out/ranks --master "local[*]" --format csv
 
 The session's master and resources come from ``spark-submit`` (or
