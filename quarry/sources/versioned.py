@@ -20,17 +20,26 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
 
 
+def _written_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers with a folder under ``root``, committed or not, ascending."""
+    return sorted(int(name[len(_PREFIX):]) for name in fs.child_names(spark, root)
+                  if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit())
+
+
+def _committed(spark: SparkSession, root: str, version: int) -> bool:
+    return fs.exists(spark, f"{version_path(root, version)}/_SUCCESS")
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    versions = []
-    for name in fs.child_names(spark, root):
-        if name.startswith(_PREFIX) and fs.exists(spark, f"{root.rstrip('/')}/{name}/_SUCCESS"):
-            versions.append(int(name[len(_PREFIX):]))
-    return sorted(versions)
+    return [v for v in _written_versions(spark, root) if _committed(spark, root, v)]
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
+    """The newest committed version, checking from the newest folder down (one listing)."""
+    for version in reversed(_written_versions(spark, root)):
+        if _committed(spark, root, version):
+            return version
+    return None
 
 
 def read_version(spark: SparkSession, root: str, version: int | None,

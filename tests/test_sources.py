@@ -46,3 +46,18 @@ def test_format_follows_last_path_segment():
     assert detect_format("/x/calls.PARQUET/") == "parquet"
     assert detect_format("/x/a.parquet.d/calls.csv") == "csv"
     assert detect_format("/x/calls") == "csv"
+
+
+def test_latest_version_skips_an_uncommitted_write(spark, tmp_dir):
+    import os
+
+    from quarry.sources import versioned
+    root = f"{tmp_dir}/table"
+    df = spark.createDataFrame([(1,)], "x int")
+    assert versioned.latest_version(spark, root) is None
+    versioned.write_version(df, root, 3)
+    versioned.write_version(df, root, 7)
+    # A newer version folder without its commit marker, as a crashed write leaves it.
+    os.makedirs(versioned.version_path(root, 9))
+    assert versioned.latest_version(spark, root) == 7
+    assert versioned.committed_versions(spark, root) == [3, 7]
