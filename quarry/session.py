@@ -28,6 +28,8 @@ def build_session(master: str | None = "local[*]", app_name: str = "quarry",
     ``shuffle_partitions`` (left at Spark's setting when None) is an upper
     bound sized for the largest shuffle rather than a fixed count.  With
     ``master=None`` the master comes from ``spark-submit`` or the cluster.
+    Streaming state lives in RocksDB (on local disk, with changelogs written
+    to the checkpoint), so running totals and join state can outgrow memory.
     The web UI is off: no job here opens a port of its own.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -43,6 +45,9 @@ def build_session(master: str | None = "local[*]", app_name: str = "quarry",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64MB")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -114,8 +114,8 @@ def start_top_products(spark: SparkSession, orders_source: str, items_source: st
     revenue table under ``state`` (one row per product, idempotent per batch
     id); then the ranking against the static catalogue is written as a new
     version of ``result``.  There is no watermark: an order may wait for its
-    lines indefinitely, so the state holds every order and line seen, and a
-    large deployment should use the RocksDB state store provider.  The join
+    lines indefinitely, so the state holds every order and line seen (the
+    sessions built by :func:`quarry.session.build_session` keep it in RocksDB).  The join
     state lives in ``checkpoint``; a checkpoint or ``state`` folder written by
     a different version of this job must not be reused.
     """
