@@ -26,7 +26,7 @@ from __future__ import annotations
 import uuid
 
 from py4j.protocol import Py4JError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -280,9 +280,9 @@ def pagerank_until_stable(spark: SparkSession, edge_rows: DataFrame, max_rounds:
 
     Returns (node, rank, rounds), ``rounds`` being the number of rounds run
     (at most ``max_rounds``).  Each round's ranks are checkpointed together
-    with a ``changed`` flag computed in the same aggregation, so deciding
-    whether to stop is a filter over that checkpoint; the only value brought
-    to the Spark driver is whether any host changed.
+    with a ``changed`` flag computed in the same aggregation, and the number
+    of changed hosts is observed while that checkpoint is written, so a round
+    is one job; that count is the only value brought to the Spark driver.
     """
     checkpoint_root(spark)
     table = LinkTable(spark, edge_rows, _partitions(spark, partitions), chunk)
@@ -290,10 +290,13 @@ def pagerank_until_stable(spark: SparkSession, edge_rows: DataFrame, max_rounds:
         ranks = table.ranked_sources().checkpoint(eager=True)
         done = 0
         for i in range(1, max_rounds + 1):
-            compared = _received_compared(table, ranks, damping, digits).checkpoint(eager=True)
+            changes = Observation(f"pagerank_round_{i}")
+            compared = (_received_compared(table, ranks, damping, digits)
+                        .observe(changes, F.count_if(F.col("changed")).alias("changed"))
+                        .checkpoint(eager=True))
             done = i
             ranks = compared.where(F.col("rank").isNotNull()).select("node", "rank", "n_salts")
-            if compared.where("changed").isEmpty():
+            if changes.get["changed"] == 0:
                 break
         return ranks.select("node", "rank", F.lit(done).cast("int").alias("rounds"))
     finally:
