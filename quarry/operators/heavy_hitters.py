@@ -49,7 +49,8 @@ def _largest_per_region(sums: pa.Table, capacity: int) -> pa.Table:
     order = pc.sort_indices(sums, sort_keys=[("region", "ascending"), ("partial", "descending")],
                             null_placement="at_end")
     ordered = sums.take(order)
-    codes = pc.fill_null(pc.dictionary_encode(ordered.column("region")).combine_chunks().indices, -1)
+    regions = ordered.column("region").combine_chunks()  # one array, so one dictionary
+    codes = pc.fill_null(pc.dictionary_encode(regions).indices, -1)
     codes = np.asarray(codes)
     positions = np.arange(len(codes))
     starts = np.ones(len(codes), dtype=bool)
