@@ -89,3 +89,41 @@ def test_distinct_counts_on_odd_rows(spark, odd_dir):
     exact_words = words.words(lines).distinct().count()
     est = text.approx_distinct_words(spark, odd_dir).first()["distinct_words"]
     assert abs(est - exact_words) <= 0.02 * exact_words
+
+
+def test_per_task_sums_fold_many_batches_exactly():
+    import pyarrow as pa
+
+    # Made-up call durations spread over more batches than are buffered before folding.
+    batches, truth = [], {}
+    for b in range(45):
+        regions, callers, durations = [], [], []
+        for i in range(50):
+            region = [None, "north", "south"][(b + i) % 3]
+            caller = f"c{(b * 7 + i) % 23}"
+            duration = None if (b + i) % 17 == 0 else ((b * 31 + i * 13) % 50) - 2
+            regions.append(region)
+            callers.append(caller)
+            durations.append(duration)
+            if duration is not None:
+                truth[(region, caller)] = (truth.get((region, caller)) or 0) + duration
+            else:
+                truth.setdefault((region, caller), None)
+        batches.append(pa.RecordBatch.from_arrays(
+            [pa.array(regions, pa.string()), pa.array(callers, pa.string()),
+             pa.array(durations, pa.int64())], names=["region", "from", "duration"]))
+    out = pa.Table.from_batches(list(heavy_hitters._partial_top(1000)(iter(batches))))
+    got = {(r, c): p for r, c, p in zip(out.column("region").to_pylist(),
+                                         out.column("from").to_pylist(),
+                                         out.column("partial").to_pylist())}
+    assert got == truth
+    kept = pa.Table.from_batches(list(heavy_hitters._partial_top(2)(iter(batches))))
+    per_region = {}
+    for region, partial in zip(kept.column("region").to_pylist(), kept.column("partial").to_pylist()):
+        per_region.setdefault(region, []).append(partial)
+    for region, partials in per_region.items():
+        non_negative = [p for p in partials if p is None or p >= 0]
+        assert len(non_negative) <= 2
+        best = sorted((v for (r, _), v in truth.items() if r == region and v is not None), reverse=True)
+        assert sorted((p for p in non_negative if p is not None), reverse=True) == best[:len(
+            [p for p in non_negative if p is not None])]
