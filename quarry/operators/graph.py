@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.protocol import Py4JError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -117,9 +117,11 @@ class LinkTable:
             self.links = spark.table(self.name)
             self.registered = True
             self.broadcastable = self._within_broadcast_threshold(path)
-        except AnalysisException:
+        except (AnalysisException, Py4JJavaError):
             # A catalog that refuses the table: keep the links in a reliable
             # checkpoint instead; each round then shuffles them to the ranks.
+            # A failure that is not the catalog's fails again here and is raised.
+            self._forget()
             checkpoint_root(spark)
             self.links = links.checkpoint(eager=True)
             self.registered = False
@@ -152,6 +154,13 @@ class LinkTable:
         targets = self.links.select(F.col("dst").alias("node"), F.col("dst_salts").alias("n_salts"))
         return sources.unionByName(targets).distinct()
 
+    def _forget(self) -> None:
+        """Drop the catalog entry if a failed write left one; never touches files."""
+        try:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        except (AnalysisException, Py4JJavaError):
+            pass
+
     def release(self) -> None:
         if self.registered:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
