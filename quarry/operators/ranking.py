@@ -20,7 +20,9 @@ def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
 
     ``rank_col`` is a row number, so a group never yields more than ``n`` rows;
     callers append a unique key to ``order_cols`` to make ties deterministic.
-    ``n <= 0`` gives no rows.
+    ``n <= 0`` gives no rows.  Spark adds the per-task limit only while ``n``
+    is at most ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by
+    default); above it every row of a group meets in one task.
     """
     window = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= F.lit(int(n)))
