@@ -1,18 +1,19 @@
 """Statistical column helpers.
 
-Spark SQL has neither ``erfc`` nor ``lgamma``, so the chi-square tail
-probability runs in a vectorised pandas UDF over Python's ``math``; it is only
-ever applied to one-row test results, never to a table's rows.
+Spark SQL has no incomplete gamma function, so the chi-square tail probability
+calls the regularised upper incomplete gamma function of Apache Commons Math,
+which ships with Spark, through Spark's ``reflect`` function.  It runs in the
+JVM and is only ever applied to one-row test results, never to a table's rows.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+
+# Static Java method computing Q(a, x), the regularised upper incomplete gamma function.
+GAMMA_CLASS = "org.apache.commons.math3.special.Gamma"
+GAMMA_Q_METHOD = "regularizedGammaQ"
 
 
 def normal_density(t: Column) -> Column:
@@ -20,39 +21,17 @@ def normal_density(t: Column) -> Column:
     return F.exp(-F.pow(t, 2) / F.lit(2.0)) / F.sqrt(F.lit(2.0) * F.pi())
 
 
-def chi_square_sf(statistic: float | None, dof: int | None) -> float | None:
-    """Upper-tail probability P(X >= statistic) of a chi-square law with ``dof`` degrees.
+def chi_square_upper_tail(statistic: Column, dof: Column) -> Column:
+    """Column of P(X >= statistic) for a chi-square law with ``dof`` degrees of freedom.
 
-    For k degrees, z = statistic / 2 and h = (k mod 2) / 2, the regularised
-    upper incomplete gamma Q(k/2, z) is a finite sum:
-    ``Q = [k odd] erfc(sqrt z) + sum_{j < floor(k/2)} exp(-z + (j + h) ln z - lgamma(j + h + 1))``.
+    That is Q(dof / 2, statistic / 2).  Null for a null or NaN statistic or
+    ``dof < 1``; 1 for a statistic of 0 or less; 0 for an infinite statistic.
     """
-    if statistic is None or dof is None or dof < 1:
-        return None
-    if isinstance(statistic, float) and math.isnan(statistic):
-        return None
-    if statistic <= 0:
-        return 1.0
-    if math.isinf(statistic):
-        return 0.0
-    z = statistic / 2.0
-    h = (dof % 2) / 2.0
-    total = math.erfc(math.sqrt(z)) if dof % 2 == 1 else 0.0
-    log_z = math.log(z)
-    for j in range(dof // 2):
-        total += math.exp(-z + (j + h) * log_z - math.lgamma(j + h + 1.0))
-    return min(1.0, max(0.0, total))
-
-
-@F.pandas_udf(DoubleType())
-def _chi_square_sf_udf(statistic: pd.Series, dof: pd.Series) -> pd.Series:
-    values = [
-        chi_square_sf(None if pd.isna(s) else float(s), None if pd.isna(k) else int(k))
-        for s, k in zip(statistic, dof)
-    ]
-    return pd.Series(values, dtype="float64")
-
-
-def chi_square_upper_tail(statistic: Column, dof: Column) -> Column:
-    """Column of chi-square upper-tail probabilities (null for a null statistic or dof < 1)."""
-    return _chi_square_sf_udf(statistic.cast("double"), dof.cast("int"))
+    x = statistic.cast("double")
+    k = dof.cast("int")
+    q = F.reflect(F.lit(GAMMA_CLASS), F.lit(GAMMA_Q_METHOD),
+                  k.cast("double") / F.lit(2.0), x / F.lit(2.0)).cast("double")
+    return (F.when(x.isNull() | F.isnan(x) | k.isNull() | (k < F.lit(1)), F.lit(None).cast("double"))
+            .when(x <= F.lit(0.0), F.lit(1.0))
+            .when(x == F.lit(float("inf")), F.lit(0.0))
+            .otherwise(q))

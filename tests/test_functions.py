@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions import chi_square_upper_tail, round_half_up, tokens
-from quarry.functions.stats import chi_square_sf
 from tests.bruteforce import chi_square_sf_series
 
 
@@ -21,18 +20,22 @@ def test_tokens_split_only_on_ascii_whitespace(spark):
     assert got == [["a", "b"], [], ["A", "a,"], ["x　y", "z", "w"]]
 
 
-@pytest.mark.parametrize("x,k", [(10.0, 2), (3.84, 1), (52.217216, 75), (0.5, 7), (250.0, 200),
-                                 (1e-3, 3), (80.0, 2001 // 20)])
-def test_chi_square_tail_agrees_with_independent_series(x, k):
-    assert chi_square_sf(x, k) == pytest.approx(chi_square_sf_series(x, k), abs=1e-10)
+CASES = [(10.0, 2), (3.84, 1), (52.217216, 75), (0.5, 7), (250.0, 200), (1e-3, 3), (80.0, 100),
+         (1000.0, 900), (5000.0, 2001)]
+
+
+def test_chi_square_tail_agrees_with_independent_series(spark):
+    df = spark.createDataFrame(CASES, "s double, k int")
+    got = [r[0] for r in df.select(chi_square_upper_tail(F.col("s"), F.col("k"))).collect()]
+    for (x, k), p in zip(CASES, got):
+        assert p == pytest.approx(chi_square_sf_series(x, k), abs=1e-10)
 
 
 def test_chi_square_tail_edges(spark):
-    assert chi_square_sf(10.0, 2) == pytest.approx(math.exp(-5))
-    assert chi_square_sf(0.0, 3) == 1.0
-    assert chi_square_sf(float("inf"), 3) == 0.0
-    assert chi_square_sf(1.0, 0) is None
-    assert chi_square_sf(None, 3) is None
-    df = spark.createDataFrame([(10.0, 2), (None, 2), (1.0, 0)], "s double, k int")
+    rows = [(10.0, 2), (0.0, 3), (-1.0, 3), (float("inf"), 3), (float("nan"), 3), (None, 2), (1.0, 0),
+            (1.0, None)]
+    df = spark.createDataFrame(rows, "s double, k int")
     got = [r[0] for r in df.select(chi_square_upper_tail(F.col("s"), F.col("k"))).collect()]
-    assert got[0] == pytest.approx(math.exp(-5)) and got[1] is None and got[2] is None
+    assert got[0] == pytest.approx(math.exp(-5))
+    assert got[1:4] == [1.0, 1.0, 0.0]
+    assert got[4:] == [None, None, None, None]

@@ -1,4 +1,4 @@
-"""Every batch job runs inside the JVM except the two documented Python steps."""
+"""Every batch job runs inside the JVM except the one documented Python step."""
 
 import re
 
@@ -8,10 +8,9 @@ from quarry.plans import calls, links, people, sales, scores, text
 
 PYTHON_NODES = re.compile(r"EvalPython|MapInPandas|MapInArrow|InPandas|PythonUDF")
 
-# The chi-square tail probability of a one-row result, and the per-task partial sums
-# of the approximate top callers, are the only steps allowed to run Python.
-ALLOWED = {"region_uniformity_chi_square", "normality_test", "normality_test_ddof",
-           "approx_top_callers_per_region"}
+# The per-task partial sums of the approximate top callers are the only step allowed
+# to run Python.
+ALLOWED = {"approx_top_callers_per_region"}
 
 JOBS = {
     "top_products_per_category": sales.top_products_per_category,
