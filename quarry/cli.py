@@ -14,6 +14,7 @@ cluster's configuration.
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,20 +69,34 @@ def parse_args(argv: Sequence[str] | None = None) -> argparse.Namespace:
                         choices=["errorifexists", "overwrite", "append", "ignore"],
                         help="what to do when the output folder exists (default: fail)")
     parser.add_argument("--master", default=None, help="Spark master, when not set by spark-submit")
+    parser.add_argument("--top", type=int, default=None,
+                        help="how many rows per group (or in all) a top-N job keeps")
     return parser.parse_args(argv)
 
 
+def _top_parameter(job: str) -> str | None:
+    """The name under which ``job`` takes its row count (``n`` or ``k``), if it has one."""
+    names = inspect.signature(JOBS[job]).parameters
+    return next((name for name in ("n", "k") if name in names), None)
+
+
 def run(spark: SparkSession, job: str, data_dir: str, output: str, fmt: str = "parquet",
-        mode: str = "errorifexists") -> None:
+        mode: str = "errorifexists", top: int | None = None) -> None:
     """Compute ``job`` over ``data_dir`` and write its rows to ``output`` in parallel."""
-    write_table(JOBS[job](spark, data_dir), output, fmt, mode=mode)
+    options = {}
+    if top is not None:
+        name = _top_parameter(job)
+        if name is None:
+            raise ValueError(f"{job} keeps no top rows; --top does not apply")
+        options[name] = top
+    write_table(JOBS[job](spark, data_dir, **options), output, fmt, mode=mode)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = parse_args(argv)
     spark = build_session(args.master, f"quarry-{args.job}")
     try:
-        run(spark, args.job, args.data_dir, args.output, args.format, args.mode)
+        run(spark, args.job, args.data_dir, args.output, args.format, args.mode, args.top)
     finally:
         spark.stop()
     return 0

@@ -20,3 +20,13 @@ def test_run_writes_the_job_result(spark, sf0001, tmp_dir):
                      spark_rows(calls.top_callers_per_region(spark, sf0001)))
     with pytest.raises(Exception):
         cli.run(spark, "top_callers_per_region", sf0001, out)
+
+
+def test_top_option_reaches_the_job(spark, sf0001, tmp_dir):
+    cli.run(spark, "top_callers_per_region", sf0001, f"{tmp_dir}/top2", top=2)
+    ranks = {r["rank"] for r in spark.read.parquet(f"{tmp_dir}/top2").collect()}
+    assert ranks == {1, 2}
+    cli.run(spark, "top_words", sf0001, f"{tmp_dir}/words3", top=3)
+    assert spark.read.parquet(f"{tmp_dir}/words3").count() == 3
+    with pytest.raises(ValueError):
+        cli.run(spark, "word_count", sf0001, f"{tmp_dir}/none", top=3)
