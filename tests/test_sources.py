@@ -61,3 +61,44 @@ def test_latest_version_skips_an_uncommitted_write(spark, tmp_dir):
     os.makedirs(versioned.version_path(root, 9))
     assert versioned.latest_version(spark, root) == 7
     assert versioned.committed_versions(spark, root) == [3, 7]
+
+
+def test_jdbc_reader_splits_by_key_range_without_a_database(spark, monkeypatch):
+    # No database runs in the tests: Spark's JDBC reader is replaced by a recorder.
+    from pyspark.sql import Row
+    from pyspark.sql.readwriter import DataFrameReader
+
+    from quarry.sources import jdbc
+
+    calls = []
+
+    class Bounds:
+        def __init__(self, lo, hi):
+            self.row = Row(lo=lo, hi=hi)
+
+        def first(self):
+            return self.row
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None,
+                  numPartitions=None, predicates=None, properties=None):
+        calls.append((table, column, lowerBound, upperBound, numPartitions))
+        if table.startswith("(SELECT MIN(id)"):
+            return Bounds(*fake_jdbc.bounds)
+        return "table"
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    props = {"user": "reader", "password": "made-up", "driver": "org.example.Driver"}
+
+    fake_jdbc.bounds = (5, 905)
+    assert jdbc.read_jdbc(spark, "jdbc:example://db", "accounts", props, "id", 4) == "table"
+    assert calls[-1] == ("accounts", "id", 5, 905, 4)
+    assert calls[-2][0].startswith("(SELECT MIN(id) AS lo, MAX(id) AS hi FROM accounts)")
+
+    calls.clear()
+    jdbc.read_jdbc(spark, "jdbc:example://db", "accounts", props, "id", 8, 1, 1)
+    assert calls == [("accounts", "id", 1, 2, 8)]
+
+    calls.clear()
+    fake_jdbc.bounds = (None, None)
+    jdbc.read_jdbc(spark, "jdbc:example://db", "accounts", props, "id", 4)
+    assert calls[-1] == ("accounts", None, None, None, None)
