@@ -7,5 +7,6 @@ same id and the same files, and every sink here is idempotent per batch id.
 
 ``start_*`` functions return the running ``StreamingQuery``; with
 ``available_now=True`` (the default) the query processes what has landed and
-stops, which is how scheduled incremental loads run.
+stops, which is how scheduled incremental loads run; otherwise it runs a
+micro-batch every ``trigger_interval`` until stopped.
 """

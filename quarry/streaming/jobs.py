@@ -27,16 +27,17 @@ def _reader(spark: SparkSession, source: str, schema: StructType | None, fmt: st
     return reader.load(source)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Start with progress in ``checkpoint``: drain what has landed, or run every ``interval``."""
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
 def start_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                  schema: StructType = schemas.CALL_LOG, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, trigger_interval: str = "30 seconds") -> StreamingQuery:
     """Append every landed file's rows to the Parquet table ``target``, exactly once.
 
     Files are read with the declared ``schema``; rows are never dropped for
@@ -46,7 +47,7 @@ def start_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
     """
     stream = _reader(spark, source, schema, fmt, max_files_per_trigger)
     writer = stream.writeStream.format("parquet").option("path", target).outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, trigger_interval)
 
 
 def read_ingested(spark: SparkSession, target: str, schema: StructType = schemas.CALL_LOG) -> DataFrame:
@@ -55,7 +56,7 @@ def read_ingested(spark: SparkSession, target: str, schema: StructType = schemas
 
 def start_word_count(spark: SparkSession, source: str, result: str, checkpoint: str,
                      fmt: str = "text", max_files_per_trigger: int | None = None,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, trigger_interval: str = "30 seconds") -> StreamingQuery:
     """Keep (word, count) over all landed lines; the result table is rewritten each batch.
 
     Counts live in Spark's checkpointed state store, so a restart continues
@@ -69,12 +70,12 @@ def start_word_count(spark: SparkSession, source: str, result: str, checkpoint:
         versioned.write_version(batch, result, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, trigger_interval)
 
 
 def start_top_callers(spark: SparkSession, source: str, result: str, checkpoint: str,
                       n: int = 5, fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, trigger_interval: str = "30 seconds") -> StreamingQuery:
     """Keep the top ``n`` callers per region current while call records land.
 
     Running sums per (from, region) are kept in checkpointed state with no
@@ -91,7 +92,7 @@ def start_top_callers(spark: SparkSession, source: str, result: str, checkpoint:
             ranked.select("from", "region", "sum_duration", F.col("rank").cast("int")), result, batch_id)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, trigger_interval)
 
 
 TOP_PRODUCTS_SCHEMA = StructType([
@@ -102,7 +103,7 @@ TOP_PRODUCTS_SCHEMA = StructType([
 def start_top_products(spark: SparkSession, orders_source: str, items_source: str,
                        products: DataFrame, state: str, result: str, checkpoint: str,
                        n: int = 5, fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, trigger_interval: str = "30 seconds") -> StreamingQuery:
     """Keep the top ``n`` products per category current while orders and lines land.
 
     Orders and lines meet in a stream-stream inner join on ``order_id``: both
@@ -140,7 +141,7 @@ def start_top_products(spark: SparkSession, orders_source: str, items_source: st
                                               F.col("rank").cast("int")), result, batch_id)
 
     writer = matched.writeStream.outputMode("append").foreachBatch(publish)
-    return _start(writer, checkpoint, available_now)
+    return _start(writer, checkpoint, available_now, trigger_interval)
 
 
 def read_result(spark: SparkSession, result: str, schema: StructType) -> DataFrame:
