@@ -18,11 +18,12 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField
 
 from quarry.llm.arrays import LAST_CODE, append_columns, code_points
+from quarry.llm.sampling import labelled_sample
 from quarry.sources import read_table
 
 #: Letters of other scripts, digits and signs that are written for a Latin letter.  "l" itself
@@ -120,23 +121,18 @@ def weight_in(text: str, matcher: ahocorasick.Automaton | None) -> float:
                if not any(first <= start <= last for first, last in excused))
 
 
-def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", per_label: int = 3000,
+def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
           least_weight: float = 2.5, least_uses: int = 4, exceptions: Iterable[str] = ()) -> Lexicon:
-    """Learn a lexicon from at most ``per_label`` toxic and as many harmless texts.
+    """Learn a lexicon from a bounded sample of labelled texts; null texts and labels teach nothing.
 
-    The sample is the texts with the smallest hashes; null texts and labels teach nothing.
     A stem is the first 4 to 8 letters of a word.  It is counted once for each
     word that stands before it, so copied passages do not add up.  Its weight is the
     logarithm of how much more often toxic texts use it.  Stems of ``least_weight``
     or more enter the lexicon, and longer stems under them whose weight differs by 1 or more.
     ``exceptions`` are phrases in which the stems are harmless.
     """
-    order = Window.partitionBy("toxic").orderBy("order", "text")
     sample = (labelled.select(F.col(text).alias("text"), (F.col(toxic) > 0).alias("toxic"))
-              .where("text is not null and toxic is not null")
-              .withColumn("order", F.xxhash64("text"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_label)
-              .select("text", "toxic"))
+              .where("text is not null and toxic is not null"))
     folded = append_columns(sample, "text", [StructField("folded", StringType())],
                             lambda slices: ([pa.array(fold(texts))] for texts in slices)).select("toxic", "folded")
     words = folded.select("toxic", F.split(F.trim("folded"), " +").alias("words"))
@@ -194,10 +190,12 @@ def score(df: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
             .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int")).drop("weight", "length"))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of every document, learned from the labels of the two thirds that are not held out."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn(
-        "held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
-    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    lexicon = learn(documents.where(~F.col("held_out")).join(labels, "doc_id"))
-    return score(documents, lexicon).drop("text")
+def toxicity_scores(spark: SparkSession, data_dir: str, per_label: int = 3000) -> DataFrame:
+    """The toxicity of every document, learned from the labels of the two thirds that are not held out.
+
+    At most ``per_label`` toxic and as many harmless documents teach the lexicon.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    lexicon = learn(documents.join(labelled_sample(spark, data_dir, "toxic", per_label, held_out), "doc_id"))
+    return score(documents.withColumn("held_out", held_out), lexicon).drop("text")
