@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from quarry.llm.arrays import append_columns, hashed_words, offsets_of, slices, word_ngrams
+from quarry.llm.sampling import labelled_sample
 from quarry.session import materialize
 from quarry.sources import read_table
 
@@ -170,16 +171,13 @@ def fit(df: DataFrame, key: str = "doc_id", text: str = "text", quality: str = "
     return model
 
 
-def read_labelled(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """``documents`` with the ``quality`` label of each, null where it has none."""
-    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").select("doc_id", "quality")
-    return documents.join(labels, "doc_id", "left")
+def drawn_documents(spark: SparkSession, data_dir: str, per_label: int = 20_000) -> DataFrame:
+    """Importance of every document and whether it is drawn; a fifth of the labels is held out from learning.
 
-
-def drawn_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importance of every document and whether it is drawn; a fifth of the labels is held out from learning."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn(
-        "held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
-    labelled = read_labelled(spark, documents, data_dir).withColumn(
-        "quality", F.when(~F.col("held_out"), F.col("quality")))
-    return rate(documents, fit(labelled)).drop("text")
+    All documents teach the raw model, at most ``per_label`` labelled good ones the target model.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = labelled_sample(spark, data_dir, "quality", per_label, held_out)
+    model = fit(documents.join(labels, "doc_id", "left"))
+    return rate(documents.withColumn("held_out", held_out), model).drop("text")
