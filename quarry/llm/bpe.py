@@ -30,7 +30,7 @@ from quarry.sources import read_table
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _GONE = -2
 #: Text per slice: large slices share more words.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def byte_symbols() -> list[str]:

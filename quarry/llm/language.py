@@ -16,11 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField
 
 from quarry.llm.arrays import LAST_CODE, WORD, append_columns, character_tables, code_points, offsets_of
+from quarry.llm.sampling import sample_per_label
 from quarry.sources import read_table
 
 #: Grams are hashed into this many places.
@@ -90,17 +91,12 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", per_languag
         landmarks: int = 100, ridge: float = 10.0) -> LanguageModel:
     """Fit on at most ``per_language`` texts of each language, ``landmarks`` of them as landmarks.
 
-    The sample is the texts with the smallest hashes, so it is the same in every
-    run and repeated texts count once.  Tasks turn the sampled texts into gram
+    Repeated texts count once, and the sample is the same in every run.  Tasks turn the sampled texts into gram
     sets; only those (at most 2**18 small integers a text) reach the driver.
     Rows without a language, without letters or with a null text teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy("order", "text")
-    sample = (labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-              .where("text is not null and lang is not null")
-              .withColumn("order", F.xxhash64("text"))
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language)
-              .select("text", "lang").distinct())
+    sample = sample_per_label(labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")),
+                              "lang", "text", per_language)
 
     def compute(slices: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
         for texts in slices:
