@@ -89,12 +89,13 @@ def sorted_pass(vectors: DataFrame, number: int, window: int, threshold: float,
 
 def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
                     threshold: float = 0.98, passes: int = 6, window: int = 32) -> DataFrame:
-    """One row per vector: ``key``, ``n_links``, ``component_id`` and ``kept``.
+    """One row per ``key`` (a whole number): ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link when their labels are equal and their cosine, in double precision, is at least ``threshold``.
     ``n_links`` counts the other vectors linked directly, ``component_id`` is the smallest key reachable by links and ``kept``
     marks the vector that has it.  Vectors that are null, empty, zero or hold a null or non-finite
-    component, and vectors without a label, link with nothing.  Vectors of different lengths never link.
+    component, and vectors without a label, link with nothing.  Vectors of different lengths
+    never link, and a row that repeats a key counts once.
     """
     vectors = materialize(usable(df, vector, label, key))
     links = None
@@ -112,11 +113,11 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
                 near &= side[:, None] != side[None, :]
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(axis=1))], names=["id", "links"])
 
-    members = vectors.join(groups, "id").select("component", "id", "vector")
+    members = vectors.join(groups, "id").select("component", "id", "vector").dropDuplicates(["id"])
     counted = (comparison_tasks(members, "component", "id", GROUP_ROWS).mapInArrow(count, "id long, links long")
                .groupBy("id").agg(F.sum("links").alias("links")))
     linked = groups.join(counted, "id").select(F.col("id").alias(key), "component", "links")
-    return df.select(key).join(linked, key, "left").select(
+    return df.select(key).distinct().join(linked, key, "left").select(
         key, F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component", key).alias("component_id"),
         (F.coalesce("component", key) == F.col(key)).alias("kept"))
