@@ -118,8 +118,9 @@ def overlaps(texts: pa.Array, words: int) -> np.ndarray:
     shared = np.bincount(column, minlength=1)[column] > 1 if len(column) else np.empty(0, bool)
     column, text = np.unique(column[shared], return_inverse=True)[1], text[shared]
     common = np.zeros((len(texts), len(texts)), np.float32)
-    width = max(1, (8 << 20) // len(texts))
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = max(1, min(columns, (8 << 20) // len(texts)))
+    for start in range(0, columns, width):
         low, high = np.searchsorted(column, [start, start + width])
         held = np.zeros((len(texts), width), np.float32)
         held[text[low:high], column[low:high] - start] = 1
