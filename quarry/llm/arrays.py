@@ -22,7 +22,7 @@ LAST_CODE = 0x30000 - 1
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 18) -> Iterator[pa.RecordBatch]:
     """Zero-copy slices of ``batch`` with at most ``max_bytes`` of text each, or one longer text."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -36,7 +36,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) -> Iter
 
 def append_columns(df: DataFrame, text: str, fields: list[StructField],
                    compute: Callable[[Iterator[pa.Array]], Iterator[list[pa.Array]]],
-                   max_bytes: int = 1 << 20) -> DataFrame:
+                   max_bytes: int = 1 << 18) -> DataFrame:
     """``df`` with new columns that ``compute`` derives from its ``text`` column, slice by slice.
 
     ``compute`` takes an iterator over slices of the text column and yields the
