@@ -56,9 +56,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     placed = docs.withColumn("place", F.struct(
         F.input_file_name().alias("file"), F.input_file_block_start().alias("start"),
         F.monotonically_increasing_id().alias("row")))
-    decoded = bpe.decode(bpe.encode(placed, tokenizer), tokenizer)
-    return decoded.select("doc_id", "lang", "source", "place", "token_ids", F.size("token_ids").alias("n_tokens"),
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    return bpe.encode(placed, tokenizer, round_trip="round_trip").select(
+        "doc_id", "lang", "source", "place", "token_ids", F.size("token_ids").alias("n_tokens"), "round_trip")
 
 
 STAGES = [

@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField
 
 from quarry.llm.arrays import append_columns, offsets_of
 from quarry.sources import read_table
@@ -30,7 +30,7 @@ from quarry.sources import read_table
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _GONE = -2
 #: Text per slice: large slices share more words.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 3 << 20
 
 
 def byte_symbols() -> list[str]:
@@ -187,17 +187,27 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add the token ids of each whole text as an array column ``ids``; a null text has no ids ([])."""
+def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids",
+           round_trip: str | None = None) -> DataFrame:
+    """Add the token ids of each whole text as an array column ``ids``; a null text has no ids ([]).
+
+    With ``round_trip`` a column of that name says whether the ids decode to the exact text.
+    """
     spec = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
+    fields = [StructField(ids, ArrayType(IntegerType()))] + [StructField(round_trip, BooleanType())] * bool(round_trip)
 
     def compute(slices: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
         model = _parsed(spec.value)
-        for texts in slices:
-            found, offsets = model.encode(texts.to_pylist())
-            yield [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found, pa.int32()))]
-
-    return append_columns(df, text, [StructField(ids, ArrayType(IntegerType()))], compute, SLICE_BYTES)
+        for column in slices:
+            texts = column.to_pylist()
+            found, offsets = model.encode(texts)
+            columns = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found, pa.int32()))]
+            if round_trip:
+                columns.append(pa.array([model.decode(found[start:stop].tolist()) == (said or "")
+                                         for said, start, stop in zip(texts, offsets[:-1], offsets[1:])]))
+            yield columns
+
+    return append_columns(df, text, fields, compute, SLICE_BYTES)
 
 
 def decode(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
