@@ -19,6 +19,7 @@ from pyspark.sql.types import StructField, StructType
 SPACE, WORD, SYMBOL = 0, 1, 2
 #: Code points from here on (private planes, rare scripts) count as one symbol.
 LAST_CODE = 0x30000 - 1
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,6 +35,19 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 18) -> Iter
         start = stop
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: StructType | str) -> DataFrame:
+    """``df.mapInArrow`` with batches of about 4 MB instead of Spark's default of 64 MB.
+
+    Rows that hold whole texts are large, and every task keeps several batches in memory at once.  This lowers
+    the session's ``spark.sql.execution.arrow.maxBytesPerBatch`` unless it has been set to another value.
+    """
+    conf = df.sparkSession.conf
+    if conf.get(_BATCH_BYTES) == f"{64 << 20}b":
+        conf.set(_BATCH_BYTES, f"{4 << 20}b")
+    return df.mapInArrow(run, schema)
+
+
 def append_columns(df: DataFrame, text: str, fields: list[StructField],
                    compute: Callable[[Iterator[pa.Array]], Iterator[list[pa.Array]]],
                    max_bytes: int = 1 << 18) -> DataFrame:
@@ -61,7 +75,7 @@ def append_columns(df: DataFrame, text: str, fields: list[StructField],
                 [*(current[0].column(c) for c in passed), *columns],
                 names=[*passed, *(f.name for f in fields)])
 
-    return kept.mapInArrow(run, schema)
+    return map_batches(kept, run, schema)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.arrays import map_batches
+
 #: A private-use character that stands for a turn's text when its place is looked for.
 MARKER = ""
 Turn = tuple[str, str]
@@ -120,7 +122,7 @@ def format_conversations(df: DataFrame, template: ChatTemplate = MARKED_TURNS, l
                      pa.array(rewrites, pa.int32())], names=["conv_id", "formatted", "spans", "rewrites_from"])
 
     kind = grouped.schema["conv_id"].dataType.simpleString()
-    return grouped.mapInArrow(run, f"conv_id {kind}, formatted string, spans array<struct<role: string, start: int, "
+    return map_batches(grouped, run, f"conv_id {kind}, formatted string, spans array<struct<role: string, start: int, "
                                    "end: int, in_loss: boolean>>, rewrites_from int")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from quarry.llm.arrays import code_points, mix, slices
+from quarry.llm.arrays import code_points, map_batches, mix, slices
 from quarry.sources import read_table
 
 CLASSES = 64
@@ -114,7 +114,7 @@ def add_fingerprints(df: DataFrame, columns: dict[str, str], keep_texts: bool =
                     [*(part.column(c) for c in passed),
                      *(found.slice(i * len(part), len(part)) for i in range(len(columns)))], names=schema.names)
 
-    return source.mapInArrow(run, schema)
+    return map_batches(source, run, schema)
 
 
 def likeness(one: str, other: str) -> Column:

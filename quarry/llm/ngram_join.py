@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.arrays import hashed_words, mix, slices, word_ngrams
+from quarry.llm.arrays import hashed_words, map_batches, mix, slices, word_ngrams
 from quarry.llm.groups import comparison_tasks, connected_components, roots, task_tables
 from quarry.session import materialize
 from quarry.sources import read_table
@@ -181,8 +181,8 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", words:
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near @ task.column("copies").to_numpy()),
                                               pa.array(ids[found])], names=["id", "links", "root"])
 
-    signed = materialize(source.mapInArrow(
-        sign, "id long, digest long, digest_2 long, minhash binary, bands array<long>"))
+    signed = materialize(map_batches(
+        source, sign, "id long, digest long, digest_2 long, minhash binary, bands array<long>"))
     copies = materialize(signed.groupBy("digest", "digest_2").agg(F.min("id").alias("copy_of"), F.count("*").alias("copies")))
     distinct = signed.join(copies.select(F.col("copy_of").alias("id")), "id").dropDuplicates(["id"])
 
@@ -195,8 +195,8 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", words:
         propose, "a long, b long"))
 
     members = candidates.join(copies.select(F.col("copy_of").alias("id"), "copies"), "id").join(source, "id").dropDuplicates(["id"])
-    verified = materialize(comparison_tasks(members, "component", "id", TASK_TEXTS).mapInArrow(
-        verify, "id long, links long, root long"))
+    verified = materialize(map_batches(
+        comparison_tasks(members, "component", "id", TASK_TEXTS), verify, "id long, links long, root long"))
     classes = connected_components(verified.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = verified.groupBy("id").agg(F.sum("links").alias("links"))
     linked = (copies.join(links.withColumnRenamed("id", "copy_of"), "copy_of", "left")

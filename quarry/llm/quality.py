@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from quarry.llm.arrays import append_columns, hashed_words, offsets_of, slices, word_ngrams
+from quarry.llm.arrays import append_columns, hashed_words, map_batches, offsets_of, slices, word_ngrams
 from quarry.llm.sampling import labelled_sample
 from quarry.session import materialize
 from quarry.sources import read_table
@@ -70,8 +70,8 @@ def feature_counts(df: DataFrame, text: str = "text", good: str = "good") -> tup
 
     schema = StructType([StructField("bucket", IntegerType()), StructField("raw", LongType()),
                          StructField("target", LongType())])
-    rows = (df.select(F.col(text).alias("text"), F.coalesce(F.col(good), F.lit(False)).alias("good"))
-            .mapInArrow(run, schema).groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+    texts = df.select(F.col(text).alias("text"), F.coalesce(F.col(good), F.lit(False)).alias("good"))
+    rows = (map_batches(texts, run, schema).groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
             .toPandas())
     raw, target = np.zeros((2, 1 << BUCKET_BITS))
     raw[rows.bucket], target[rows.bucket] = rows.raw, rows.target
