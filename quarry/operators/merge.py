@@ -1,11 +1,9 @@
 """Idempotent, restartable merges of new batches into lasting tables.
 
 Each lasting table is a versioned Parquet table (:mod:`quarry.sources.versioned`)
-whose version k holds the state after batch k.  Applying a batch whose id is
-not above the latest committed version is a no-op, so a batch applied twice
-changes nothing and a restarted loader resumes after the last applied batch.
-A batch's merge reads version k-1 and writes version k: readers always see a
-complete version, and a crash mid-write leaves the previous one current.
+that records which batches each version includes.  Batches may arrive in any order; one that
+has been applied changes nothing when it comes again.  A merge reads the latest version and writes the next:
+readers always see a complete version, and a crash mid-write leaves the previous one current.
 
 Merging is a union with the previous version followed by a keyed sum, which
 keeps Spark's null rules (null adds nothing; only nulls give null) and treats
@@ -20,7 +18,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 
 from quarry.operators.calls import caller_region_duration
 from quarry.operators.sales import REVENUE_TYPE, line_amount
-from quarry.sources import fs, versioned
+from quarry.sources import versioned
 
 CALLER_TOTALS = StructType([StructField("from", StringType()), StructField("region", StringType()),
                             StructField("sum_duration", LongType())])
@@ -31,20 +29,16 @@ _LINE_LOG = StructType([StructField("order_id", LongType()), StructField("produc
                         StructField("amount", DecimalType(38, 2)), StructField("batch", LongType())])
 
 
-def _already_applied(spark: SparkSession, root: str, batch_id: int) -> bool:
-    latest = versioned.latest_version(spark, root)
-    return latest is not None and batch_id <= latest
-
-
 def merge_sums(spark: SparkSession, delta: DataFrame, keys: list[str], value: str, root: str,
                schema: StructType, batch_id: int, value_type: str) -> bool:
-    """Add ``delta``'s keyed sums into the versioned table at ``root`` as version ``batch_id``."""
-    if _already_applied(spark, root, batch_id):
+    """Add ``delta``'s keyed sums into the versioned table at ``root``, once per ``batch_id``."""
+    applied = versioned.applied_batches(spark, root)
+    if batch_id in applied:
         return False
     previous = versioned.read_latest(spark, root, schema)
     merged = (previous.unionByName(delta.select(*keys, value))
               .groupBy(*keys).agg(F.sum(value).cast(value_type).alias(value)))
-    versioned.write_version(merged, root, batch_id)
+    versioned.write_next_version(merged, root, [*applied, batch_id])
     return True
 
 
@@ -73,9 +67,9 @@ def merge_product_revenue(spark: SparkSession, orders_batch: DataFrame, items_ba
 
     Orders and lines may arrive in different batches.  Both are kept in
     append-only logs partitioned by batch (``<root>/orders``, ``<root>/lines``);
-    the revenue added by batch k is
+    the revenue added by a batch is
 
-        new lines x all orders up to k  +  earlier lines x new orders,
+        new lines x orders so far, new ones included  +  earlier lines x new orders,
 
     so every line counts once per order row with its id, whichever came
     first.  The delta is summed per product and merged into the versioned
@@ -84,16 +78,17 @@ def merge_product_revenue(spark: SparkSession, orders_batch: DataFrame, items_ba
     its copies are counted, and line history meets the new orders' copies.
     """
     revenue_root = f"{root}/revenue"
-    if _already_applied(spark, revenue_root, batch_id):
+    applied = versioned.applied_batches(spark, revenue_root)
+    if batch_id in applied:
         return False
     _append_log(orders_batch.select("order_id"), f"{root}/orders", batch_id)
     _append_log(items_batch.select("order_id", "product_id", line_amount().alias("amount")),
                 f"{root}/lines", batch_id)
     orders = spark.read.schema(_ORDER_LOG).parquet(f"{root}/orders")
     lines = spark.read.schema(_LINE_LOG).parquet(f"{root}/lines")
-    upto = F.col("batch") <= F.lit(batch_id)
+    upto = F.col("batch").isin([*applied, batch_id])
     this = F.col("batch") == F.lit(batch_id)
-    before = F.col("batch") < F.lit(batch_id)
+    before = F.col("batch").isin(applied)
 
     def copies(rows: DataFrame) -> DataFrame:
         return rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
@@ -114,8 +109,3 @@ def merge_product_revenue(spark: SparkSession, orders_batch: DataFrame, items_ba
 
 def read_product_revenue(spark: SparkSession, root: str) -> DataFrame:
     return versioned.read_latest(spark, f"{root}/revenue", PRODUCT_REVENUE)
-
-
-def applied_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids already merged into a versioned table."""
-    return versioned.committed_versions(spark, root) if fs.exists(spark, root) else []

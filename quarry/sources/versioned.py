@@ -1,9 +1,9 @@
 """Versioned Parquet tables for merges that must be idempotent and restartable.
 
-A table is a folder of immutable versions ``v=000000000007``; version k is
-the state after batch k has been applied.  A version counts once Spark's job
-commit has written its ``_SUCCESS`` marker, so a crash mid-write leaves the
-previous version current and the batch is simply applied again.
+A table is a folder of immutable versions ``v=000000000007``, numbered in the order of their writing.  Each holds
+the rows (``data``) and the ids of all batches merged so far (``applied``).  A version counts once Spark's job
+commit has written the ``_SUCCESS`` marker of its rows, the last step, so a crash
+mid-write leaves the previous version current and the batch is simply applied again.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ def _written_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def _committed(spark: SparkSession, root: str, version: int) -> bool:
-    return fs.exists(spark, f"{version_path(root, version)}/_SUCCESS")
+    return fs.exists(spark, f"{version_path(root, version)}/data/_SUCCESS")
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
@@ -47,13 +47,31 @@ def read_version(spark: SparkSession, root: str, version: int | None,
     """Rows of one version; an empty table with ``schema`` when there is none yet."""
     if version is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(root, version))
+    return spark.read.schema(schema).parquet(f"{version_path(root, version)}/data")
 
 
 def read_latest(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     return read_version(spark, root, latest_version(spark, root), schema)
 
 
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write (or rewrite, after a crash) the given version of the table."""
-    df.write.mode("overwrite").parquet(version_path(root, version))
+def applied_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the batches merged into the latest version, ascending."""
+    version = latest_version(spark, root)
+    if version is None:
+        return []
+    ids = spark.read.schema("batch long").parquet(f"{version_path(root, version)}/applied")
+    return sorted(row.batch for row in ids.collect())
+
+
+def write_version(df: DataFrame, root: str, version: int, applied: list[int] | None = None) -> None:
+    """Write (or rewrite, after a crash) the given version of the table and the ids of the batches in it."""
+    path = version_path(root, version)
+    df.sparkSession.createDataFrame([(batch,) for batch in applied or []], "batch long").coalesce(1).write.mode(
+        "overwrite").parquet(f"{path}/applied")
+    df.write.mode("overwrite").parquet(f"{path}/data")
+
+
+def write_next_version(df: DataFrame, root: str, applied: list[int]) -> None:
+    """Write the version after the latest one."""
+    latest = latest_version(df.sparkSession, root)
+    write_version(df, root, 0 if latest is None else latest + 1, applied)
