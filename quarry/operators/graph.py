@@ -13,8 +13,7 @@ rounds never shuffle them:
 * Each round expands every rank into one row per salt of its host (a small
   table: hosts plus links / chunk rows), shuffles only those rows to the
   buckets, joins them bucket by bucket and sums the shares per target with
-  map-side partial sums.  Each link row carries its target's salt count, so
-  the sums come out ready for the next round without another join.
+  map-side partial sums.
 * Shares are rounded to 12 decimals and summed as exact fixed-point decimals,
   so results do not depend on partitioning or summation order.
 * Ranks are written to a reliable checkpoint every few rounds and at the end,
@@ -25,18 +24,14 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.rounding import round_half_up
 from quarry.functions.text import SPACE, WORD
-from quarry.session import broadcast_threshold, checkpoint_root, scratch_dir
-from quarry.sources import fs
+from quarry.session import checkpoint_root, materialize, scratch_dir
 
-SHARE_SCALE = 10 ** 12  # contributions are rounded to 12 decimals
-SHARE_TYPE = "decimal(28,0)"
+SHARE_TYPE = "decimal(38,12)"  # contributions are rounded to 12 decimals
 LINKS_PER_SALT = 100_000  # out-links of one host joined together in one group
 
 
@@ -76,94 +71,41 @@ def adjacency(edge_rows: DataFrame) -> DataFrame:
             .select("src", "targets", F.size("targets").cast("bigint").alias("out_degree")))
 
 
-def _salt_count(out_degree: Column, chunk: int) -> Column:
-    """Salts of a host: ceil(out_degree / chunk), 0 for a host without out-links."""
-    return F.coalesce(F.ceil(out_degree / F.lit(chunk)), F.lit(0)).cast("long")
-
-
 class LinkTable:
     """Distinct links in a bucketed table keyed by ``(src, salt)``, for the PageRank rounds.
 
-    Columns: src, salt, dst, out_degree (of src) and dst_salts (the salt
-    count of dst, 0 without out-links).  The table is external, in a fresh
-    folder under the checkpoint root; :meth:`release` drops its catalog entry
-    and leaves the files.  When the session catalog refuses the table, the
-    links are kept in a reliable checkpoint instead (same rows, shuffled to
-    the ranks every round).
+    Columns: src, salt, dst and out_degree (of src).  ``salts`` has the number of salts of every host with an
+    out-link.  The out-degrees are written before they are joined to the links, so adaptive execution
+    can split a host that holds many of them.  The table is external, in a fresh folder under the checkpoint
+    root; :meth:`release` drops its catalog entry and leaves the files.
     """
 
     def __init__(self, spark: SparkSession, edge_rows: DataFrame, buckets: int,
                  chunk: int = LINKS_PER_SALT):
         self.spark = spark
-        self.chunk = chunk
         self.name = f"pagerank_links_{uuid.uuid4().hex[:12]}"
         distinct_edges = edge_rows.select("src", "dst").distinct()
-        degree = distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-        target_salts = degree.select(F.col("src").alias("dst"),
-                                     _salt_count(F.col("out_degree"), chunk).alias("dst_salts"))
-        links = (distinct_edges.join(degree, "src")
-                 .join(target_salts, "dst", "left")
-                 .select("src",
-                         F.pmod(F.xxhash64("dst"), _salt_count(F.col("out_degree"), chunk))
-                         .alias("salt"),
-                         "dst", "out_degree",
-                         F.coalesce(F.col("dst_salts"), F.lit(0)).cast("long").alias("dst_salts")))
-        path = scratch_dir(spark, "pagerank-links")
-        try:
-            (links.repartition(buckets, "src", "salt")
-             .write.bucketBy(buckets, "src", "salt")
-             .option("path", path)
-             .mode("errorifexists").saveAsTable(self.name))
-            self.links = spark.table(self.name)
-            self.registered = True
-            self.broadcastable = self._within_broadcast_threshold(path)
-        except (AnalysisException, Py4JJavaError):
-            # A catalog that refuses the table: keep the links in a reliable
-            # checkpoint instead; each round then shuffles them to the ranks.
-            # A failure that is not the catalog's fails again here and is raised.
-            self._forget()
-            checkpoint_root(spark)
-            self.links = links.checkpoint(eager=True)
-            self.registered = False
-            self.broadcastable = False
-
-    def _within_broadcast_threshold(self, path: str) -> bool:
-        """Whether the written table is no larger than the session's broadcast threshold.
-
-        The size is measured once from the files; if it cannot be measured,
-        the links are not broadcast.
-        """
-        threshold = broadcast_threshold(self.spark)
-        if threshold < 0:
-            return False
-        try:
-            return fs.content_size(self.spark, path) <= threshold
-        except Py4JError:
-            return False
+        degree = materialize(distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")))
+        n_salts = F.ceil(F.col("out_degree") / F.lit(chunk)).cast("long")
+        self.salts = degree.select(F.col("src").alias("node"), n_salts.alias("n_salts"))
+        (distinct_edges.join(degree, "src")
+         .select("src", F.pmod(F.xxhash64("dst"), n_salts).alias("salt"), "dst", "out_degree")
+         .repartition(buckets, "src", "salt")
+         .write.bucketBy(buckets, "src", "salt")
+         .option("path", scratch_dir(spark, "pagerank-links"))
+         .mode("errorifexists").saveAsTable(self.name))
+        self.links = spark.table(self.name)
 
     def ranked_sources(self, rank: float = 1.0) -> DataFrame:
-        """(node, rank, n_salts) for every host with an out-link."""
-        return (self.links.select("src", "out_degree").distinct()
-                .select(F.col("src").alias("node"), F.lit(rank).alias("rank"),
-                        _salt_count(F.col("out_degree"), self.chunk).alias("n_salts")))
+        """(node, rank) for every host with an out-link."""
+        return self.salts.select("node", F.lit(rank).alias("rank"))
 
     def hosts(self) -> DataFrame:
-        """(node, n_salts) for every host seen as a source or a target."""
-        sources = self.links.select(F.col("src").alias("node"),
-                                    _salt_count(F.col("out_degree"), self.chunk).alias("n_salts"))
-        targets = self.links.select(F.col("dst").alias("node"), F.col("dst_salts").alias("n_salts"))
-        return sources.unionByName(targets).distinct()
-
-    def _forget(self) -> None:
-        """Drop the catalog entry if a failed write left one; never touches files."""
-        try:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        except (AnalysisException, Py4JJavaError):
-            pass
+        """(node) for every host seen as a source or a target."""
+        return self.links.select(F.col("src").alias("node")).union(self.links.select("dst")).distinct()
 
     def release(self) -> None:
-        if self.registered:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
 
 def _base(damping: float) -> float:
@@ -172,73 +114,58 @@ def _base(damping: float) -> float:
 
 
 def _shares(table: LinkTable, ranks: DataFrame) -> DataFrame:
-    """(node, n_salts, units): one row per link, the share its source sends to ``node``.
+    """(node, share): one row per link, the exact decimal share its source sends to ``node``.
 
-    When the link table's files are within the session's broadcast threshold
-    (a size measured once, after writing), the links are broadcast.  Otherwise
-    the join builds a hash table from the expanded ranks of each bucket (one
+    The join builds a hash table from the expanded ranks of each bucket (one
     row per host and salt, so every bucket's share is small and even) and
     streams the bucketed links through it: the links are neither shuffled nor
     sorted in any round.
     """
-    expanded = (ranks.where(F.col("n_salts") > F.lit(0))
+    expanded = (ranks.join(table.salts, "node")
                 .select(F.col("node").alias("src"),
                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_salts") - F.lit(1)))
                         .alias("salt"),
                         "rank"))
-    if table.broadcastable:
-        joined = F.broadcast(table.links).join(expanded, ["src", "salt"])
-    elif table.registered:
-        joined = table.links.join(expanded.hint("shuffle_hash"), ["src", "salt"])
-    else:
-        joined = table.links.join(expanded, ["src", "salt"])
-    return (joined
-            .select(F.col("dst").alias("node"), F.col("dst_salts").alias("n_salts"),
-                    F.floor(F.col("rank") / F.col("out_degree") * F.lit(float(SHARE_SCALE))
-                            + F.lit(0.5)).cast(SHARE_TYPE).alias("units")))
+    return (table.links.join(expanded.hint("shuffle_hash"), ["src", "salt"])
+            .select(F.col("dst").alias("node"),
+                    (F.col("rank") / F.col("out_degree")).cast(SHARE_TYPE).alias("share")))
 
 
-def _new_rank(units: Column, damping: float, digits: int) -> Column:
-    total = units.cast("double") / F.lit(float(SHARE_SCALE))
-    return round_half_up(F.lit(_base(damping)) + F.lit(damping) * total, digits)
+def _new_rank(share: Column, damping: float, digits: int) -> Column:
+    return round_half_up(F.lit(_base(damping)) + F.lit(damping) * share.cast("double"), digits)
 
 
 def _received(table: LinkTable, ranks: DataFrame, damping: float, digits: int) -> DataFrame:
-    """(node, rank, n_salts) of the hosts that received a share this round."""
-    received = _shares(table, ranks).groupBy("node").agg(F.sum("units").alias("units"),
-                                                         F.max("n_salts").alias("n_salts"))
-    return received.select("node", _new_rank(F.col("units"), damping, digits).alias("rank"),
-                           "n_salts")
+    """(node, rank) of the hosts that received a share this round."""
+    return (_shares(table, ranks).groupBy("node").agg(F.sum("share").alias("share"))
+            .select("node", _new_rank(F.col("share"), damping, digits).alias("rank")))
 
 
 def _received_compared(table: LinkTable, ranks: DataFrame, damping: float,
                        digits: int) -> DataFrame:
-    """(node, rank, n_salts, changed) for every host ranked before or after this round.
+    """(node, rank, changed) for every host ranked before or after this round.
 
     The previous ranks travel through the same per-host aggregation as the
     shares, so one shuffle yields the new rank (null for a host that dropped
     out) and whether it differs from the previous one.
     """
-    shares = _shares(table, ranks).select("node", "n_salts", "units",
-                                          F.lit(None).cast("double").alias("old_rank"))
-    previous = ranks.select("node", F.lit(None).cast("long").alias("n_salts"),
-                            F.lit(None).cast(SHARE_TYPE).alias("units"),
+    shares = _shares(table, ranks).select("node", "share", F.lit(None).cast("double").alias("old_rank"))
+    previous = ranks.select("node", F.lit(None).cast(SHARE_TYPE).alias("share"),
                             F.col("rank").alias("old_rank"))
     grouped = (shares.unionByName(previous).groupBy("node")
-               .agg(F.sum("units").alias("units"), F.max("n_salts").alias("n_salts"),
-                    F.count("units").alias("shares"), F.max("old_rank").alias("old_rank")))
-    rank = F.when(F.col("shares") > F.lit(0), _new_rank(F.col("units"), damping, digits))
-    return grouped.select("node", rank.alias("rank"), "n_salts",
+               .agg(F.sum("share").alias("share"), F.count("share").alias("shares"),
+                    F.max("old_rank").alias("old_rank")))
+    rank = F.when(F.col("shares") > F.lit(0), _new_rank(F.col("share"), damping, digits))
+    return grouped.select("node", rank.alias("rank"),
                           (~F.col("old_rank").eqNullSafe(rank)).alias("changed"))
 
 
 def _keep_all(hosts: DataFrame, received: DataFrame, damping: float, digits: int) -> DataFrame:
     """Every host: its received rank, or 1 - damping when it received nothing."""
-    return (hosts.join(received.select("node", "rank"), "node", "left")
+    return (hosts.join(received, "node", "left")
             .select("node",
                     F.coalesce(F.col("rank"), round_half_up(F.lit(_base(damping)), digits))
-                    .alias("rank"),
-                    "n_salts"))
+                    .alias("rank")))
 
 
 def _partitions(spark: SparkSession, partitions: int | None) -> int:
@@ -267,7 +194,7 @@ def pagerank(spark: SparkSession, edge_rows: DataFrame, rounds: int = 10, dampin
     try:
         if keep_all_nodes:
             hosts = table.hosts().checkpoint(eager=True)
-            ranks = hosts.select("node", F.lit(1.0).alias("rank"), "n_salts")
+            ranks = hosts.select("node", F.lit(1.0).alias("rank"))
         else:
             hosts = None
             ranks = table.ranked_sources()
@@ -304,7 +231,7 @@ def pagerank_until_stable(spark: SparkSession, edge_rows: DataFrame, max_rounds:
                         .observe(changes, F.count_if(F.col("changed")).alias("changed"))
                         .checkpoint(eager=True))
             done = i
-            ranks = compared.where(F.col("rank").isNotNull()).select("node", "rank", "n_salts")
+            ranks = compared.where(F.col("rank").isNotNull()).select("node", "rank")
             if changes.get["changed"] == 0:
                 break
         return ranks.select("node", "rank", F.lit(done).cast("int").alias("rounds"))

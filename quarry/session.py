@@ -8,7 +8,6 @@ session (tests, a laptop) without that setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
@@ -93,22 +92,3 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-_SIZE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-               "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40, "p": 1 << 50, "pb": 1 << 50}
-_SIZE = re.compile(r"^(-?\d+)\s*([a-z]*)$")
-
-
-def broadcast_threshold(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; -1 when broadcasting is off.
-
-    A value this parser does not understand also gives -1, so nothing is
-    broadcast on a guess.
-    """
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b").strip().lower()
-    match = _SIZE.match(text)
-    if not match or match.group(2) not in _SIZE_UNITS:
-        return -1
-    value = int(match.group(1)) * _SIZE_UNITS[match.group(2)]
-    return value if value >= 0 else -1

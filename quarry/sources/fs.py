@@ -26,14 +26,3 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
-
-
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs_path(spark, path)
-    fs.mkdirs(jpath)
-
-
-def content_size(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files under ``path``."""
-    fs, jpath = _fs_path(spark, path)
-    return int(fs.getContentSummary(jpath).getLength())

@@ -111,26 +111,12 @@ def test_word_count_file_reads_text_lines(spark, tmp_dir):
     assert got == {"Hello": 2, "hello,": 1, "hello": 1, "　x": 1}
 
 
-def test_pagerank_without_catalog_table_gives_same_ranks(spark, monkeypatch):
-    from pyspark.sql.readwriter import DataFrameWriter
-    from pyspark.sql.utils import AnalysisException
-
-    def refuse(self, *args, **kwargs):
-        raise AnalysisException("tables are not allowed in this catalog")
-
-    lines = [f"hub n{i}" for i in range(30)] + [f"n{i} hub" for i in range(0, 30, 3)] + ["n1 n2"]
-    expected, _ = pagerank_rounds(lines, 10, until_stable=False)
-    monkeypatch.setattr(DataFrameWriter, "saveAsTable", refuse)
-    assert _ranks(graph.pagerank(spark, _edges(spark, lines), chunk=4)) == expected
-
-
 def test_round_joins_bucketed_links_without_moving_them(spark):
     lines = [f"h{i % 13} h{(i * 5) % 17}" for i in range(200)]
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         table = graph.LinkTable(spark, _edges(spark, lines), buckets=4)
-        assert not table.broadcastable
         plan = graph._received(table, table.ranked_sources(), 0.85, 2)._jdf.queryExecution() \
             .executedPlan().toString()
         table.release()
@@ -144,24 +130,10 @@ def test_round_joins_bucketed_links_without_moving_them(spark):
     assert not any("Exchange" in line or "Sort" in line for line in lines[join + 1:scan])
 
 
-def test_small_link_table_is_broadcast(spark):
-    table = graph.LinkTable(spark, _edges(spark, ["a b", "b a", "b c"]), buckets=2)
+def test_large_shares_stay_exact(spark):
+    table = graph.LinkTable(spark, _edges(spark, ["hub a"]), buckets=2)
     try:
-        assert table.broadcastable
-        plan = graph._received(table, table.ranked_sources(), 0.85, 2)._jdf.queryExecution() \
-            .executedPlan().toString()
-        assert "BroadcastHashJoin" in plan
+        ranks = spark.createDataFrame([("hub", 20_000_000.0)], "node string, rank double")
+        assert [str(r.share) for r in graph._shares(table, ranks).collect()] == ["20000000.000000000000"]
     finally:
         table.release()
-
-
-def test_broadcast_threshold_parsing(spark):
-    from quarry.session import broadcast_threshold
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        for text, expected in [("10485760b", 10485760), ("10MB", 10 << 20), ("2g", 2 << 30),
-                               ("512", 512), ("-1", -1), ("1p", 1 << 50), ("1pb", 1 << 50)]:
-            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", text)
-            assert broadcast_threshold(spark) == expected
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
