@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 # Timestamp text used in CSV files: ISO 8601 with microseconds and offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# One task reads a whole CSV file, because a quoted line break can stand anywhere in it.
+CSV_ROWS_PER_FILE = 1_000_000
+
 _CSV_WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -37,14 +40,14 @@ _CSV_READ_OPTIONS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             infer_schema: bool = True, multi_line: bool = False) -> DataFrame:
+             infer_schema: bool = True, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header; a declared schema wins over inference.
 
     Inference costs an extra pass over the files, so production jobs pass the
     schema; the inferring form exists for exports whose types are not known.
-    ``multi_line`` parses quoted values that contain line breaks; each file is
-    then read by one task, which suits folders of part files written in
-    parallel but not one huge file.
+    Quoted values may contain line breaks, so each file is read by one task; :func:`write_table` limits the rows
+    per file.  Without ``multi_line`` Spark splits large files, which is right only
+    for files known to hold one record per line.
     """
     reader = spark.read.options(**_CSV_READ_OPTIONS)
     if multi_line:
@@ -80,7 +83,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.options(**_CSV_WRITE_OPTIONS).csv(path)
+        writer.options(**_CSV_WRITE_OPTIONS).option("maxRecordsPerFile", CSV_ROWS_PER_FILE).csv(path)
     elif fmt == "json":
         writer.option("timestampFormat", TIMESTAMP_FORMAT).json(path)
     elif fmt == "parquet":

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql.utils import AnalysisException
 
 from quarry import schemas
+from quarry.operators.calls import top_callers
 from quarry.plans import calls
-from quarry.sources import detect_format, read_csv, write_table
+from quarry.sources import csv_to_parquet, detect_format, read_by_path_format, read_csv, write_table
 
 
 def _awkward_calls(spark):
@@ -37,8 +38,20 @@ def test_csv_export_refuses_existing_target_unless_told(spark, tmp_dir):
 
 def test_multi_line_csv_keeps_records_whole(spark, tmp_dir):
     write_table(_awkward_calls(spark), f"{tmp_dir}/calls", "csv")
-    assert read_csv(spark, f"{tmp_dir}/calls", schema=schemas.CALL_LOG, multi_line=True).count() == 5
-    assert read_csv(spark, f"{tmp_dir}/calls", schema=schemas.CALL_LOG).count() > 5
+    assert read_csv(spark, f"{tmp_dir}/calls", schema=schemas.CALL_LOG).count() == 5
+
+
+def test_awkward_csv_records_survive_conversion_and_ranking(spark, tmp_dir):
+    source = _awkward_calls(spark)
+    write_table(source, f"{tmp_dir}/calls", "csv")
+    rows = sorted(map(tuple, source.collect()), key=repr)
+    for back in (csv_to_parquet(spark, f"{tmp_dir}/calls", f"{tmp_dir}/calls.parquet"),
+                 read_by_path_format(spark, f"{tmp_dir}/calls")):
+        assert dict(back.dtypes)["duration"] == "int"
+        assert sorted(map(tuple, back.collect()), key=repr) == rows
+    ranked = calls.top_callers_from_file(spark, f"{tmp_dir}/calls")
+    assert sorted(map(tuple, ranked.collect()), key=repr) == sorted(
+        map(tuple, top_callers(source).collect()), key=repr)
 
 
 def test_format_follows_last_path_segment():
