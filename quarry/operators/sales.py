@@ -5,9 +5,9 @@ Revenue is qty x cost, with cost taken at 2 decimals, summed exactly as
 order id (a repeated order row repeats its lines), lines without an order are
 ignored, and null qty or cost adds nothing.
 
-The order side is collapsed to one row per order id with its number of copies
-before the join, so the join never multiplies rows and a repeated order costs
-a multiplication instead of extra line rows.  Revenue is summed per product id
+Lines join the order rows directly: a repeated order multiplies its lines by
+itself, and adaptive execution can split an order that holds very many lines,
+which it cannot do when one side of the join is an aggregate.  Revenue is summed per product id
 before any catalogue join, which shrinks the join input from lines to products.
 """
 
@@ -28,17 +28,10 @@ def line_amount(qty: Column | str = "qty", cost: Column | str = "cost") -> Colum
     return (q.cast("decimal(20,0)") * c.cast("decimal(18,2)")).cast(REVENUE_TYPE)
 
 
-def order_copies(orders: DataFrame) -> DataFrame:
-    """One row per order id with the number of rows it has in the orders table."""
-    return orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies"))
-
-
 def matched_line_amounts(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """(product_id, amount) per order line, weighted by its order's copies; orphans dropped."""
+    """(product_id, amount) per order line and row of its order; orphans dropped."""
     lines = items.select("order_id", "product_id", line_amount().alias("amount"))
-    return (lines.join(order_copies(orders), "order_id", "inner")
-            .select("product_id",
-                    (F.col("amount") * F.col("copies")).cast(REVENUE_TYPE).alias("amount")))
+    return lines.join(orders.select("order_id"), "order_id", "inner").select("product_id", "amount")
 
 
 def product_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -75,14 +68,10 @@ def top_products(orders: DataFrame, items: DataFrame, products: DataFrame, n: in
 # Spark SQL form of the by-name ranking.  Revenue is summed per product id
 # first, so the catalogue join sees one row per product rather than per line.
 TOP_PRODUCT_NAMES_SPARK_SQL = """
-WITH copies AS (
-  SELECT order_id, COUNT(*) AS copies FROM {orders} GROUP BY order_id
-),
-per_product AS (
+WITH per_product AS (
   SELECT i.product_id,
-         SUM(CAST(CAST(i.qty AS DECIMAL(20,0)) * CAST(i.cost AS DECIMAL(18,2)) AS DECIMAL(38,2))
-             * c.copies) AS revenue
-  FROM {items} i JOIN copies c ON i.order_id = c.order_id
+         SUM(CAST(CAST(i.qty AS DECIMAL(20,0)) * CAST(i.cost AS DECIMAL(18,2)) AS DECIMAL(38,2))) AS revenue
+  FROM {items} i JOIN {orders} o ON i.order_id = o.order_id
   GROUP BY i.product_id
 ),
 per_name AS (

@@ -13,14 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from quarry.session import materialize
+
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 
 
 def reasons_column(checks: list[tuple[str, Column]]) -> Column:
-    """Array of the reason codes whose check column is true (null checks count as false)."""
-    return F.filter(F.array(*[F.when(cond, F.lit(code)) for code, cond in checks]),
-                    lambda r: r.isNotNull())
+    """Array of the reason codes whose check column is true (null checks count as false).
+
+    Codes are joined and split again rather than filtered by a lambda, which would leave generated code for
+    every clean row.
+    """
+    codes = F.concat_ws(",", *[F.when(cond, F.lit(code)) for code, cond in checks])
+    return F.when(codes != "", F.split(codes, ",")).otherwise(F.array().cast("array<string>"))
 
 
 def with_outcome(df: DataFrame, reasons: Column) -> DataFrame:
@@ -59,12 +65,11 @@ def check_calls(calls: DataFrame) -> DataFrame:
 def check_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines with reasons: no_order, no_product, bad_qty, bad_cost.
 
-    The key lookups are left joins against the distinct keys of the other
-    tables; adaptive execution broadcasts them when their measured size allows
-    and splits skewed product keys otherwise.
+    The key lookups are left joins.  Product ids are unique in the catalogue, and the distinct order ids are written
+    first, so adaptive execution can split an order or product that is on very many lines.
     """
-    order_keys = orders.select("order_id").distinct().withColumn("has_order", F.lit(True))
-    product_keys = products.select("product_id").distinct().withColumn("has_product", F.lit(True))
+    order_keys = materialize(orders.select("order_id").distinct()).withColumn("has_order", F.lit(True))
+    product_keys = products.select("product_id").withColumn("has_product", F.lit(True))
     looked_up = (items.join(order_keys, "order_id", "left")
                  .join(product_keys, "product_id", "left"))
     checks = [
@@ -87,10 +92,10 @@ def check_students(students: DataFrame, lo: float = 1.0, hi: float = 10.0) -> Da
     bad_age and conflicting_score (the student has two or more distinct scores).
 
     The conflict check aggregates min and max score per student (partial
-    aggregation, so a student with very many rows is reduced map-side) and
-    joins the flag back on ``student_id``.
+    aggregation, so a student with very many rows is reduced map-side), writes
+    the flags and joins them back on ``student_id``.
     """
-    spread = (students.where(F.col("score").isNotNull()).groupBy("student_id")
+    spread = materialize(students.where(F.col("score").isNotNull()).groupBy("student_id")
               .agg((F.min("score") != F.max("score")).alias("conflicting")))
     joined = students.join(spread, "student_id", "left")
     age = F.trim(F.col("age"))
@@ -98,7 +103,7 @@ def check_students(students: DataFrame, lo: float = 1.0, hi: float = 10.0) -> Da
         ("no_score", F.col("score").isNull()),
         ("score_out_of_range", F.col("score").isNotNull() & ~F.col("score").between(lo, hi)),
         ("score_not_one_decimal", _not_one_decimal(F.col("score"))),
-        ("bad_age", F.col("age").isNull() | ~age.rlike("^[0-9]+$")),
+        ("bad_age", F.col("age").isNull() | ~age.rlike(r"\A[0-9]+\z")),
         ("conflicting_score", F.coalesce(F.col("conflicting"), F.lit(False))),
     ]
     return with_outcome(joined, reasons_column(checks)).select(

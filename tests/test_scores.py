@@ -103,3 +103,12 @@ def test_degrees_of_freedom_count_observed_bins_only(spark):
     assert plain["bins"] == 5 and plain["degrees_of_freedom"] == 4
     fitted = stats.normality_test(df, ddof=2).first()
     assert fitted["degrees_of_freedom"] == 2 and fitted["statistic"] == plain["statistic"]
+
+
+def test_age_ending_in_a_line_break_is_bad(spark):
+    from quarry.operators.validation import check_students
+
+    # Made-up record with a deliberately broken age.
+    df = spark.createDataFrame([("s1", "A", "B", "12\n", 5.0), ("s2", "A", "B", " 12 ", 5.0)],
+                               "student_id string, first_name string, last_name string, age string, score double")
+    assert {r.student_id: r.reasons for r in check_students(df).collect()} == {"s1": ["bad_age"], "s2": []}
