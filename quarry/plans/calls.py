@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import schemas
-from quarry.operators import calls, heavy_hitters, stats, validation
+from quarry.functions.sketches import approx_distinct_per_group
+from quarry.operators import calls, stats, validation
 from quarry.session import scratch_dir
 from quarry.sources import read_stored, read_table, write_table
 from quarry.sources.files import read_by_path_format, read_csv
@@ -80,13 +81,16 @@ def match_rate(spark: SparkSession, data_dir: str, min_duration: int = 600) -> D
 
 
 def approx_top_callers_per_region(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Estimated top ``n`` callers per region in one bounded pass (error under 0.1% of a region's total)."""
-    return heavy_hitters.approx_top_callers(read_table(spark, data_dir, "call_log"), n)
+    """Top ``n`` callers per region in one pass over the call log, for callers that accept an estimate.
+
+    Map-side partial sums make the exact answer as cheap as a capped estimate, so the sums are exact.
+    """
+    return calls.top_callers(read_table(spark, data_dir, "call_log"), n)
 
 
 def approx_distinct_callers_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct calling numbers per region (within 2%)."""
-    return heavy_hitters.approx_distinct_per_group(read_table(spark, data_dir, "call_log"),
+    return approx_distinct_per_group(read_table(spark, data_dir, "call_log"),
                                                    "region", "from", "callers")
 
 

@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from quarry.operators import calls as call_ops
-from quarry.operators import heavy_hitters, words
+from quarry.functions.sketches import approx_distinct_per_group
+from quarry.operators import words
 from quarry.plans import calls, text
 
 
@@ -43,41 +44,6 @@ def test_approx_top_callers_bounds(spark, sf001):
     _check_top_callers(spark, df, calls.approx_top_callers_per_region(spark, sf001))
 
 
-def test_approx_top_callers_small_capacity_still_bounded(spark, odd_dir):
-    df = spark.read.parquet(f"{odd_dir}/call_log.parquet").repartition(6)
-    _check_top_callers(spark, df, heavy_hitters.approx_top_callers(df, 5, capacity=1000))
-
-
-def test_approx_top_callers_dropped_partials_stay_within_bound(spark):
-    # Made-up call rows: many callers per region, null regions, null and negative durations.
-    rows = []
-    for i in range(400):
-        region = [None, "north", "North", "south "][i % 4]
-        caller = f"+1 {i % 37:03d}"
-        duration = None if i % 29 == 0 else (-1 if i % 31 == 0 else (i * 7) % 113)
-        rows.append((caller, region, duration))
-    df = spark.createDataFrame(rows, "`from` string, region string, duration int").repartition(8)
-    capacity = 3
-    got = {(r["region"], r["from"]): r["sum_duration"]
-           for r in heavy_hitters.approx_top_callers(df, 37, capacity=capacity).collect()}
-    truth, positive = {}, {}
-    for caller, region, duration in rows:
-        key = (region, caller)
-        if duration is not None:
-            truth[key] = truth.get(key, 0) + duration
-    for part in df.groupBy(F.spark_partition_id().alias("p"), "region", "from").agg(
-            F.sum("duration").alias("s")).collect():
-        if part["s"] is not None and part["s"] > 0:
-            positive[part["region"]] = positive.get(part["region"], 0) + part["s"]
-    assert got, "no estimates"
-    for (region, caller), estimate in got.items():
-        if estimate is None:
-            continue
-        true = truth[(region, caller)]
-        assert estimate <= true
-        assert true - estimate <= positive.get(region, 0) / (capacity + 1)
-
-
 def test_distinct_counts_on_odd_rows(spark, odd_dir):
     df = spark.read.parquet(f"{odd_dir}/call_log.parquet")
     exact = {r[0]: r[1] for r in df.groupBy("region").agg(F.countDistinct("from")).collect()}
@@ -91,39 +57,6 @@ def test_distinct_counts_on_odd_rows(spark, odd_dir):
     assert abs(est - exact_words) <= 0.02 * exact_words
 
 
-def test_per_task_sums_fold_many_batches_exactly():
-    import pyarrow as pa
-
-    # Made-up call durations spread over more batches than are buffered before folding.
-    batches, truth = [], {}
-    for b in range(45):
-        regions, callers, durations = [], [], []
-        for i in range(50):
-            region = [None, "north", "south"][(b + i) % 3]
-            caller = f"c{(b * 7 + i) % 23}"
-            duration = None if (b + i) % 17 == 0 else ((b * 31 + i * 13) % 50) - 2
-            regions.append(region)
-            callers.append(caller)
-            durations.append(duration)
-            if duration is not None:
-                truth[(region, caller)] = (truth.get((region, caller)) or 0) + duration
-            else:
-                truth.setdefault((region, caller), None)
-        batches.append(pa.RecordBatch.from_arrays(
-            [pa.array(regions, pa.string()), pa.array(callers, pa.string()),
-             pa.array(durations, pa.int64())], names=["region", "from", "duration"]))
-    out = pa.Table.from_batches(list(heavy_hitters._partial_top(1000)(iter(batches))))
-    got = {(r, c): p for r, c, p in zip(out.column("region").to_pylist(),
-                                         out.column("from").to_pylist(),
-                                         out.column("partial").to_pylist())}
-    assert got == truth
-    kept = pa.Table.from_batches(list(heavy_hitters._partial_top(2)(iter(batches))))
-    per_region = {}
-    for region, partial in zip(kept.column("region").to_pylist(), kept.column("partial").to_pylist()):
-        per_region.setdefault(region, []).append(partial)
-    for region, partials in per_region.items():
-        non_negative = [p for p in partials if p is None or p >= 0]
-        assert len(non_negative) <= 2
-        best = sorted((v for (r, _), v in truth.items() if r == region and v is not None), reverse=True)
-        assert sorted((p for p in non_negative if p is not None), reverse=True) == best[:len(
-            [p for p in non_negative if p is not None])]
+def test_empty_callers_count(spark):
+    df = spark.createDataFrame([("north", c) for c in ["", "a", "b", "a", None]], "region string, `from` string")
+    assert approx_distinct_per_group(df, "region", "from", "callers").first()["callers"] == 3

@@ -8,10 +8,6 @@ from quarry.plans import calls, links, people, sales, scores, text
 
 PYTHON_NODES = re.compile(r"EvalPython|MapInPandas|MapInArrow|InPandas|PythonUDF")
 
-# The per-task partial sums of the approximate top callers are the only step allowed
-# to run Python.
-ALLOWED = {"approx_top_callers_per_region"}
-
 JOBS = {
     "top_products_per_category": sales.top_products_per_category,
     "top_products_by_name_sql": sales.top_products_by_name_sql,
@@ -51,7 +47,7 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_python_only_where_documented(spark, sf0001, name):
     uses_python = bool(PYTHON_NODES.search(_plan(JOBS[name](spark, sf0001))))
-    assert uses_python == (name in ALLOWED)
+    assert not uses_python
 
 
 def test_scans_prune_columns_and_push_filters(spark, sf0001):
