@@ -194,7 +194,9 @@ def encode(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "t
     With ``round_trip`` a column of that name says whether the ids decode to the exact text.
     """
     spec = df.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
-    fields = [StructField(ids, ArrayType(IntegerType()))] + [StructField(round_trip, BooleanType())] * bool(round_trip)
+    fields = [StructField(ids, ArrayType(IntegerType()))]
+    if round_trip:
+        fields.append(StructField(round_trip, BooleanType()))
 
     def compute(slices: Iterator[pa.Array]) -> Iterator[list[pa.Array]]:
         model = _parsed(spec.value)

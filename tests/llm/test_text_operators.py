@@ -1,6 +1,7 @@
 """Encoding, language, toxicity, quality and fingerprints on rows made up for the tests."""
 
 import json
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,17 @@ def test_encoding_odd_rows(spark, odd_documents, tokenizer_file):
     assert rows[1].token_ids == [] and rows[2].token_ids == [] and rows[4].shard == "kept"
 
 
+def test_digests_of_documents(spark, sf0001, tokenizer_file, library):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    found = bpe.encoding_digests(spark, sf0001, tokenizer_file).collect()
+    for row in found:
+        ids = library.encode(texts[row.doc_id], add_special_tokens=False).ids
+        spelled = library.decode(ids, skip_special_tokens=False)
+        assert tuple(row)[1:] == (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                                  sha256(spelled.encode()).hexdigest())
+    assert len(found) == len(texts)
+
+
 def test_languages_held_out_and_odd_rows(spark, odd_documents):
     syllables = {"xx": ["ka", "to", "mi", "ru"], "yy": ["sch", "ein", "ung", "ber"]}
     rng = np.random.default_rng(1)
