@@ -13,6 +13,7 @@ sources    table readers and writers: Parquet, CSV, JSON, text, JDBC, versioned
 operators  relational building blocks: ranking, revenue, graphs, statistics, validation
 plans      complete jobs over a folder of input tables, one function per job
 streaming  Structured Streaming jobs with checkpointed progress and state
+llm        corpus preparation for language models
 cli        command-line runner for the batch jobs (``python -m quarry``)
 """
 
