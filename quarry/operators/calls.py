@@ -7,7 +7,7 @@ with only null durations has a null sum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_n_per_group
@@ -27,3 +27,23 @@ def top_callers(calls: DataFrame, n: int = 5) -> DataFrame:
         [F.col("sum_duration").desc_nulls_last(), F.col("from").asc()],
         n)
     return ranked.select("from", "region", "sum_duration", F.col("rank").cast("int").alias("rank"))
+
+
+def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
+    """(position, peak, peak_start): the most calls each cell carried at once, and when that was first reached.
+
+    A call occupies its cell from its start up to, not including, its start plus duration.  Repeated rows are one call;
+    calls without a start, cell or positive duration are left out.  Starts and ends are netted per cell and
+    moment before the running total, which sorts only one cell's moments in a task.
+    """
+    valid = calls.where("start_timest is not null and position is not null and duration > 0").distinct()
+    end = F.expr("start_timest + make_dt_interval(0, 0, 0, duration)")
+    changes = (valid.select("position", F.explode(F.array(
+                   F.struct(F.col("start_timest").alias("moment"), F.lit(1).alias("change")),
+                   F.struct(end.alias("moment"), F.lit(-1).alias("change")))).alias("event"))
+               .groupBy("position", "event.moment").agg(F.sum("event.change").alias("change")))
+    running = F.sum("change").over(Window.partitionBy("position").orderBy("moment"))
+    busiest = F.max(F.struct(F.col("calls"), (-F.unix_micros("moment")).alias("earliest"))).alias("top")
+    return (changes.select("position", "moment", running.alias("calls")).groupBy("position").agg(busiest)
+            .select("position", F.col("top.calls").alias("peak"),
+                    F.timestamp_micros(-F.col("top.earliest")).alias("peak_start")))

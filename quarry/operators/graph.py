@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.rounding import round_half_up
 from quarry.functions.text import SPACE, WORD
+from quarry.operators.components import connected_components
 from quarry.session import checkpoint_root, materialize, scratch_dir
 
 SHARE_TYPE = "decimal(38,12)"  # contributions are rounded to 12 decimals
@@ -71,6 +72,20 @@ def adjacency(edge_rows: DataFrame) -> DataFrame:
             .select("src", "targets", F.size("targets").cast("bigint").alias("out_degree")))
 
 
+def clusters(edge_rows: DataFrame) -> DataFrame:
+    """(node, cluster, hosts): hosts that links join in either direction, named by the smallest of them.
+
+    ``hosts`` is the number of hosts in the cluster.  A host that only links to itself is a cluster of one.
+    """
+    nodes = edge_rows.select(F.col("src").alias("node")).union(edge_rows.select("dst")).distinct()
+    found = connected_components(edge_rows.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    named = materialize(nodes.join(found.withColumnRenamed("id", "node"), "node", "left")
+                        .select("node", F.coalesce("component", "node").alias("cluster")))
+    # Written first: one cluster often holds most hosts, and adaptive execution can then split it.
+    sizes = materialize(named.groupBy("cluster").agg(F.count(F.lit(1)).alias("hosts")))
+    return named.join(sizes, "cluster").select("node", "cluster", "hosts")
+
+
 class LinkTable:
     """Distinct links in a bucketed table keyed by ``(src, salt)``, for the PageRank rounds.
 

@@ -80,6 +80,11 @@ def match_rate(spark: SparkSession, data_dir: str, min_duration: int = 600) -> D
                             F.col("duration") >= F.lit(min_duration))
 
 
+def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The greatest number of calls each cell carried at the same moment, and when it was first reached."""
+    return calls.peak_concurrent_calls(read_table(spark, data_dir, "call_log"))
+
+
 def approx_top_callers_per_region(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Top ``n`` callers per region in one pass over the call log, for callers that accept an estimate.
 
@@ -138,3 +143,21 @@ FROM call_log
 """
 
 CALL_LOG_SQL = 'SELECT start_timest, "from", "to", duration, region, position FROM call_log'
+
+PEAK_CONCURRENT_CALLS_SQL = """
+WITH valid AS (
+  SELECT DISTINCT * FROM call_log WHERE start_timest IS NOT NULL AND position IS NOT NULL AND duration > 0
+),
+changes AS (
+  SELECT position, moment, SUM(change) AS change
+  FROM (SELECT position, start_timest AS moment, 1 AS change FROM valid
+        UNION ALL
+        SELECT position, start_timest + to_seconds(duration), -1 FROM valid)
+  GROUP BY position, moment
+),
+running AS (
+  SELECT position, moment, SUM(change) OVER (PARTITION BY position ORDER BY moment) AS calls FROM changes
+)
+SELECT position, CAST(calls AS BIGINT) AS peak, moment AS peak_start
+FROM running QUALIFY ROW_NUMBER() OVER (PARTITION BY position ORDER BY calls DESC, moment) = 1
+"""

@@ -58,6 +58,11 @@ def pagerank_over_lines(spark: SparkSession, lines: DataFrame, rounds: int = 10,
     return graph.pagerank(spark, graph.edges(lines), rounds=rounds, **options)
 
 
+def link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of hosts that hang together through links in either direction."""
+    return graph.clusters(graph.edges(_lines(spark, data_dir)))
+
+
 def pagerank(spark: SparkSession, data_dir: str, rounds: int = 10,
              quarantine: str | None = None) -> DataFrame:
     """Ten rounds of PageRank with per-round rounding; hosts receiving nothing drop out."""

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 
 from quarry.operators import graph
@@ -137,3 +139,26 @@ def test_large_shares_stay_exact(spark):
         assert [str(r.share) for r in graph._shares(table, ranks).collect()] == ["20000000.000000000000"]
     finally:
         table.release()
+
+
+def test_clusters_match_union_find(spark, sf0001):
+    edges = [(r.src, r.dst) for r in graph.edges(spark.read.parquet(f"{sf0001}/link_lines.parquet")).collect()]
+    root = {node: node for edge in edges for node in edge}
+
+    def find(node):
+        while root[node] != node:
+            root[node] = root[root[node]]
+            node = root[node]
+        return node
+
+    for a, b in edges:
+        low, high = sorted((find(a), find(b)))
+        root[high] = low
+    sizes = Counter(map(find, root))
+    found = links.link_clusters(spark, sf0001).collect()
+    assert sorted(map(tuple, found)) == sorted((n, find(n), sizes[find(n)]) for n in root)
+
+
+def test_clusters_of_self_links_and_chains(spark):
+    rows = graph.clusters(_edges(spark, ["a a", "d c", "c b", "b e", "Z Z"])).collect()
+    assert sorted(map(tuple, rows)) == [("Z", "Z", 1), ("a", "a", 1), *((n, "b", 4) for n in "bcde")]

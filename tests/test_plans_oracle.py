@@ -7,6 +7,7 @@ from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 
 CASES = {
     "product_revenue": (sales.product_revenue, sales.PRODUCT_REVENUE_SQL),
+    "peak_concurrent_calls": (calls.peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL),
     "category_name_revenue": (sales.category_name_revenue, sales.CATEGORY_NAME_REVENUE_SQL),
     "top_products_per_category": (sales.top_products_per_category, sales.TOP_PRODUCTS_PER_CATEGORY_SQL),
     "top_products_by_name_sql": (sales.top_products_by_name_sql, sales.TOP_PRODUCT_NAMES_SQL),
