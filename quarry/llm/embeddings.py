@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.groups import comparison_tasks, connected_components, task_tables
+from quarry.llm.groups import comparison_tasks, task_tables
+from quarry.operators.components import connected_components
 from quarry.session import materialize
 
 #: Signs per sort key: groups of equal leading signs get small long before all are used.

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.arrays import hashed_words, map_batches, mix, slices, word_ngrams
-from quarry.llm.groups import comparison_tasks, connected_components, roots, task_tables
+from quarry.llm.groups import comparison_tasks, roots, task_tables
+from quarry.operators.components import connected_components
 from quarry.session import materialize
 from quarry.sources import read_table
 

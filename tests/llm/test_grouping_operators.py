@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quarry.llm import chat, embeddings, groups, mixing, ngram_join, sharding
+from quarry.llm import chat, embeddings, mixing, ngram_join, sharding
+from quarry.operators.components import connected_components
 
 
 def _components(ids, links):
@@ -22,7 +23,7 @@ def _components(ids, links):
 
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 160)] + [(200, 200), (7, 7)]
-    found = {r.id: r.component for r in groups.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
 
 
