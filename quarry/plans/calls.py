@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+import time
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.functions.sketches import approx_distinct_per_group
 from quarry.operators import calls, stats, validation
-from quarry.session import scratch_dir
+from quarry.session import materialize, scratch_dir
 from quarry.sources import read_stored, read_table, write_table
 from quarry.sources.files import read_by_path_format, read_csv
 
+LOG = logging.getLogger(__name__)
+
 
 def top_callers_per_region(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Top ``n`` callers per region by total talk time, from the Parquet call log.
@@ -80,6 +86,21 @@ def match_rate(spark: SparkSession, data_dir: str, min_duration: int = 600) -> D
                             F.col("duration") >= F.lit(min_duration))
 
 
+def caller_region_duration_by_format(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Talk-time totals computed once from each copy of a call log, to compare the readers on equal work.
+
+    ``paths`` maps a format (``csv`` or ``parquet``) to the copy in it.  Each copy is read in full and its totals are written
+    before the next one starts; the seconds each took are logged.  Adds the column ``format``.
+    """
+    results = []
+    for fmt, path in paths.items():
+        began = time.monotonic()
+        totals = calls.caller_region_duration(read_by_path_format(spark, path, fmt))
+        results.append(materialize(totals.select(F.lit(fmt).alias("format"), "from", "region", "sum_duration")))
+        LOG.info("talk time from %s: %.1f s", fmt, time.monotonic() - began)
+    return reduce(DataFrame.union, results)
+
+
 def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest number of calls each cell carried at the same moment, and when it was first reached."""
     return calls.peak_concurrent_calls(read_table(spark, data_dir, "call_log"))
@@ -161,3 +182,9 @@ running AS (
 SELECT position, CAST(calls AS BIGINT) AS peak, moment AS peak_start
 FROM running QUALIFY ROW_NUMBER() OVER (PARTITION BY position ORDER BY calls DESC, moment) = 1
 """
+
+CALLER_REGION_DURATION_BY_FORMAT_SQL = """
+SELECT format, "from", region, CAST(SUM(duration) AS BIGINT) AS sum_duration
+FROM call_log CROSS JOIN (VALUES ('csv'), ('parquet')) AS formats(format)
+GROUP BY ALL
+"""
