@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from quarry.llm.arrays import map_batches
 
 #: A private-use character that stands for a turn's text when its place is looked for.
-MARKER = ""
+MARKER = "\ue000"
 Turn = tuple[str, str]
 
 
