@@ -56,14 +56,15 @@ def top_words_per_group(docs: DataFrame, group_col: str, col: str = "text",
 
 
 def contains_union(lines: DataFrame, first: str, second: str, col: str = "value") -> DataFrame:
-    """Rows containing ``first``, followed by rows containing ``second`` (bag union).
+    """Rows containing ``first`` and rows containing ``second`` (bag union), from one scan.
 
-    Matching is literal and case-sensitive; a row matching both appears twice.
-    ``contains`` stays a column expression, so Parquet can push it to the scan.
+    Matching is literal and case-sensitive; a row matching both appears twice.  Within each partition the
+    rows of the first text come before those of the second.
     """
-    part_one = lines.where(F.col(col).contains(first)).select(col)
-    part_two = lines.where(F.col(col).contains(second)).select(col)
-    return part_one.unionByName(part_two)
+    text = F.col(col)
+    matching = lines.where(text.contains(first) | text.contains(second)).select(
+        text, F.explode(F.array(F.when(text.contains(first), 1), F.when(text.contains(second), 2))).alias("_text"))
+    return matching.where("_text is not null").sortWithinPartitions("_text").select(col)
 
 
 def approx_distinct_words(lines: DataFrame, col: str = "value", lg_k: int = HLL_LG_K) -> DataFrame:
