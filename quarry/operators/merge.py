@@ -1,11 +1,11 @@
 """Idempotent, restartable merges of new batches into lasting tables.
 
-Each lasting table is a versioned Parquet table (:mod:`quarry.sources.versioned`)
+Each lasting table is a keyed, versioned Parquet table (:mod:`quarry.sources.versioned`)
 that records which batches each version includes.  Batches may arrive in any order; one that
-has been applied changes nothing when it comes again.  A merge reads the latest version and writes the next:
-readers always see a complete version, and a crash mid-write leaves the previous one current.
+has been applied changes nothing when it comes again.  A merge reads and writes only the parts of the table
+that hold keys of the batch: readers always see a complete version, and a crash mid-write leaves the previous one current.
 
-Merging is a union with the previous version followed by a keyed sum, which
+Merging is a union with the earlier rows followed by a keyed sum, which
 keeps Spark's null rules (null adds nothing; only nulls give null) and treats
 a null key as one key.
 """
@@ -29,17 +29,10 @@ _LINE_LOG = StructType([StructField("order_id", LongType()), StructField("produc
                         StructField("amount", DecimalType(38, 2)), StructField("batch", LongType())])
 
 
-def merge_sums(spark: SparkSession, delta: DataFrame, keys: list[str], value: str, root: str,
+def merge_sums(delta: DataFrame, keys: list[str], value: str, root: str,
                schema: StructType, batch_id: int, value_type: str) -> bool:
     """Add ``delta``'s keyed sums into the versioned table at ``root``, once per ``batch_id``."""
-    applied = versioned.applied_batches(spark, root)
-    if batch_id in applied:
-        return False
-    previous = versioned.read_latest(spark, root, schema)
-    merged = (previous.unionByName(delta.select(*keys, value))
-              .groupBy(*keys).agg(F.sum(value).cast(value_type).alias(value)))
-    versioned.write_next_version(merged, root, [*applied, batch_id])
-    return True
+    return versioned.merge_version(delta, root, schema, keys, F.sum(value).cast(value_type).alias(value), batch_id)
 
 
 def merge_caller_totals(spark: SparkSession, calls_batch: DataFrame, batch_id: int,
@@ -49,7 +42,7 @@ def merge_caller_totals(spark: SparkSession, calls_batch: DataFrame, batch_id: i
     Returns whether the batch was applied (False when it already had been).
     The batch is pre-aggregated per (from, region) before it meets the table.
     """
-    return merge_sums(spark, caller_region_duration(calls_batch), ["from", "region"],
+    return merge_sums(caller_region_duration(calls_batch), ["from", "region"],
                       "sum_duration", target, CALLER_TOTALS, batch_id, "bigint")
 
 
@@ -103,7 +96,7 @@ def merge_product_revenue(spark: SparkSession, orders_batch: DataFrame, items_ba
     delta = (new_lines.unionByName(old_lines)
              .select("product_id", (F.col("amount") * F.col("copies")).cast(REVENUE_TYPE).alias("amount"))
              .groupBy("product_id").agg(F.sum("amount").cast(REVENUE_TYPE).alias("revenue")))
-    return merge_sums(spark, delta, ["product_id"], "revenue", revenue_root, PRODUCT_REVENUE,
+    return merge_sums(delta, ["product_id"], "revenue", revenue_root, PRODUCT_REVENUE,
                       batch_id, REVENUE_TYPE)
 
 

@@ -34,6 +34,11 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str) -> Strea
     return writer.start()
 
 
+def _replace(changed: DataFrame, table: str, schema: StructType, keys: list[str], value: str) -> None:
+    """Put running totals that a micro-batch changed in place of the earlier ones; doing so again changes nothing."""
+    versioned.merge_version(changed, table, schema, keys, F.max_by(value, "is_new").alias(value))
+
+
 def start_ingest(spark: SparkSession, source: str, target: str, checkpoint: str,
                  schema: StructType = schemas.CALL_LOG, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None,
@@ -57,19 +62,20 @@ def read_ingested(spark: SparkSession, target: str, schema: StructType = schemas
 def start_word_count(spark: SparkSession, source: str, result: str, checkpoint: str,
                      fmt: str = "text", max_files_per_trigger: int | None = None,
                      available_now: bool = True, trigger_interval: str = "30 seconds") -> StreamingQuery:
-    """Keep (word, count) over all landed lines; the result table is rewritten each batch.
+    """Keep (word, count) over all landed lines.
 
     Counts live in Spark's checkpointed state store, so a restart continues
-    from the last committed batch without counting any line twice.
+    from the last committed batch without counting any line twice.  A batch passes on only
+    the words it has counted, and only the parts of the result table that hold them are written.
     """
     schema = schemas.LINES if fmt != "text" else None
     lines = _reader(spark, source, schema, fmt, max_files_per_trigger).select("value")
     counts = word_count(lines)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        versioned.write_version(batch, result, batch_id)
+        _replace(batch, result, WORD_COUNT_SCHEMA, ["word"], "count")
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint, available_now, trigger_interval)
 
 
@@ -79,19 +85,22 @@ def start_top_callers(spark: SparkSession, source: str, result: str, checkpoint:
     """Keep the top ``n`` callers per region current while call records land.
 
     Running sums per (from, region) are kept in checkpointed state with no
-    watermark, so late records still count.  After each micro-batch the
-    ranking over all sums is written as a new version of ``result``.
+    watermark, so late records still count.  A batch passes on only the sums it changes;
+    they enter the table of all sums under ``<result>/totals``, and the ranking over it is
+    written as a new version of ``result``.
     """
     calls = _reader(spark, source, schemas.CALL_LOG, fmt, max_files_per_trigger)
     totals = caller_region_duration(calls)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n_per_group(batch, ["region"],
+        _replace(batch, f"{result}/totals", merge.CALLER_TOTALS, ["from", "region"], "sum_duration")
+        sums = versioned.read_latest(spark, f"{result}/totals", merge.CALLER_TOTALS)
+        ranked = top_n_per_group(sums, ["region"],
                                  [F.col("sum_duration").desc_nulls_last(), F.col("from").asc()], n)
         versioned.write_version(
             ranked.select("from", "region", "sum_duration", F.col("rank").cast("int")), result, batch_id)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = totals.writeStream.outputMode("update").foreachBatch(publish)
     return _start(writer, checkpoint, available_now, trigger_interval)
 
 
@@ -132,7 +141,7 @@ def start_top_products(spark: SparkSession, orders_source: str, items_source: st
     def publish(batch: DataFrame, batch_id: int) -> None:
         delta = batch.groupBy("product_id").agg(
             F.sum("amount").cast(REVENUE_TYPE).alias("revenue"))
-        merge.merge_sums(spark, delta, ["product_id"], "revenue", revenue_root,
+        merge.merge_sums(delta, ["product_id"], "revenue", revenue_root,
                          merge.PRODUCT_REVENUE, batch_id, REVENUE_TYPE)
         revenue = versioned.read_latest(spark, revenue_root, merge.PRODUCT_REVENUE)
         ranked = top_n_per_group(revenue.join(catalogue, "product_id"), ["category_id"],

@@ -1,10 +1,12 @@
 """Merges of batches that arrive late, early or twice."""
 
 import itertools
+import os
 
 import pytest
 
 from quarry.operators import merge
+from quarry.sources import versioned
 
 CALLS = "`from` string, region string, duration int"
 
@@ -30,3 +32,33 @@ def test_product_revenue_does_not_depend_on_batch_order(spark, tmp_dir):
                 spark.createDataFrame(lines[b], "order_id long, product_id long, qty long, cost double"), b, root)
         found.add(tuple(sorted((r.product_id, float(r.revenue)) for r in merge.read_product_revenue(spark, root).collect())))
     assert found == {((7, 11.0), (8, 8.0))}
+
+
+def test_a_batch_writes_only_the_parts_that_hold_its_keys(spark, tmp_dir):
+    many = spark.range(500).selectExpr("cast(id as string) `from`", "'north' region", "1 duration")
+    merge.merge_caller_totals(spark, many, 0, tmp_dir)
+    merge.merge_caller_totals(spark, spark.createDataFrame([("7", "north", 5)], CALLS), 1, tmp_dir)
+    written = [len([name for name in os.listdir(f"{versioned.version_path(tmp_dir, v)}/data") if name.startswith("part=")])
+               for v in (0, 1)]
+    assert written == [versioned.PARTS, 1]
+    totals = {r["from"]: r["sum_duration"] for r in merge.read_caller_totals(spark, tmp_dir).collect()}
+    assert totals == {str(i): 6 if i == 7 else 1 for i in range(500)}
+
+
+def test_a_crashed_merge_is_applied_again(spark, tmp_dir):
+    batch = spark.createDataFrame([("a", "north", 1), (None, None, 2)], CALLS)
+    merge.merge_caller_totals(spark, batch, 0, tmp_dir)
+    merge.merge_caller_totals(spark, batch, 1, tmp_dir)
+    # Without its commit marker a version looks as a crashed write leaves it.
+    os.remove(f"{versioned.version_path(tmp_dir, 1)}/data/_SUCCESS")
+    assert merge.merge_caller_totals(spark, batch, 1, tmp_dir)
+    assert not merge.merge_caller_totals(spark, batch, 1, tmp_dir)
+    got = {tuple(r) for r in merge.read_caller_totals(spark, tmp_dir).collect()}
+    assert got == {("a", "north", 2), (None, None, 4)}
+
+
+def test_an_empty_batch_counts_as_applied(spark, tmp_dir):
+    empty = spark.createDataFrame([], CALLS)
+    assert merge.merge_caller_totals(spark, empty, 0, tmp_dir)
+    assert not merge.merge_caller_totals(spark, empty, 0, tmp_dir)
+    assert merge.read_caller_totals(spark, tmp_dir).collect() == []
