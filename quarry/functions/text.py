@@ -6,17 +6,8 @@ Any other character, including punctuation and Unicode spaces such as U+3000,
 belongs to tokens.  Empty tokens (from leading or trailing blanks) are dropped.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Java regular expressions: one whitespace character (the six ASCII ones), one
 # token character (anything else), and one run of whitespace.
 SPACE = r"[ \t\n\x0B\f\r]"
 WORD = r"[^ \t\n\x0B\f\r]"
 WHITESPACE = SPACE + "+"
-
-
-def tokens(col: Column | str) -> Column:
-    """Array of the non-empty whitespace-separated tokens of a string column."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.filter(F.split(c, WHITESPACE), lambda t: t != F.lit(""))

@@ -3,7 +3,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.functions import chi_square_upper_tail, round_half_up, tokens
+from quarry.functions import chi_square_upper_tail, round_half_up
+from quarry.operators.words import word_rows
 from tests.bruteforce import chi_square_sf_series
 
 
@@ -16,7 +17,8 @@ def test_round_half_up_matches_scaled_floor(spark):
 def test_tokens_split_only_on_ascii_whitespace(spark):
     # U+3000 is an ideographic space and belongs to words
     df = spark.createDataFrame([(" a  b ",), ("",), ("A a,",), ("x　y\tz\x0bw",)], "value string")
-    got = [r[0] for r in df.select(tokens("value")).collect()]
+    words = [tuple(r) for r in word_rows(df, "value", "value").collect()]
+    got = [[word for value, word in words if value == row.value] for row in df.collect()]
     assert got == [["a", "b"], [], ["A", "a,"], ["x　y", "z", "w"]]
 
 
