@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 # Named people between two ages, both ends included; :lo and :hi are bound parameters.
 AGE_BETWEEN_SPARK_SQL = "SELECT name, age FROM {people} WHERE age BETWEEN :lo AND :hi"
 
 
-def people_age_between(spark: SparkSession, people_view: str, lo: int, hi: int) -> DataFrame:
-    """(name, age) of every row of the registered view with lo <= age <= hi; null ages never match."""
-    return spark.sql(AGE_BETWEEN_SPARK_SQL.format(people=people_view),
-                     args={"lo": int(lo), "hi": int(hi)})
+def people_age_between(people: DataFrame, lo: int, hi: int) -> DataFrame:
+    """(name, age) of every row with lo <= age <= hi, queried in SQL; null ages never match."""
+    return people.sparkSession.sql(AGE_BETWEEN_SPARK_SQL, args={"lo": int(lo), "hi": int(hi)}, people=people)
 
 
 def people_accounts(people: DataFrame, accounts: DataFrame) -> DataFrame:

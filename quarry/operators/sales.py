@@ -89,13 +89,10 @@ SELECT category_id, revenue, product_name, rank FROM ranked WHERE rank <= :n
 """
 
 
-def top_product_names_sql(spark, orders_view: str, items_view: str, products_view: str,
-                          n: int = 5) -> DataFrame:
+def top_product_names_sql(orders: DataFrame, items: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` (category_id, product_name) entries by revenue, as one SQL statement.
 
-    The inputs must be registered as views under the given names; ``n`` is a
-    bound parameter, so Spark still plans the per-group limit.
+    ``n`` is a bound parameter, so Spark still plans the per-group limit.
     """
-    text = TOP_PRODUCT_NAMES_SPARK_SQL.format(orders=orders_view, items=items_view,
-                                              products=products_view)
-    return spark.sql(text, args={"n": int(n)})
+    return orders.sparkSession.sql(TOP_PRODUCT_NAMES_SPARK_SQL, args={"n": int(n)},
+                                   orders=orders, items=items, products=products)

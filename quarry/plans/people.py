@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import people
@@ -15,22 +13,15 @@ def read_people_export(spark: SparkSession, path: str) -> DataFrame:
     return read_json(spark, path)
 
 
-def age_between_sql(spark: SparkSession, people_df: DataFrame, lo: int = 13, hi: int = 20) -> DataFrame:
-    """Register ``people_df`` as a uniquely named view and filter it by age in SQL."""
-    view = f"people_{uuid.uuid4().hex[:10]}"
-    people_df.createOrReplaceTempView(view)
-    return people.people_age_between(spark, view, lo, hi)
-
-
 def people_age_between_sql(spark: SparkSession, data_dir: str, lo: int = 13, hi: int = 20) -> DataFrame:
-    """Names and ages of people aged ``lo`` to ``hi``, queried in SQL over a named view."""
-    return age_between_sql(spark, read_table(spark, data_dir, "people"), lo, hi)
+    """Names and ages of people aged ``lo`` to ``hi``, queried in SQL."""
+    return people.people_age_between(read_table(spark, data_dir, "people"), lo, hi)
 
 
 def people_export_age_between_sql(spark: SparkSession, path: str, lo: int = 13,
                                   hi: int = 20) -> DataFrame:
     """:func:`people_age_between_sql` over a JSON Lines export of people."""
-    return age_between_sql(spark, read_people_export(spark, path), lo, hi)
+    return people.people_age_between(read_people_export(spark, path), lo, hi)
 
 
 def people_accounts_join(spark: SparkSession, data_dir: str) -> DataFrame:

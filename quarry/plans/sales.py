@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry import schemas
@@ -33,13 +31,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str, n: int = 5,
 
 def top_products_by_name_sql(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Top ``n`` product names per category by revenue, written as one SQL statement."""
-    suffix = uuid.uuid4().hex[:10]
-    names = {}
-    for table, df in zip(("shop_orders", "order_items", "products"), _inputs(spark, data_dir)):
-        names[table] = f"{table}_{suffix}"
-        df.createOrReplaceTempView(names[table])
-    return sales.top_product_names_sql(spark, names["shop_orders"], names["order_items"],
-                                       names["products"], n)
+    return sales.top_product_names_sql(*_inputs(spark, data_dir), n)
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

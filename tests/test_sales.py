@@ -38,9 +38,9 @@ def test_top_products_by_id_and_by_name_differ_on_shared_names(spark):
     by_id = [tuple(r) for r in sales.top_products(orders, items, products, 5).orderBy("rank").collect()]
     assert by_id == [("Home", "Lamp", Decimal("60.00"), 1), ("Home", "Lamp", Decimal("31.00"), 2),
                      ("Home", "Desk", None, 3)]
-    for name, df in (("o", orders), ("i", items), ("p", products)):
-        df.createOrReplaceTempView(f"t_{name}")
-    by_name = sales.top_product_names_sql(spark, "t_o", "t_i", "t_p", 5).orderBy("rank").collect()
+    views = spark.catalog.listTables()
+    by_name = sales.top_product_names_sql(orders, items, products, 5).orderBy("rank").collect()
+    assert spark.catalog.listTables() == views
     assert [tuple(r) for r in by_name] == [("Home", Decimal("91.00"), "Lamp", 1),
                                            ("Home", None, "Desk", 2)]
 
