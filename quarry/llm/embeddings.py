@@ -1,18 +1,19 @@
 """Near-duplicate vectors by sorted projection passes.
 
-Each pass projects all vectors on random planes and sorts them by the row of resulting signs,
-so that near vectors tend to stand close together.  Every vector is compared with the next ones within a window, and pairs
-above the threshold link.  Passes with other planes find what one pass separates.  Links of all passes join into
-groups, and inside a group every two vectors are compared, so that its links are complete.
+Each pass sorts the vectors of a label by their signs on random planes and compares every two vectors in a run of equal
+leading signs.  Two near vectors agree in a sign with a probability that depends only on their angle, so
+the number of passes follows from the number of signs: whatever else a label holds, a pair that links stays unseen
+with a probability of at most ``MISSED``.  Labels of up to ``GROUP_ROWS`` vectors are one run, compared whole.  Links of all
+passes join into groups, and inside a group every two vectors are compared, so that its links are complete.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +21,12 @@ from quarry.llm.groups import comparison_tasks, task_tables
 from quarry.operators.components import connected_components
 from quarry.session import materialize
 
-#: Signs per sort key: groups of equal leading signs get small long before all are used.
+#: Most signs in a sort key, as many as fit a whole number.
 KEY_BITS = 62
-#: Vectors of a group that one task compares with each other.
+#: Vectors of a run or group that one task compares with each other.
 GROUP_ROWS = 2000
+#: Largest probability that all passes miss a pair at the threshold.
+MISSED = 1e-6
 
 
 def usable(df: DataFrame, vector: str, label: str, key: str) -> DataFrame:
@@ -45,51 +48,76 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
                            (column.chunks if isinstance(column, pa.ChunkedArray) else [column])]).reshape(len(column), -1)
 
 
-def sorted_pass(vectors: DataFrame, number: int, window: int, threshold: float, seed: int = 0) -> DataFrame:
-    """Links ``a`` - ``b`` that one sorted pass finds: each vector with the next ``window`` in order of its signs."""
+def sort_keys(vectors: DataFrame, threshold: float, seed: int = 0) -> DataFrame:
+    """Adds ``size`` (vector length) and ``orders``: for each pass, the leading signs of the vector as a number.
+
+    Signs are as many as cut a label into runs of about ``GROUP_ROWS`` vectors.
+    """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
+        planes: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            sizes = pc.list_value_length(batch.column("vector")).to_numpy(zero_copy_only=False)
-            for size in np.unique(sizes).tolist():
-                part = batch.filter(pa.array(sizes == size))
-                if size not in planes:
-                    planes[size] = np.random.default_rng([seed, number, size]).standard_normal((size, KEY_BITS))
-                signs = _matrix(part.column("vector")) @ planes[size] > 0
-                order = signs @ (1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.full(len(part), size, np.int32)), pa.array(order)],
-                                                 names=["id", "label", "vector", "size", "order"])
+            kinds = np.stack([batch.column(c).to_numpy() for c in ("size", "bits", "passes")], axis=1)
+            for size, bits, passes in np.unique(kinds, axis=0).tolist():
+                part = batch.filter(pa.array((kinds == [size, bits, passes]).all(axis=1)))
+                matrix, orders = _matrix(part.column("vector")), np.zeros((len(part), passes), np.int64)
+                for number in range(passes if bits else 0):
+                    if (size, number) not in planes:
+                        planes[size, number] = np.random.default_rng([seed, number, size]).standard_normal((size, KEY_BITS))
+                    orders[:, number] = (matrix @ planes[size, number][:, :bits] > 0) @ (1 << np.arange(bits, dtype=np.int64))
+                offsets = pa.array(np.arange(len(part) + 1, dtype=np.int32) * passes)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in ("id", "label", "vector", "size")),
+                     pa.ListArray.from_arrays(offsets, pa.array(orders.ravel()))],
+                    names=["id", "label", "vector", "size", "orders"])
+
+    same_sign = 1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    sized = vectors.withColumn("size", F.size("vector"))
+    bits = F.least(F.lit(KEY_BITS), F.greatest(F.lit(0), F.ceil(F.log2(F.col("rows") / GROUP_ROWS)))).cast("int")
+    passes = F.greatest(F.lit(1), F.ceil(math.log(MISSED) / F.log1p(-F.pow(F.lit(same_sign), "bits")))).cast("int")
+    labels = (sized.groupBy("label", "size").agg(F.count("*").alias("rows")).withColumn("bits", bits)
+              .select("label", "size", "bits", passes.alias("passes")))
+    label = vectors.schema["label"].dataType.simpleString()
+    return sized.join(labels, ["label", "size"]).mapInArrow(
+        keys, f"id long, label {label}, vector array<double>, size int, orders array<long>")
+
+
+def _spanning_links(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same rows as all links of the square table ``near``, at most one per row."""
+    unseen, sources, targets = np.ones(len(near), dtype=bool), [], []
+    for start in np.flatnonzero(near.any(axis=1)):
+        queue = [start] if unseen[start] else []
+        unseen[start] = False
+        while queue:
+            row = queue.pop()
+            found = np.flatnonzero(near[row] & unseen)
+            unseen[found] = False
+            sources.append(np.full(len(found), row))
+            targets.append(found)
+            queue.extend(found)
+    empty = np.zeros(0, np.int64)
+    return np.concatenate([empty, *sources]), np.concatenate([empty, *targets])
+
+
+def pass_links(keyed: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a`` - ``b`` that connect all near vectors which share a run in some pass."""
+    run = ["label", "size", "pass", "order"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            for start in range(0, len(batch), 5000):
-                part = pa.Table.from_batches([batch.slice(start, 5000)])
-                table = part if held is None else pa.concat_tables([held, part])
-                fresh = 0 if held is None else len(held)
-                held = table.slice(max(0, len(table) - window))
-                label, size, ids = (table.column(c).to_numpy() for c in ("label", "size", "id"))
-                for width in np.unique(size):
-                    rows = np.flatnonzero(size == width)
-                    matrix = _matrix(table.take(rows).column("vector"))
-                    found = []
-                    for step in range(1, min(window, len(rows) - 1) + 1):
-                        a, b = rows[:-step], rows[step:]
-                        near = np.einsum("ij,ij->i", matrix[:-step], matrix[step:]) >= threshold
-                        near &= (label[a] == label[b]) & (b >= fresh)
-                        found.append(np.stack([ids[a[near]], ids[b[near]]]))
-                    if found:
-                        a, b = np.concatenate(found, axis=1)
-                        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+        for task in task_tables(batches, [*run, "first", "second"]):
+            matrix, ids = _matrix(task.column("vector")), task.column("id").to_numpy()
+            near = matrix @ matrix.T >= threshold
+            np.fill_diagonal(near, False)
+            a, b = _spanning_links(near)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
-    label = vectors.schema["label"].dataType.simpleString()
-    return (vectors.mapInArrow(keys, f"id long, label {label}, vector array<double>, size int, order long")
-            .repartitionByRange("label", "size", "order", "id").sortWithinPartitions("label", "size", "order", "id")
+    runs = keyed.select("id", "label", "vector", "size", F.posexplode("orders").alias("pass", "order")).select(
+        F.struct(*run).alias("run"), "id", "vector")
+    return (comparison_tasks(runs, "run", "id", GROUP_ROWS).select("run.*", "first", "second", "id", "vector")
             .mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label",
-                    threshold: float = 0.98, passes: int = 6, window: int = 32) -> DataFrame:
+                    threshold: float = 0.98) -> DataFrame:
     """One row per ``key`` (a whole number): ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link when their labels are equal and their cosine, in double precision, is at least ``threshold``.
@@ -98,12 +126,8 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     component, and vectors without a label, link with nothing.  Vectors of different lengths
     never link, and a row that repeats a key counts once.
     """
-    vectors = materialize(usable(df, vector, label, key))
-    links = None
-    for number in range(passes):
-        found = sorted_pass(vectors, number, window, threshold)
-        links = found if links is None else links.union(found)
-    groups = connected_components(links)
+    vectors = materialize(sort_keys(materialize(usable(df, vector, label, key)), threshold))
+    groups = connected_components(pass_links(vectors, threshold))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in task_tables(batches, ["component", "first", "second"]):

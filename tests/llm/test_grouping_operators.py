@@ -73,6 +73,19 @@ def test_near_vectors_equal_brute_force(spark, monkeypatch, block):
     assert embeddings.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_copies_that_match_only_their_original_stay_one_group(spark):
+    rng = np.random.default_rng(8)
+    original = np.eye(64)[0]
+    noise = rng.standard_normal((3000, 64)) * (1 - original)
+    copies = 0.985 * original + np.sqrt(1 - 0.985 ** 2) * noise / np.linalg.norm(noise, axis=1)[:, None]
+    vectors = np.concatenate([[original], copies, rng.standard_normal((3000, 64))])
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicates(df).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    degree = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert degree[0] == 3000 and found == {i: (degree[i], 0 if i <= 3000 else i) for i in range(6001)}
+
+
 def test_schedule_stays_within_one_block():
     for weights in ({"a": 5, "b": 3, "c": 1.5, "d": 0}, {f"s{i}": i + 1 for i in range(30)}, {"only": 2}):
         parts = mixing.whole_parts(weights, 100)
