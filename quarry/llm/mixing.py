@@ -3,50 +3,66 @@
 Each source is cut into blocks of about equal size.  With weight w, block k of a source
 may be placed from slot k / w on and must be placed before slot (k + 1) / w.  Placing the
 released block with the earliest deadline in every slot keeps each source within one
-block of its target at every point of the mix.  With weights in whole parts of a
-period the schedule repeats, so one short period is scheduled and all blocks look up their slot.
+block of its target at every point of the mix.  The schedule holds one small row per block, and documents look up theirs.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
 from quarry.sources import read_table
 
 #: The class of all sources without a weight of their own.
 OTHER = "other sources"
+#: Most rows of a lookup table that is sent to every executor; a larger one is joined by a shuffle.
+SMALL_TABLE = 200_000
 
 
-def whole_parts(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Weights as whole parts of a period, at least one each; the period grows if there are more sources."""
-    weights = {name: weight for name, weight in weights.items() if weight > 0}
-    total, period = sum(weights.values()), max(period, 10 * len(weights))
-    exact = {name: weight / total * period for name, weight in weights.items()}
-    parts = {name: max(1, math.floor(share)) for name, share in exact.items()}
-    by_rest = sorted(exact, key=lambda name: (parts[name] - exact[name], name))
-    for name in by_rest[:max(0, period - sum(parts.values()))]:
-        parts[name] += 1
-    return parts
-
-
-def schedule(parts: dict[str, int]) -> list[str]:
-    """Which source each slot of one period belongs to, by earliest deadline among released blocks."""
-    period = sum(parts.values())
-    releases = sorted((k * period // part, -(-(k + 1) * period // part), name)
-                      for name, part in parts.items() for k in range(part))
-    ready: list[tuple[int, int, str]] = []
-    slots, upcoming = [], 0
-    for slot in range(period):
-        while upcoming < len(releases) and releases[upcoming][0] <= slot:
-            release, deadline, name = releases[upcoming]
-            heapq.heappush(ready, (deadline, release, name))
-            upcoming += 1
-        slots.append(heapq.heappop(ready)[2])
-    return slots
+def schedule(blocks: Iterable[tuple[int, int, str, int]]) -> Iterator[tuple[str, int, int]]:
+    """Source, block and slot by earliest deadline, from (release, deadline, source, block) in order of release."""
+    ready: list[tuple[int, str, int]] = []
+    slot = 0
+    for release, deadline, source, block in blocks:
+        while ready and slot < release:
+            yield *heapq.heappop(ready)[1:], slot
+            slot += 1
+        slot = max(slot, release)
+        heapq.heappush(ready, (deadline, source, block))
+    while ready:
+        yield *heapq.heappop(ready)[1:], slot
+        slot += 1
+
+
+def scheduled_blocks(sources: DataFrame) -> DataFrame:
+    """``slot`` of every ``block``, from the ``weight`` and number of ``blocks`` of each ``source``.
+
+    One task places all blocks in turn: it reads a few bytes per block and holds about one entry per source.
+    """
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["source", "block", "slot"]
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        held = []
+        for placed in schedule(rows):
+            held.append(placed)
+            if len(held) == 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*held)], names=names)
+                held = []
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*held)], names=names)
+
+    total = sources.agg(F.sum("weight")).first()[0] or 1.0
+    blocks = sources.select("source", (F.lit(total) / F.col("weight")).alias("every"),
+                            F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    return (blocks.select(F.floor(F.col("block") * F.col("every")).alias("release"),
+                          F.ceil((F.col("block") + 1) * F.col("every")).alias("deadline"), "source", "block")
+            .repartition(1).sortWithinPartitions("release", "deadline", "source", "block")
+            .mapInArrow(place, "source string, block long, slot long"))
 
 
 def flattened_weights(df: DataFrame, source: str, size, power: float = 0.7, most: int = 1000) -> dict[str, float]:
@@ -63,7 +79,7 @@ def flattened_weights(df: DataFrame, source: str, size, power: float = 0.7, most
 
 
 def mix(df: DataFrame, weights: dict[str, float], source: str = "source", key: str = "doc_id", text: str = "text",
-        block_chars: int = 1 << 18, period: int = 1000) -> DataFrame:
+        block_chars: int = 1 << 18) -> DataFrame:
     """All rows of ``df`` in mixed order, with ``block`` (number within its source) and ``slot`` (place in the mix).
 
     Every row appears exactly once.  As long as all sources last, each holds its weight to within one block at every
@@ -73,25 +89,22 @@ def mix(df: DataFrame, weights: dict[str, float], source: str = "source", key: s
     are sorted by slot over all partitions, so files written from them hold the mix in name order.
     Input columns named ``block`` or ``slot`` are replaced.
     """
-    spark = df.sparkSession
-    weights = {OTHER: min(weights.values(), default=1.0)} | weights
-    parts = whole_parts(weights, period)
-    places: dict[str, list[int]] = {name: [] for name in parts}
-    for slot, name in enumerate(schedule(parts)):
-        places[name].append(slot)
+    given = df.sparkSession.createDataFrame([(name, float(weight)) for name, weight in weights.items()],
+                                            "_source string, _weight double").where("_weight > 0")
+    rest = given.agg(F.coalesce(F.max(F.when(F.col("_source") == OTHER, F.col("_weight"))), F.min("_weight"), F.lit(1.0))).first()[0]
     columns = [c for c in df.columns if c not in ("block", "slot")]
-    named = F.col(source).cast("string")
-    classed = df.select(*[f"`{c}`" for c in columns], F.when(named.isin([n for n in parts if n != OTHER]), named)
-                        .otherwise(OTHER).alias("_class"))
-    sizes = classed.groupBy("_class").agg(F.sum(F.coalesce(F.length(text), F.lit(0))).alias("chars")).collect()
-    blocks = {r._class: max(1, round(r.chars / block_chars)) for r in sizes}
-    table = spark.createDataFrame([(n, blocks.get(n, 1), places[n]) for n in parts],
-                                  "_class string, _blocks int, _places array<int>")
-    in_period = F.size("_places")
-    mixed = classed.join(F.broadcast(table), "_class").withColumn("_spread", F.xxhash64(F.col(key))).withColumn(
-        "block", F.pmod("_spread", "_blocks").cast("long")).withColumn(
-        "slot", F.floor(F.col("block") / in_period) * sum(parts.values())
-        + F.get("_places", F.pmod("block", in_period).cast("int")))
+    named = df.select(*[f"`{c}`" for c in columns], F.coalesce(F.col(source).cast("string"), F.lit(OTHER)).alias("_source"))
+    sizes = named.groupBy("_source").agg(F.sum(F.coalesce(F.length(text), F.lit(0))).alias("_chars"))
+    sizes = materialize(sizes.join(given, "_source", "left").select(
+        "_source", "_chars", F.when(F.col("_weight").isNull(), OTHER).otherwise(F.col("_source")).alias("_class"),
+        F.coalesce("_weight", F.lit(rest)).alias("_weight")))
+    blocks = F.greatest(F.lit(1), F.round(F.sum("_chars") / block_chars)).cast("long")
+    classes = materialize(sizes.groupBy("_class").agg(blocks.alias("_blocks"), F.max("_weight").alias("_weight")))
+    slots = materialize(scheduled_blocks(classes.toDF("source", "blocks", "weight"))).toDF("_class", "block", "slot")
+    lookup = materialize(sizes.select("_source", "_class").join(classes.select("_class", "_blocks"), "_class"))
+    lookup, slots = (F.broadcast(t) if t.count() <= SMALL_TABLE else t for t in (lookup, slots))
+    mixed = (named.join(lookup, "_source").withColumn("_spread", F.xxhash64(F.col(key)))
+             .withColumn("block", F.pmod("_spread", "_blocks")).join(slots, ["_class", "block"]))
     return (mixed.repartitionByRange("slot", "_spread").sortWithinPartitions("slot", "_spread")
             .select(*[f"`{c}`" for c in columns], "block", "slot"))
 

@@ -86,13 +86,21 @@ def test_copies_that_match_only_their_original_stay_one_group(spark):
     assert degree[0] == 3000 and found == {i: (degree[i], 0 if i <= 3000 else i) for i in range(6001)}
 
 
-def test_schedule_stays_within_one_block():
-    for weights in ({"a": 5, "b": 3, "c": 1.5, "d": 0}, {f"s{i}": i + 1 for i in range(30)}, {"only": 2}):
-        parts = mixing.whole_parts(weights, 100)
-        slots = mixing.schedule(parts)
-        for name, part in parts.items():
-            placed = np.cumsum([slot == name for slot in slots])
-            assert np.abs(placed - np.arange(1, len(slots) + 1) * part / len(slots)).max() < 1
+def _assert_within_one_block(rows, weights):
+    total = sum(weights.values())
+    for row in rows:
+        share = weights[row.source] / total
+        assert row.block - row.slot * share > -1 - 1e-6 and row.block + 1 - (row.slot + 1) * share < 1 + 1e-6
+
+
+@pytest.mark.parametrize("weights", [{"a": 5, "b": 3, "c": 1.5}, {f"s{i}": i + 1 for i in range(30)}, {"only": 2},
+                                     {f"s{i}": 1 + i * i for i in range(250)}])
+def test_mix_stays_within_one_block_of_the_weights_given(spark, weights):
+    rows = [(i, "x" * 100, name) for i, name in enumerate(list(weights) * 20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(df, weights, block_chars=100).collect()
+    assert len(mixed) == len(rows)
+    _assert_within_one_block(mixed, weights)
 
 
 def test_mix_keeps_every_row_and_its_weights(spark, odd_documents):
