@@ -65,23 +65,18 @@ def scheduled_blocks(sources: DataFrame) -> DataFrame:
             .mapInArrow(place, "source string, block long, slot long"))
 
 
-def flattened_weights(df: DataFrame, source: str, size, power: float = 0.7, most: int = 1000) -> dict[str, float]:
-    """Target weights that grow slower than the sources: total size to the ``power``.
-
-    The ``most`` largest sources get a weight of their own; the others share one, so that the
-    table of weights stays small however many sources there are.
-    """
-    sizes = df.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("size")).where("source is not null")
-    weighed = sizes.withColumn("weight", F.pow("size", F.lit(power)))
-    named = {r.source: r.weight for r in weighed.orderBy(F.desc("size"), "source").limit(most).collect()}
-    rest = (weighed.agg(F.sum("weight")).first()[0] or 0.0) - sum(named.values())
-    return named | {OTHER: max(rest, min(named.values(), default=1.0))}
+def flattened_weights(df: DataFrame, source: str, size, power: float = 0.7) -> DataFrame:
+    """``source`` and target ``weight`` of every source, growing slower than the sources: total size to the ``power``."""
+    name = F.coalesce(F.col(source).cast("string"), F.lit(OTHER)).alias("source")
+    sizes = df.groupBy(name).agg(F.sum(size).alias("size"))
+    return materialize(sizes.select("source", F.pow("size", F.lit(power)).alias("weight")))
 
 
-def mix(df: DataFrame, weights: dict[str, float], source: str = "source", key: str = "doc_id", text: str = "text",
+def mix(df: DataFrame, weights: DataFrame | dict[str, float], source: str = "source", key: str = "doc_id", text: str = "text",
         block_chars: int = 1 << 18) -> DataFrame:
     """All rows of ``df`` in mixed order, with ``block`` (number within its source) and ``slot`` (place in the mix).
 
+    ``weights`` maps sources to weights, or is a table of ``source`` and ``weight`` for any number of them.
     Every row appears exactly once.  As long as all sources last, each holds its weight to within one block at every
     slot; when a source runs out the others go on in their proportions.  Rows whose source is null or has no
     weight form one more source, with the weight of ``other sources`` or else the smallest one given.
@@ -89,8 +84,10 @@ def mix(df: DataFrame, weights: dict[str, float], source: str = "source", key: s
     are sorted by slot over all partitions, so files written from them hold the mix in name order.
     Input columns named ``block`` or ``slot`` are replaced.
     """
-    given = df.sparkSession.createDataFrame([(name, float(weight)) for name, weight in weights.items()],
-                                            "_source string, _weight double").where("_weight > 0")
+    if isinstance(weights, dict):
+        weights = df.sparkSession.createDataFrame([(name, float(weight)) for name, weight in weights.items()],
+                                                  "source string, weight double")
+    given = weights.select(F.col("source").alias("_source"), F.col("weight").alias("_weight")).where("_weight > 0")
     rest = given.agg(F.coalesce(F.max(F.when(F.col("_source") == OTHER, F.col("_weight"))), F.min("_weight"), F.lit(1.0))).first()[0]
     columns = [c for c in df.columns if c not in ("block", "slot")]
     named = df.select(*[f"`{c}`" for c in columns], F.coalesce(F.col(source).cast("string"), F.lit(OTHER)).alias("_source"))

@@ -103,6 +103,15 @@ def test_mix_stays_within_one_block_of_the_weights_given(spark, weights):
     _assert_within_one_block(mixed, weights)
 
 
+def test_each_of_many_sources_holds_its_own_weight(spark):
+    sizes = {f"host{i}": 100 * (1 + i % 7) for i in range(1500)}
+    df = spark.createDataFrame([(i, "x" * size, name) for i, (name, size) in enumerate(sizes.items())],
+                               "doc_id long, text string, source string")
+    mixed = mixing.mix(df, mixing.flattened_weights(df, "source", F.length("text")), block_chars=100).collect()
+    assert len(mixed) == 1500
+    _assert_within_one_block(mixed, {name: size ** 0.7 for name, size in sizes.items()})
+
+
 def test_mix_keeps_every_row_and_its_weights(spark, odd_documents):
     rows = [(i, "x" * 100, "ab"[i % 2]) for i in range(2000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string")
