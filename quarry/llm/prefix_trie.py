@@ -277,12 +277,13 @@ def prefix_nodes(conversations: DataFrame, key: str = "conv_id", turns: str = "t
     target = scratch_dir(conversations.sparkSession, "prefix-nodes")
     map_batches(sorted_rows, run, _NODE_COLUMNS).write.parquet(target)
     written = conversations.sparkSession.read.parquet(target)
-    upper = _merge_upper(written.where("node is not null"))
+    # Written first: the empty beginning is the parent of very many nodes, and adaptive execution can then split it.
+    upper = materialize(_merge_upper(written.where("node is not null")))
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
     above = upper.select(F.col("node").alias("parent"), F.col("conv_id").alias("upper_conv_id"))
-    own = (written.where("node is null").join(above, "parent", "left")
-           .withColumn("parent_conv_id", F.coalesce("upper_conv_id", "parent_conv_id")))
-    return own.select(columns).union(upper.select(columns))
+    own = written.where("node is null")
+    below = own.join(above, "parent").withColumn("parent_conv_id", F.col("upper_conv_id"))
+    return own.where("parent is null").select(columns).union(below.select(columns)).union(upper.select(columns))
 
 
 def conversation_turns(rows: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
