@@ -31,6 +31,8 @@ from quarry.sources import read_table
 #: Words of a passage that must not occur twice.
 WINDOW = 35
 _TABLE_PLACES = 64
+#: A place carries a tag of its text, which tells rows with the same or no key apart.
+_TAGS = 1 << 16
 
 
 @functools.cache
@@ -41,8 +43,8 @@ def _byte_table() -> np.ndarray:
 
 @functools.cache
 def _factors(window: int) -> np.ndarray:
-    """Two rows of random odd factors, one for each word of a window."""
-    return np.random.default_rng(window).integers(0, 2 ** 63, (2, window), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    """Random odd factors, one for each word of a window."""
+    return np.random.default_rng(window).integers(0, 2 ** 63, window, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def word_names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,12 +131,10 @@ def window_starts(firsts: np.ndarray, counts: np.ndarray, window: int) -> np.nda
 
 
 def window_names(walled: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """Two independent 64-bit names for each window that starts at one of ``starts``."""
-    found = np.zeros((2, len(starts)), np.uint64)
-    for j in range(window):
-        words = walled[starts + j]
-        for row, factor in zip(found, _factors(window)[:, j]):
-            row += words * factor
+    """A 64-bit name for each window that starts at one of ``starts``."""
+    found = np.zeros(len(starts), np.uint64)
+    for j, factor in enumerate(_factors(window)):
+        found += walled[starts + j] * factor
     return mix(found)
 
 
@@ -159,26 +159,33 @@ def chosen_names(walled: np.ndarray, starts: np.ndarray, window: int) -> tuple[n
         other[rows] += 1
     new = new[np.append(True, best[1:] != best[:-1])[:len(best)]]
     best = best[np.append(True, best[1:] != best[:-1])[:len(best)]]
-    return (np.concatenate([names[best], window_names(walled, alone, window)[0]]),
+    return (np.concatenate([names[best], window_names(walled, alone, window)]),
             np.concatenate([starts[new], alone]),
             np.concatenate([np.diff(new, append=len(starts)), np.ones(len(alone), np.int64)]))
 
 
-def _possible(starts: np.ndarray, firsts: np.ndarray, unique: pa.Array, window: int) -> np.ndarray:
-    """Which windows chose a name that others chose too; ``unique`` lists the windows of all other names for each text."""
-    lengths = pc.fill_null(pc.list_value_length(unique), 0).to_numpy(zero_copy_only=False)
-    codes = unique.flatten().to_numpy(zero_copy_only=False)
-    begin = codes // (window + 1) + np.repeat(firsts, lengths)
+def _listed(part: pa.RecordBatch, column: str, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in a list column that belong to each row's own text, and where that text begins."""
+    lengths = pc.fill_null(pc.list_value_length(part.column(column)), 0).to_numpy(zero_copy_only=False)
+    codes = part.column(column).flatten().to_numpy(zero_copy_only=False)
+    own = codes % _TAGS == np.repeat(part.column("tag").to_numpy(), lengths)
+    return codes[own] // _TAGS, np.repeat(firsts, lengths)[own]
+
+
+def _possible(part: pa.RecordBatch, starts: np.ndarray, firsts: np.ndarray, window: int) -> np.ndarray:
+    """Which windows chose a name that others chose too; ``places`` lists the windows of all other names for each text."""
+    codes, begin = _listed(part, "places", firsts)
+    begin = begin + codes // (window + 1)
     changes = np.zeros((starts[-1] if len(starts) else 0) + window + 2, np.int32)
     np.add.at(changes, begin, 1)
     np.add.at(changes, begin + codes % (window + 1), -1)
     return np.cumsum(changes)[starts] == 0
 
 
-def _once(rows: DataFrame, names: list[str]) -> DataFrame:
-    """``row`` and ``places``: for each text, the places of names that the whole corpus holds once."""
-    return (rows.groupBy(*names).agg(F.count(F.lit(1)).alias("uses"), F.min("row").alias("row"), F.min("place").alias("place"))
-            .where("uses = 1").groupBy("row").agg(F.collect_list("place").alias("places")))
+def _once(rows: DataFrame, places: str) -> DataFrame:
+    """``id`` and a list column ``places``: for each text, the places of names that the whole corpus holds once."""
+    return (rows.groupBy("name").agg(F.count(F.lit(1)).alias("uses"), F.min("id").alias("id"), F.min("place").alias("place"))
+            .where("uses = 1").groupBy("id").agg(F.collect_list("place").alias(places)))
 
 
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -188,8 +195,16 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", windo
     Windows are judged on the input, not on what is left.  Words are runs of anything but ASCII white space, compared
     exactly, and ``kept_text`` joins the words that stay with one space.  A null text has no words and an
     empty ``kept_text``.  Rows that repeat a key and text are copies of each other, so all their windows are repeated.
+    Windows are compared by 64-bit names: one that stands alone passes for repeated with a chance of the number of windows in 2^64.
     """
-    texts = df.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("row", F.xxhash64("key", "text"))
+    kind = df.schema[key].dataType.simpleString()
+    texts = df.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(key, F.lit(0).cast(kind)).alias("id"),
+                      F.pmod(F.xxhash64(text), F.lit(_TAGS)).alias("tag"))
+
+    def placed(part: pa.RecordBatch, names: np.ndarray, owner: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(names.view(np.int64)), part.column("id").take(pa.array(owner)),
+             pa.array(places * _TAGS + part.column("tag").to_numpy()[owner])], names=["name", "id", "place"])
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,9 +214,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", windo
                 starts = window_starts(firsts, np.diff(offsets), window)
                 chosen, begin, number = chosen_names(walled, starts, window)
                 owner = np.searchsorted(firsts, begin, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(chosen.view(np.int64)), part.column("row").take(pa.array(owner)),
-                     pa.array((begin - firsts[owner]) * (window + 1) + number)], names=["name", "row", "place"])
+                yield placed(part, chosen, owner, (begin - firsts[owner]) * (window + 1) + number)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -209,12 +222,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", windo
                 names, offsets = word_names(part.column("text"))
                 walled, firsts = _walled(names, offsets)
                 starts = window_starts(firsts, np.diff(offsets), window)
-                starts = starts[_possible(starts, firsts, part.column("places"), window)]
-                found = window_names(walled, starts, window).view(np.int64)
+                starts = starts[_possible(part, starts, firsts, window)]
                 owner = np.searchsorted(firsts, starts, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[0]), pa.array(found[1]), part.column("row").take(pa.array(owner)),
-                     pa.array(starts - firsts[owner])], names=["name", "check", "row", "place"])
+                yield placed(part, window_names(walled, starts, window), owner, starts - firsts[owner])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,11 +233,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", windo
                 counts = np.fromiter(map(len, words), np.int64, len(words))
                 firsts = offsets_of(counts + 1)[:-1] + 1
                 starts = window_starts(firsts, counts, window)
-                repeated = _possible(starts, firsts, part.column("places"), window)
-                single = part.column("single")
-                lengths = pc.fill_null(pc.list_value_length(single), 0).to_numpy(zero_copy_only=False)
-                repeated[np.searchsorted(starts, single.flatten().to_numpy(zero_copy_only=False)
-                                         + np.repeat(firsts, lengths))] = False
+                repeated = _possible(part, starts, firsts, window)
+                repeated[np.searchsorted(starts, np.add(*_listed(part, "single", firsts)))] = False
                 changes = np.zeros(int(counts.sum()) + len(counts) + 2, np.int32)
                 changes[starts[repeated]] += 1
                 changes[starts[repeated] + window] -= 1
@@ -242,13 +249,11 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", windo
                     [part.column("key"), pa.array(counts), pa.array(removed, pa.int64()),
                      pa.array(kept, pa.binary()).cast(pa.string())], names=["key", "n_words", "n_removed", "kept_text"])
 
-    unique = _once(map_batches(texts, anchors, "name long, row long, place long"), ["name"])
-    marked = texts.join(unique, "row", "left")
-    single = _once(map_batches(marked.select("row", "text", "places"), windows, "name long, check long, row long, place long"),
-                   ["name", "check"]).withColumnRenamed("places", "single")
-    kind = texts.schema["key"].dataType.simpleString()
-    return map_batches(marked.join(single, "row", "left").select("key", "text", "places", "single"), keep,
-                       f"key {kind}, n_words long, n_removed long, kept_text string").withColumnRenamed("key", key)
+    rows = f"name long, id {kind}, place long"
+    # Both uses of ``marked`` take the same columns, so Spark shuffles the texts once.
+    marked = texts.join(_once(map_batches(texts, anchors, rows), "places"), "id", "left")
+    judged = marked.join(_once(map_batches(marked, windows, rows), "single"), "id", "left")
+    return map_batches(judged, keep, f"key {kind}, n_words long, n_removed long, kept_text string").withColumnRenamed("key", key)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

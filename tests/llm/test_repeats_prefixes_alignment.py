@@ -41,6 +41,11 @@ def test_repeats_of_repeated_rows_and_no_rows(spark, odd_documents):
     found = repeats.remove_repeats(odd_documents.union(odd_documents)).collect()
     assert len(found) == 22 and all(r.n_removed == (r.n_words if r.n_words >= 35 else 0) for r in found)
     assert repeats.remove_repeats(odd_documents.limit(0)).count() == 0
+    # The same key, and none, on different texts.
+    passage = " ".join(map(str, range(50)))
+    texts = [(1, passage), (1, "other " * 20), (None, "x " + passage), (None, " ".join(map(str, range(100, 150)))), (0, "y")]
+    found = repeats.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted((r.n_words, r.n_removed) for r in found) == [(1, 0), (20, 0), (50, 0), (50, 50), (51, 50)]
 
 
 def test_names_inside_equal_passages_are_equal():
