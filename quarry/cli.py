@@ -28,10 +28,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_products_by_name_sql": sales.top_products_by_name_sql,
     "product_revenue": sales.product_revenue,
     "category_name_revenue": sales.category_name_revenue,
+    "products_bought_together": sales.products_bought_together,
+    "customer_value_scores": sales.customer_value_scores,
     "order_items_validation": sales.order_items_validation,
     "top_callers_per_region": calls.top_callers_per_region,
     "caller_region_duration": calls.caller_region_duration,
     "call_log_validation": calls.call_log_validation,
+    "call_log_cleanup": calls.call_log_cleanup,
+    "region_call_length_test": calls.region_call_length_test,
     "region_uniformity_chi_square": calls.region_uniformity_chi_square,
     "match_rate": calls.match_rate,
     "approx_top_callers_per_region": calls.approx_top_callers_per_region,
@@ -39,6 +43,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "word_count": text.word_count,
     "top_words": text.top_words,
     "top_words_per_language": text.top_words_per_language,
+    "document_keywords": text.document_keywords,
     "contains_union": text.contains_union,
     "approx_distinct_words": text.approx_distinct_words,
     "edge_list_parse": links.edge_list_parse,

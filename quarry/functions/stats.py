@@ -8,6 +8,8 @@ JVM and is only ever applied to one-row test results, never to a table's rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,3 +37,14 @@ def chi_square_upper_tail(statistic: Column, dof: Column) -> Column:
             .when(x <= F.lit(0.0), F.lit(1.0))
             .when(x == F.lit(float("inf")), F.lit(0.0))
             .otherwise(q))
+
+
+def kolmogorov_upper_tail(x: Column) -> Column:
+    """P(K > x) of the Kolmogorov distribution: 2 * sum over k of (-1)^(k-1) exp(-2 k^2 x^2); 1 for x of 0 or less.
+
+    That series converges slowly for a small x, where an equal one of exp(-(2k-1)^2 pi^2 / (8 x^2)) needs few terms.
+    Five terms of the right one are exact in double precision.
+    """
+    far = sum(((-1) ** (k - 1) * 2.0 * F.exp(-2.0 * k * k * x * x) for k in range(1, 6)), F.lit(0.0))
+    near = sum((F.exp(-((2 * k - 1) ** 2) * math.pi ** 2 / 8 / (x * x)) for k in range(1, 6)), F.lit(0.0))
+    return F.when(x <= 0, F.lit(1.0)).when(x < 1, 1.0 - math.sqrt(2 * math.pi) / x * near).otherwise(far)

@@ -11,3 +11,6 @@ belongs to tokens.  Empty tokens (from leading or trailing blanks) are dropped.
 SPACE = r"[ \t\n\x0B\f\r]"
 WORD = r"[^ \t\n\x0B\f\r]"
 WHITESPACE = SPACE + "+"
+
+#: The six characters themselves, for functions that take a set of characters.
+BLANKS = " \t\n\x0b\f\r"

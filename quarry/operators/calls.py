@@ -7,9 +7,10 @@ with only null durations has a null sum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import BLANKS
 from quarry.operators.ranking import top_n_per_group
 
 
@@ -47,3 +48,22 @@ def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
     return (changes.select("position", "moment", running.alias("calls")).groupBy("position").agg(busiest)
             .select("position", F.col("top.calls").alias("peak"),
                     F.timestamp_micros(-F.col("top.earliest")).alias("peak_start")))
+
+
+def clean_region(region: Column | str) -> Column:
+    """Lower-case region name without white space around it."""
+    return F.lower(F.trim(region, F.lit(BLANKS)))
+
+
+def clean_number(number: Column | str) -> Column:
+    """Phone number without white space, national numbers (80 and nine digits) with the country prefix +999."""
+    bare = F.translate(number, BLANKS, "")
+    return F.when(bare.rlike("^80[0-9]{9}$"), F.concat(F.lit("+999"), F.substring(bare, 3, 9))).otherwise(bare)
+
+
+def clean_calls(calls: DataFrame) -> DataFrame:
+    """Call records with one spelling per number and region; records that are then equal in all columns are one.
+
+    Nothing is dropped for missing or odd values, and cleaning the result again changes nothing.
+    """
+    return calls.withColumns({"from": clean_number("from"), "to": clean_number("to"), "region": clean_region("region")}).distinct()

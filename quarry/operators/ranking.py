@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
                     n: int, rank_col: str = "rank") -> DataFrame:
@@ -42,3 +44,33 @@ def top_k(df: DataFrame, order_cols: Sequence[Column], k: int,
     best = df.orderBy(*order_cols).limit(int(k))
     return best.withColumn(position_col,
                            F.row_number().over(Window.orderBy(*order_cols)).cast("int"))
+
+
+def smaller_rows(df: DataFrame, value: str) -> DataFrame:
+    """(value, rows, smaller): each distinct value, its rows, and how many rows of the whole table have a smaller one.
+
+    Values are dealt to ranges, one task each; a running total inside a range is added to the rows of all ranges before it,
+    so no task sorts the whole table.  A null is smaller than any value.
+    """
+    counts = df.groupBy(F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    ranged = materialize(counts.repartitionByRange(F.col("value").asc_nulls_first())
+                         .withColumn("range", F.spark_partition_id()))
+    # One entry per range, not per row.
+    ranges = ranged.groupBy("range").agg(F.sum("rows").alias("rows")).agg(
+        F.collect_list(F.struct("range", "rows")).alias("ranges"))
+    before = F.aggregate(F.filter("ranges", lambda r: r["range"] < F.col("range")), F.lit(0).cast("long"),
+                         lambda total, r: total + r["rows"])
+    offsets = ranges.select("ranges", F.explode("ranges.range").alias("range")).select("range", before.alias("before"))
+    inside = Window.partitionBy("range").orderBy(F.col("value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.join(offsets, "range").select(
+        "value", "rows", (F.col("before") + F.coalesce(F.sum("rows").over(inside), F.lit(0))).alias("smaller"))
+
+
+def group_starts(df: DataFrame, value: str, groups: int) -> DataFrame:
+    """One row, ``starts``: the smallest values with at least 1/groups, 2/groups, ... of all rows below them.
+
+    An entry is null where no value has that many rows below it.
+    """
+    ranked = smaller_rows(df, value).crossJoin(F.broadcast(df.agg(F.count(F.lit(1)).alias("total"))))
+    return ranked.agg(F.array(*[F.min(F.when(F.col("smaller") * groups >= F.col("total") * k, F.col("value")))
+                                for k in range(1, groups)]).alias("starts"))

@@ -23,11 +23,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.rounding import round_half_up
-from quarry.functions.stats import chi_square_upper_tail, normal_density
+from quarry.functions.stats import chi_square_upper_tail, kolmogorov_upper_tail, normal_density
 from quarry.session import materialize
 
 
@@ -213,3 +213,28 @@ def approx_quantiles(df: DataFrame, col: str, probabilities: Sequence[float],
     return values.select(F.posexplode("values").alias("i", "value")).select(
         F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1).alias("probability"),
         F.col("value").alias(col))
+
+
+def same_distribution_test(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov test for every two groups: (a, b, rows_a, rows_b, distance, p_value), a < b.
+
+    ``distance`` is the greatest difference between the two groups' shares of values up to any point; values are not binned.
+    Rows with a null group or value must have been left out.  The table is read once: one row per group and distinct value
+    is written, and a pair of groups sorts only those rows.
+    """
+    counts = materialize(df.groupBy(F.col(group).alias("group"), F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
+    totals = counts.groupBy("group").agg(F.sum("rows").alias("total"))
+    pairs = (totals.select(F.col("group").alias("a"), F.col("total").alias("rows_a"))
+             .join(totals.select(F.col("group").alias("b"), F.col("total").alias("rows_b")), F.col("a") < F.col("b")))
+    # Each pair adds up +1/rows_a for a value of one group and -1/rows_b for one of the other.
+    sides = pairs.select("*", F.explode(F.array(F.struct(F.col("a").alias("group"), F.lit(True).alias("is_a")),
+                                                F.struct(F.col("b").alias("group"), F.lit(False).alias("is_a")))).alias("side"))
+    steps = (sides.select("a", "b", "rows_a", "rows_b", "side.*").join(counts, "group")
+             .groupBy("a", "b", "rows_a", "rows_b", "value").agg(
+                 F.sum(F.when(F.col("is_a"), F.col("rows")).otherwise(0)).alias("in_a"),
+                 F.sum(F.when(F.col("is_a"), 0).otherwise(F.col("rows"))).alias("in_b")))
+    upto = Window.partitionBy("a", "b").orderBy("value")
+    gap = F.abs(F.sum("in_a").over(upto) / F.col("rows_a") - F.sum("in_b").over(upto) / F.col("rows_b"))
+    found = steps.withColumn("gap", gap).groupBy("a", "b", "rows_a", "rows_b").agg(F.max("gap").alias("distance"))
+    scaled = F.col("distance") * F.sqrt(F.col("rows_a").cast("double") * F.col("rows_b") / (F.col("rows_a") + F.col("rows_b")))
+    return found.withColumn("p_value", kolmogorov_upper_tail(scaled))

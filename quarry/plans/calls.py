@@ -101,6 +101,20 @@ def caller_region_duration_by_format(spark: SparkSession, paths: dict[str, str])
     return reduce(DataFrame.union, results)
 
 
+def call_log_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call log with one spelling per number and region, without re-sent records."""
+    return calls.clean_calls(read_table(spark, data_dir, "call_log"))
+
+
+def region_call_length_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the call lengths of every two regions follow the same distribution (Kolmogorov-Smirnov test)."""
+    valid = (read_table(spark, data_dir, "call_log").where("region is not null and duration > 0")
+             .select(calls.clean_region("region").alias("region"), "duration"))
+    return stats.same_distribution_test(valid, "region", "duration").select(
+        F.col("a").alias("region_a"), F.col("b").alias("region_b"), F.col("rows_a").alias("calls_a"),
+        F.col("rows_b").alias("calls_b"), "distance", "p_value")
+
+
 def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greatest number of calls each cell carried at the same moment, and when it was first reached."""
     return calls.peak_concurrent_calls(read_table(spark, data_dir, "call_log"))
@@ -188,3 +202,36 @@ SELECT format, "from", region, CAST(SUM(duration) AS BIGINT) AS sum_duration
 FROM call_log CROSS JOIN (VALUES ('csv'), ('parquet')) AS formats(format)
 GROUP BY ALL
 """
+
+CALL_LOG_CLEANUP_SQL = r"""
+WITH bare AS (
+  SELECT start_timest, regexp_replace("from", '[ \t\n\v\f\r]', '', 'g') AS "from", regexp_replace("to", '[ \t\n\v\f\r]', '', 'g') AS "to",
+         duration, lower(regexp_replace(region, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g')) AS region, position
+  FROM call_log
+)
+SELECT DISTINCT start_timest, regexp_replace("from", '^80([0-9]{9})$', '+999\1') AS "from",
+       regexp_replace("to", '^80([0-9]{9})$', '+999\1') AS "to", duration, region, position
+FROM bare
+"""
+
+REGION_CALL_LENGTH_TEST_SQL = r"""
+WITH valid AS (
+  SELECT lower(regexp_replace(region, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g')) AS region, duration
+  FROM call_log WHERE region IS NOT NULL AND duration > 0
+),
+totals AS (SELECT region, COUNT(*) AS total FROM valid GROUP BY region),
+grid AS (SELECT region, d.duration, total FROM totals, (SELECT DISTINCT duration FROM valid) d),
+counts AS (SELECT region, duration, COUNT(*) AS n FROM valid GROUP BY ALL),
+shares AS (
+  SELECT region, duration, total, SUM(COALESCE(n, 0)) OVER (PARTITION BY region ORDER BY duration) / total AS share
+  FROM grid LEFT JOIN counts USING (region, duration)
+),
+gaps AS (
+  SELECT a.region AS region_a, b.region AS region_b, a.total AS calls_a, b.total AS calls_b, MAX(ABS(a.share - b.share)) AS distance
+  FROM shares a JOIN shares b ON a.duration = b.duration AND a.region < b.region GROUP BY ALL
+)
+SELECT region_a, region_b, calls_a, calls_b, distance, CASE WHEN distance = 0 THEN 1 ELSE
+  2 * list_sum(list_transform(range(1, 20001), lambda k: (CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END)
+      * exp(-2.0 * k * k * distance * distance * calls_a * calls_b / (calls_a + calls_b)))) END AS p_value
+FROM gaps
+"""

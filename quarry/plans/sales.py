@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry import schemas
-from quarry.operators import sales, validation
+from quarry.operators import baskets, customers, sales, validation
 from quarry.session import scratch_dir
 from quarry.sources import read_table, write_table
 
@@ -64,6 +64,17 @@ def order_items_validation(spark: SparkSession, data_dir: str,
             .dropDuplicates(["item_id", "reason"]))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For each product, the ``n`` other products most often bought in the same orders."""
+    return baskets.bought_together(baskets.purchases(*_inputs(spark, data_dir)), n)
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's last order, number of orders and spend, each with a score from 1 to 5."""
+    orders, items, _ = _inputs(spark, data_dir)
+    return customers.value_scores(customers.customer_totals(orders, items))
+
+
 # DuckDB statements stating each job's result over views named like the tables.
 PRODUCT_REVENUE_SQL = """
 SELECT i.product_id,
@@ -129,3 +140,32 @@ WITH flags AS (
 )
 SELECT DISTINCT item_id, order_id, product_id, reason FROM flags
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT order_id, product_id FROM order_items
+  WHERE qty > 0 AND order_id IN (SELECT order_id FROM shop_orders) AND product_id IN (SELECT product_id FROM products)
+)
+SELECT a.product_id, b.product_id AS companion_id, COUNT(*) AS orders,
+       CAST(ROW_NUMBER() OVER (PARTITION BY a.product_id ORDER BY COUNT(*) DESC, b.product_id) AS INTEGER) AS rank
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+GROUP BY a.product_id, b.product_id QUALIFY rank <= 5
+"""
+
+CUSTOMER_VALUE_SCORES_SQL = """
+WITH placed AS (SELECT DISTINCT ON (order_id) order_id, customer_id, creation_tmst FROM shop_orders),
+lines AS (SELECT DISTINCT ON (item_id) * FROM order_items),
+spent AS (
+  SELECT order_id, SUM(CAST(qty AS DECIMAL(20,0)) * CAST(cost AS DECIMAL(18,2))) AS amount FROM lines GROUP BY order_id
+),
+totals AS (
+  SELECT customer_id, CAST(MAX(TRY_STRPTIME(creation_tmst, '%d.%m.%Y')) AS DATE) AS last_order, COUNT(*) AS orders,
+         CAST(COALESCE(SUM(amount), 0) AS DECIMAL(38,2)) AS spend
+  FROM placed LEFT JOIN spent USING (order_id) GROUP BY customer_id
+)
+SELECT customer_id, last_order, orders, spend,
+       CAST(1 + (5 * (RANK() OVER (ORDER BY last_order NULLS FIRST) - 1)) // COUNT(*) OVER () AS INTEGER) AS recency,
+       CAST(1 + (5 * (RANK() OVER (ORDER BY orders) - 1)) // COUNT(*) OVER () AS INTEGER) AS frequency,
+       CAST(1 + (5 * (RANK() OVER (ORDER BY spend) - 1)) // COUNT(*) OVER () AS INTEGER) AS monetary
+FROM totals
+"""

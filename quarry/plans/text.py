@@ -45,6 +45,11 @@ def top_words_per_language(spark: SparkSession, data_dir: str, n: int = 10) -> D
     return words.top_words_per_group(read_table(spark, data_dir, "documents"), "lang", "text", n)
 
 
+def document_keywords(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` words that most set each document apart from the others in its language."""
+    return words.keywords(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text"), n=n)
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct words in the corpus (within 2%)."""
     return words.approx_distinct_words(read_table(spark, data_dir, "word_lines"))
@@ -86,3 +91,21 @@ SELECT lang, word, count,
        CAST(ROW_NUMBER() OVER (PARTITION BY lang ORDER BY count DESC, word) AS INTEGER) AS rank
 FROM counts QUALIFY rank <= 10
 """
+
+DOCUMENT_KEYWORDS_SQL = r"""
+WITH counts AS (
+  SELECT doc_id, lang, word, COUNT(*) AS count
+  FROM (SELECT doc_id, lang, unnest(regexp_split_to_array(text, '[ \t\n\v\f\r]+')) AS word FROM documents)
+  WHERE word <> '' GROUP BY ALL
+),
+texts AS (SELECT lang, COUNT(*) AS texts FROM documents GROUP BY lang),
+holding AS (SELECT lang, word, COUNT(*) AS holding FROM counts GROUP BY lang, word),
+scored AS (
+  SELECT c.doc_id, c.word, c.count, ROUND(c.count * LN((t.texts + 1) / (h.holding + 1)), 9) AS score
+  FROM counts c JOIN holding h ON c.word = h.word AND c.lang IS NOT DISTINCT FROM h.lang
+  JOIN texts t ON c.lang IS NOT DISTINCT FROM t.lang
+)
+SELECT doc_id, word, count, score,
+       CAST(ROW_NUMBER() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS INTEGER) AS rank
+FROM scored QUALIFY rank <= 10
+"""

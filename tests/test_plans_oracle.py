@@ -8,6 +8,11 @@ from tests.oracle import assert_same_rows, duckdb_rows, spark_rows
 CASES = {
     "product_revenue": (sales.product_revenue, sales.PRODUCT_REVENUE_SQL),
     "peak_concurrent_calls": (calls.peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL),
+    "products_bought_together": (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "customer_value_scores": (sales.customer_value_scores, sales.CUSTOMER_VALUE_SCORES_SQL),
+    "document_keywords": (text.document_keywords, text.DOCUMENT_KEYWORDS_SQL),
+    "call_log_cleanup": (calls.call_log_cleanup, calls.CALL_LOG_CLEANUP_SQL),
+    "region_call_length_test": (calls.region_call_length_test, calls.REGION_CALL_LENGTH_TEST_SQL),
     "category_name_revenue": (sales.category_name_revenue, sales.CATEGORY_NAME_REVENUE_SQL),
     "top_products_per_category": (sales.top_products_per_category, sales.TOP_PRODUCTS_PER_CATEGORY_SQL),
     "top_products_by_name_sql": (sales.top_products_by_name_sql, sales.TOP_PRODUCT_NAMES_SQL),
