@@ -235,3 +235,19 @@ SELECT region_a, region_b, calls_a, calls_b, distance, CASE WHEN distance = 0 TH
       * exp(-2.0 * k * k * distance * distance * calls_a * calls_b / (calls_a + calls_b)))) END AS p_value
 FROM gaps
 """
+
+CALLING_SESSIONS_SQL = """
+WITH calls AS (
+  SELECT "from", start_timest, GREATEST(COALESCE(duration, 0), 0) AS length,
+         start_timest + to_seconds(GREATEST(COALESCE(duration, 0), 0)) AS finish
+  FROM call_log WHERE start_timest IS NOT NULL
+),
+marked AS (
+  SELECT *, COALESCE(start_timest > MAX(finish) OVER (
+           PARTITION BY "from" ORDER BY start_timest ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + INTERVAL 30 MINUTE, TRUE) AS begins
+  FROM calls
+),
+numbered AS (SELECT *, SUM(CAST(begins AS INTEGER)) OVER (PARTITION BY "from" ORDER BY start_timest) AS session FROM marked)
+SELECT "from", MIN(start_timest) AS session_start, MAX(finish) AS session_end, COUNT(*) AS calls, CAST(SUM(length) AS BIGINT) AS talk_time
+FROM numbered GROUP BY "from", session
+"""

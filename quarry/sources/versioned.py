@@ -10,6 +10,8 @@ changes; its manifest names the version that holds each other part, and the batc
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -87,10 +89,21 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
 
 def merge_version(delta: DataFrame, root: str, schema: StructType, keys: list[str], total: Column,
                   batch_id: int | None = None, parts: int = PARTS) -> bool:
+    """Merge ``delta`` into the latest version of a keyed table with one row per key.
+
+    ``total`` makes one value of a key's earlier and new row, which the boolean column ``is_new`` tells apart.  The
+    rest is as in :func:`merge_rows`.
+    """
+    return merge_rows(delta, root, schema, keys, lambda rows: rows.groupBy("part", *keys).agg(total), batch_id, parts)
+
+
+def merge_rows(delta: DataFrame, root: str, schema: StructType, keys: list[str], combine: Callable[[DataFrame], DataFrame],
+               batch_id: int | None = None, parts: int = PARTS) -> bool:
     """Merge ``delta`` into the latest version of a keyed table and write the parts it changes as the next version.
 
-    ``delta`` and the table hold one row per key.  ``total`` makes one value of a key's earlier and new row, which the
-    boolean column ``is_new`` tells apart.  A ``batch_id`` that the table already includes changes nothing and returns False.
+    ``combine`` turns the earlier and new rows of the changed parts, which the boolean column ``is_new`` tells apart, into
+    the rows to keep; it may only bring rows of equal ``keys`` together and must keep the column ``part``.  A ``batch_id`` that the
+    table already includes changes nothing and returns False.
     A table keeps the number of ``parts`` it began with; one task merges one part, so a part should fit a task.
     """
     spark = delta.sparkSession
@@ -104,8 +117,8 @@ def merge_version(delta: DataFrame, root: str, schema: StructType, keys: list[st
         changed = [row.part for row in delta.select(part.alias("part")).distinct().collect()]
         earlier = _read_parts(spark, root, {p: holders[p] for p in changed}, schema)
         rows = earlier.withColumn("is_new", F.lit(False)).unionByName(delta.withColumn("is_new", F.lit(True)))
-        # Both sides are already summed per key: one shuffle by part serves the merge and the writing.
-        merged = rows.withColumn("part", part).repartition("part").groupBy("part", *keys).agg(total)
+        # Both sides are already merged per key: one shuffle by part serves the merge and the writing.
+        merged = combine(rows.withColumn("part", part).repartition("part"))
         version = max(_written_versions(spark, root), default=-1) + 1
         manifest = ([*batches, *([] if batch_id is None else [batch_id])],
                     [version if p in changed else holder for p, holder in enumerate(holders)])

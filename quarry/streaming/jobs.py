@@ -9,7 +9,7 @@ from pyspark.sql.types import (DecimalType, IntegerType, LongType, StringType, S
                                StructType)
 
 from quarry import schemas
-from quarry.operators import merge
+from quarry.operators import merge, sessions
 from quarry.operators.calls import caller_region_duration
 from quarry.operators.ranking import top_n_per_group
 from quarry.operators.sales import REVENUE_TYPE, line_amount
@@ -104,6 +104,24 @@ def start_top_callers(spark: SparkSession, source: str, result: str, checkpoint:
     return _start(writer, checkpoint, available_now, trigger_interval)
 
 
+def start_calling_sessions(spark: SparkSession, source: str, result: str, checkpoint: str,
+                           gap_seconds: int = sessions.GAP_SECONDS, fmt: str = "parquet",
+                           max_files_per_trigger: int | None = None, available_now: bool = True,
+                           trigger_interval: str = "30 seconds") -> StreamingQuery:
+    """Keep each number's calling sessions current while call records land.
+
+    No call is dropped for being late: it extends the session it falls into, and may join two.  A batch reads and writes
+    only the parts of ``result`` that hold its numbers, and a batch that comes again after a crash changes nothing.
+    Read the table with :func:`quarry.operators.sessions.read_sessions`.
+    """
+    calls = _reader(spark, source, schemas.CALL_LOG, fmt, max_files_per_trigger)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sessions.add_calls(batch, batch_id, result, gap_seconds)
+
+    return _start(calls.writeStream.foreachBatch(publish), checkpoint, available_now, trigger_interval)
+
+
 TOP_PRODUCTS_SCHEMA = StructType([
     StructField("category_id", StringType()), StructField("product_name", StringType()),
     StructField("revenue", DecimalType(38, 2)), StructField("rank", IntegerType())])
