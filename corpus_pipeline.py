@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,31 +21,42 @@ from quarry.sources import read_table
 TOXICITY_SAMPLE, QUALITY_SAMPLE = 3000, 20_000
 
 
+def _keep_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``step`` returns, with the columns of ``docs`` unchanged.
+
+    A step sees ``doc_id``, ``text`` and ``source`` under their names.  Numbers stand for all other names, because an
+    operator may add columns that are called the same.
+    """
+    names = {c: c if c in ("doc_id", "text", "source") else f"_{i}" for i, c in enumerate(docs.columns)}
+    result = step(docs.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()]))
+    return result.select(*[F.col(name).alias(c) for c, name in names.items()])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity score lets pass; null and empty texts pass."""
     labels = labelled_sample(spark, data_dir, "toxic", TOXICITY_SAMPLE)
     lexicon = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, lexicon).where("predicted = 0").select(docs.columns)
+    return _keep_columns(docs, lambda rows: toxicity.score(rows, lexicon).where("predicted = 0"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents drawn by importance resampling towards good text; texts without words go."""
     labels = labelled_sample(spark, data_dir, "quality", QUALITY_SAMPLE)
     model = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id", "left"))
-    return quality.rate(docs, model).where("kept").select(docs.columns)
+    return _keep_columns(docs, lambda rows: quality.rate(rows, model).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of every class of near-duplicates; rows that repeat an id stay or go together."""
-    classes = ngram_join.similar_texts(docs)
+    classes = ngram_join.similar_texts(docs.select("doc_id", "text"))
     redundant = classes.where("class_id != doc_id").select("doc_id")
-    return docs.join(redundant, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(redundant, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents in mixed order: written files hold the mix in the order of their names."""
     weights = mixing.flattened_weights(docs, "source", F.coalesce(F.length("text"), F.lit(0)))
-    return mixing.mix(docs, weights).select(docs.columns)
+    return _keep_columns(docs, lambda rows: mixing.mix(rows, weights))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
