@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 SPACE, WORD, SYMBOL = 0, 1, 2
-#: Code points from here on (private planes, rare scripts) count as one symbol.
-LAST_CODE = 0x30000 - 1
+#: Code points from here on (tags and private planes, which hold no letters) count as one symbol.
+LAST_CODE = 0x40000 - 1
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 

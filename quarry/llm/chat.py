@@ -2,7 +2,7 @@
 
 The template renders the first turn, the first two turns and so on.  Each output must begin with
 the one before it; what is new belongs to the new turn.  Rendering that turn once more with a marker in
-place of its text shows exactly where the text stands.  A template that changes what it
+place of its text shows exactly where the text stands, and so does one in place of its role.  A template that changes what it
 wrote for earlier turns is reported, because a loss mask over its output would be wrong.
 """
 
@@ -62,31 +62,36 @@ MARKED_TURNS = ChatTemplate(_marked_turns, ("<|turn|>", "<|text|>", "<|end|>", "
 class Formatted:
     """A rendered conversation with the place of each turn's text in it.
 
-    ``spans`` has (start, end) in characters for each turn, or None where the template leaves the text out or
-    changes it.  ``rewrites_from`` is the number of the first turn, from 0, whose
+    ``spans`` has (start, end) in characters for each turn's text, ``roles`` for its role, or None where the template leaves
+    it out or changes it.  ``rewrites_from`` is the number of the first turn, from 0, whose
     addition changed earlier output; None if the template only appends.
     """
 
     text: str
     spans: list[tuple[int, int] | None]
+    roles: list[tuple[int, int] | None]
     rewrites_from: int | None
 
 
+def _located(output: str, marked: str, said: str, after: int) -> tuple[int, int] | None:
+    """Where ``said`` stands in ``output``, found by the marker that takes its place in ``marked``."""
+    start = marked.find(MARKER, after)
+    return (start, start + len(said)) if start >= 0 and output == marked[:start] + said + marked[start + 1:] else None
+
+
 def format_turns(turns: Sequence[Turn], template: ChatTemplate) -> Formatted:
     escaped = [(template.escape(role), template.escape(text)) for role, text in turns]
-    before, spans, rewrites = template.render([]), [], None
+    before, spans, roles, rewrites = template.render([]), [], [], None
     for i, (role, text) in enumerate(escaped):
         output = template.render(escaped[:i + 1])
         if not output.startswith(before):
             rewrites = i if rewrites is None else rewrites
-            spans = [None] * i
-        marked = template.render([*escaped[:i], (role, MARKER)])
-        start = marked.find(MARKER, len(before) if rewrites is None else 0)
-        end = start + len(text)
-        exact = start >= 0 and output == marked[:start] + text + marked[start + 1:]
-        spans.append((start, end) if exact else None)
+            spans, roles = [None] * i, [None] * i
+        after = len(before) if rewrites is None else 0
+        spans.append(_located(output, template.render([*escaped[:i], (role, MARKER)]), text, after))
+        roles.append(_located(output, template.render([*escaped[:i], (MARKER, text)]), role, after))
         before = output
-    return Formatted(before, spans, rewrites)
+    return Formatted(before, spans, roles, rewrites)
 
 
 def format_conversations(df: DataFrame, template: ChatTemplate = MARKED_TURNS, learn_from: Iterable[str] = ("assistant",),
@@ -94,8 +99,8 @@ def format_conversations(df: DataFrame, template: ChatTemplate = MARKED_TURNS, l
                          text: str = "text") -> DataFrame:
     """One row per conversation: its id, ``formatted`` text, ``spans`` of its turns and ``rewrites_from``.
 
-    ``spans`` is an array of (role, start, end, in_loss), in characters of ``formatted``; ``start`` and ``end`` are null where
-    the text cannot be located.  ``in_loss`` marks the turns of the roles in ``learn_from``.  Rows are ordered by turn, then role
+    ``spans`` is an array of (role_start, role_end, start, end, in_loss), in characters of ``formatted``; the ends of a role or
+    text that cannot be located are null.  ``in_loss`` marks the turns of the roles in ``learn_from``.  Rows are ordered by turn, then role
     and text (nulls first), and repeated rows are kept.  Null roles and texts are empty.  A conversation
     is one output string, so one task holds it whole; its time grows with the square of its turns.
     """
@@ -103,7 +108,7 @@ def format_conversations(df: DataFrame, template: ChatTemplate = MARKED_TURNS, l
     grouped = (df.select(F.col(conversation).alias("conv_id"), F.struct(
                    F.col(turn).alias("turn"), F.col(role).alias("role"), F.col(text).alias("text")).alias("turn"))
                .groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns")))
-    span = pa.struct([("role", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("in_loss", pa.bool_())])
+    span = pa.struct([("role_start", pa.int32()), ("role_end", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("in_loss", pa.bool_())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,22 +119,24 @@ def format_conversations(df: DataFrame, template: ChatTemplate = MARKED_TURNS, l
                     turns = [(t["role"] or "", t["text"] or "") for t in turns]
                     done = format_turns(turns, template)
                     texts.append(done.text)
-                    spans.append([dict(zip(("role", "start", "end", "in_loss"), (name, *(at or (None, None)), name in learned)))
-                                  for (name, _), at in zip(turns, done.spans)])
+                    spans.append([dict(zip(("role_start", "role_end", "start", "end", "in_loss"),
+                                           (*(role_at or (None, None)), *(at or (None, None)), name in learned)))
+                                  for (name, _), role_at, at in zip(turns, done.roles, done.spans)])
                     rewrites.append(done.rewrites_from)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("conv_id"), pa.array(texts, pa.string()), pa.array(spans, pa.list_(span)),
                      pa.array(rewrites, pa.int32())], names=["conv_id", "formatted", "spans", "rewrites_from"])
 
     kind = grouped.schema["conv_id"].dataType.simpleString()
-    return map_batches(grouped, run, f"conv_id {kind}, formatted string, spans array<struct<role: string, start: int, "
-                                   "end: int, in_loss: boolean>>, rewrites_from int")
+    return map_batches(grouped, run, f"conv_id {kind}, formatted string, spans array<struct<role_start: int, role_end: int, "
+                                   "start: int, end: int, in_loss: boolean>>, rewrites_from int")
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = MARKED_TURNS) -> DataFrame:
     """Add ``turns``, the original (role, text) turns, and ``loss_text``, all text under the loss mask, to formatted rows.
 
-    Both are read from the formatted text at the recorded spans, without the escapes.
+    Both are read from the formatted text at the recorded spans, without the escapes.  A role that the template left out or
+    changed is null, and turns whose text cannot be located are missing.
     """
     @F.pandas_udf("turns array<struct<role: string, text: string>>, loss_text string")
     def read(texts, spans):
@@ -137,7 +144,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = MARKED_TURNS) -> Da
 
         turns, losses = [], []
         for text, places in zip(texts, spans):
-            found = [(p["role"], template.unescape(text[p["start"]:p["end"]]), p["in_loss"])
+            found = [(None if p["role_start"] is None else template.unescape(text[p["role_start"]:p["role_end"]]),
+                      template.unescape(text[p["start"]:p["end"]]), p["in_loss"])
                      for p in places if p["start"] is not None]
             turns.append([{"role": role, "text": said} for role, said, _ in found])
             losses.append("".join(said for _, said, in_loss in found if in_loss))

@@ -82,16 +82,20 @@ def mix(df: DataFrame, weights: DataFrame | dict[str, float], source: str = "sou
     weight form one more source, with the weight of ``other sources`` or else the smallest one given.
     Blocks hold about ``block_chars`` characters, dealt by a hash of the key.  The rows
     are sorted by slot over all partitions, so files written from them hold the mix in name order.
-    Input columns named ``block`` or ``slot`` are replaced.
+    The weights of a source that is named twice add up.  Input columns named ``block`` or ``slot`` are replaced.
     """
     if isinstance(weights, dict):
         weights = df.sparkSession.createDataFrame([(name, float(weight)) for name, weight in weights.items()],
                                                   "source string, weight double")
-    given = weights.select(F.col("source").alias("_source"), F.col("weight").alias("_weight")).where("_weight > 0")
+    given = weights.select(F.col("source").alias("_source"), F.col("weight").alias("_weight")).where("_weight > 0").groupBy("_source").agg(
+        F.sum("_weight").alias("_weight"))
     rest = given.agg(F.coalesce(F.max(F.when(F.col("_source") == OTHER, F.col("_weight"))), F.min("_weight"), F.lit(1.0))).first()[0]
     columns = [c for c in df.columns if c not in ("block", "slot")]
-    named = df.select(*[f"`{c}`" for c in columns], F.coalesce(F.col(source).cast("string"), F.lit(OTHER)).alias("_source"))
-    sizes = named.groupBy("_source").agg(F.sum(F.coalesce(F.length(text), F.lit(0))).alias("_chars"))
+    # Numbers stand for the input's column names, which may be the same as those used here.
+    named = df.select(*[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)], F.xxhash64(F.col(key)).alias("_spread"),
+                      F.coalesce(F.length(text), F.lit(0)).alias("_length"),
+                      F.coalesce(F.col(source).cast("string"), F.lit(OTHER)).alias("_source"))
+    sizes = named.groupBy("_source").agg(F.sum("_length").alias("_chars"))
     sizes = materialize(sizes.join(given, "_source", "left").select(
         "_source", "_chars", F.when(F.col("_weight").isNull(), OTHER).otherwise(F.col("_source")).alias("_class"),
         F.coalesce("_weight", F.lit(rest)).alias("_weight")))
@@ -100,10 +104,9 @@ def mix(df: DataFrame, weights: DataFrame | dict[str, float], source: str = "sou
     slots = materialize(scheduled_blocks(classes.toDF("source", "blocks", "weight"))).toDF("_class", "block", "slot")
     lookup = materialize(sizes.select("_source", "_class").join(classes.select("_class", "_blocks"), "_class"))
     lookup, slots = (F.broadcast(t) if t.count() <= SMALL_TABLE else t for t in (lookup, slots))
-    mixed = (named.join(lookup, "_source").withColumn("_spread", F.xxhash64(F.col(key)))
-             .withColumn("block", F.pmod("_spread", "_blocks")).join(slots, ["_class", "block"]))
+    mixed = (named.drop("_length").join(lookup, "_source").withColumn("block", F.pmod("_spread", "_blocks")).join(slots, ["_class", "block"]))
     return (mixed.repartitionByRange("slot", "_spread").sortWithinPartitions("slot", "_spread")
-            .select(*[f"`{c}`" for c in columns], "block", "slot"))
+            .select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(columns)], "block", "slot"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

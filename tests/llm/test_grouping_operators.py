@@ -1,6 +1,7 @@
 """Near-duplicates, mixing, sharding, chats and the pipeline, against brute force on rows made up for the tests."""
 
 import collections
+import hashlib
 import itertools
 import re
 
@@ -149,6 +150,7 @@ def test_spans_hold_each_text_and_rewrites_are_found():
     done = chat.format_turns(TURNS, chat.MARKED_TURNS)
     assert [chat.MARKED_TURNS.unescape(done.text[a:b]) for a, b in done.spans] == [text for _, text in TURNS]
     assert done.rewrites_from is None and done.text.count("<|end|>") == len(TURNS)
+    assert [chat.MARKED_TURNS.unescape(done.text[a:b]) for a, b in done.roles] == [role for role, _ in TURNS]
     last_only = chat.ChatTemplate(lambda turns: f"{len(turns)}:" + "".join(t for _, t in turns[-1:]), ("<|x|>"[:3],))
     assert chat.format_turns(TURNS, last_only).rewrites_from == 0
 
@@ -161,6 +163,38 @@ def test_conversations_round_trip(spark):
     assert [tuple(t) for t in found[1].turns] == TURNS and found[1].loss_text == "</s>[INST] ok [/INST]a"
     assert [tuple(t) for t in found[2].turns] == [("user", "first"), ("", ""), ("", "")]
     assert chat.conversation_digests(df.limit(0)).count() == 0
+    digests = {r.conv_id: r for r in chat.conversation_digests(df).collect()}
+    said = "".join(f"{role}\n{text}\n" for role, text in TURNS)
+    assert digests[1].turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
+    assert digests[1].loss_sha256 == hashlib.sha256(b"</s>[INST] ok [/INST]a").hexdigest()
+
+
+def test_roles_come_from_the_formatted_text(spark):
+    df = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", "yes")], "conv_id long, turn long, role string, text string")
+    silent = chat.ChatTemplate(lambda turns: "".join(f"<t>{text}</t>" for _, text in turns), ("<t>", "</t>"))
+    shouted = chat.ChatTemplate(lambda turns: "".join(f"<t>{role.upper()}: {text}</t>" for role, text in turns), ("<t>", "</t>"))
+    for template in (silent, shouted):
+        turns = chat.read_back(chat.format_conversations(df, template), template).first().turns
+        assert [tuple(t) for t in turns] == [(None, "hi"), (None, "yes")]
+
+
+def test_mix_adds_up_repeated_weights_and_keeps_clashing_columns(spark):
+    df = spark.createDataFrame([(i, "x" * 100, "ab"[i % 2], i, "mine") for i in range(6)],
+                               "doc_id long, text string, source string, _source long, _0 string")
+    weights = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 1.0)], "source string, weight double")
+    rows = mixing.mix(df, weights).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(6)) and all(r._source == r.doc_id and r["_0"] == "mine" for r in rows)
+
+
+def test_pipeline_stages_keep_extra_columns(spark, odd_documents, tmp_dir):
+    spark.createDataFrame([(i, i % 2, 0) for i in range(4, 9)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_dir}/labels.parquet")
+    names = ["score", "length", "weight", "predicted", "importance", "draw", "kept", "block", "slot", "_source"]
+    docs = odd_documents.select("doc_id", "text", "lang", "source", *[(F.col("doc_id") + i).alias(name) for i, name in enumerate(names)])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, docs, tmp_dir)
+        assert result.columns == docs.columns, name
+        assert all(tuple(r)[4:] == tuple(r.doc_id + i for i in range(len(names))) for r in result.collect()), name
 
 
 def test_pipeline_stages_on_odd_rows(spark, odd_documents, tokenizer_file, tmp_dir):
