@@ -141,7 +141,7 @@ def similar_texts(df: DataFrame, key: str = "doc_id", text: str = "text", words:
     nothing.  Rows that repeat a key count as copies of its first text.  Every text of a class but the one whose key is ``class_id`` is redundant.
 
     Copies are compared once.  Links inside a group of different near copies are counted block by block, and never
-    listed: the comparisons grow with the square of such a group, the rows only with its size.
+    listed.  Each text of such a group is copied once per block, so comparisons and shuffled rows grow with its square.
     """
     least = least_matches(threshold, tolerance)
     source = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
