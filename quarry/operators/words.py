@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from quarry.functions.sketches import HLL_LG_K, approx_distinct_count
 from quarry.functions.text import WHITESPACE
 from quarry.operators.ranking import top_n_per_group
-from quarry.session import materialize
 
 
 def word_rows(df: DataFrame, col: str, *keep: str) -> DataFrame:
@@ -60,14 +59,14 @@ def keywords(docs: DataFrame, key: str = "doc_id", text: str = "text", group: st
     """(key, word, count, score, rank): the ``n`` words that most set each text apart from the others of its group.
 
     A word scores its count times ln((texts + 1) / (texts with the word + 1)), rounded to 9 decimals; ties go to the smaller word.
-    Texts without words count as texts, and a null group is one group.  Word counts and how many texts hold each word are written
-    before they are joined, so adaptive execution can split a word that most texts hold.
+    Texts without words count as texts, and a null group is one group.  Every text gives a word one row at most, so
+    even a word that all texts hold is a small share of the join.
     """
-    counts = materialize(word_rows(docs, text, key, group).groupBy(key, group, "word").agg(F.count(F.lit(1)).alias("count")))
+    counts = word_rows(docs, text, key, group).groupBy(key, group, "word").agg(F.count(F.lit(1)).alias("count"))
     sizes = docs.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_texts"))
     holding = counts.groupBy(F.col(group).alias("_group"), F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("_holding"))
-    weights = materialize(holding.join(sizes.withColumnRenamed("_group", "_own"), F.col("_group").eqNullSafe(F.col("_own")))
-                          .select("_group", "_word", F.ln((F.col("_texts") + 1) / (F.col("_holding") + 1)).alias("_weight")))
+    weights = holding.join(sizes.withColumnRenamed("_group", "_own"), F.col("_group").eqNullSafe(F.col("_own"))).select(
+        "_group", "_word", F.ln((F.col("_texts") + 1) / (F.col("_holding") + 1)).alias("_weight"))
     scored = counts.join(weights, (F.col("word") == F.col("_word")) & F.col(group).eqNullSafe(F.col("_group"))).select(
         key, "word", "count", F.round(F.col("count") * F.col("_weight"), 9).alias("score"))
     ranked = top_n_per_group(scored, [key], [F.col("score").desc(), F.col("word")], n)
