@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.functions.sketches import approx_distinct_per_group
-from quarry.operators import calls, stats, validation
+from quarry.operators import calls, stats, travel, validation
 from quarry.session import materialize, scratch_dir
 from quarry.sources import read_stored, read_table, write_table
 from quarry.sources.files import read_by_path_format, read_csv
@@ -120,6 +120,11 @@ def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.peak_concurrent_calls(read_table(spark, data_dir, "call_log"))
 
 
+def caller_travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often callers moved from one cell to another between two calls, and how many callers did."""
+    return travel.cell_flows(read_table(spark, data_dir, "call_log"))
+
+
 def approx_top_callers_per_region(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Top ``n`` callers per region in one pass over the call log, for callers that accept an estimate.
 
@@ -251,3 +256,15 @@ numbered AS (SELECT *, SUM(CAST(begins AS INTEGER)) OVER (PARTITION BY "from" OR
 SELECT "from", MIN(start_timest) AS session_start, MAX(finish) AS session_end, COUNT(*) AS calls, CAST(SUM(length) AS BIGINT) AS talk_time
 FROM numbered GROUP BY "from", session
 """
+
+CALLER_TRAVEL_FLOWS_SQL = """
+WITH calls AS (
+  SELECT DISTINCT "from", start_timest, position FROM call_log WHERE start_timest IS NOT NULL AND position IS NOT NULL
+),
+steps AS (
+  SELECT "from", LAG(position) OVER (PARTITION BY "from" ORDER BY start_timest, position) AS origin, position AS destination
+  FROM calls
+)
+SELECT origin, destination, COUNT(*) AS moves, COUNT(DISTINCT "from") AS callers
+FROM steps WHERE origin <> destination GROUP BY origin, destination
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import graph
+from quarry.operators import graph, reach
 from quarry.operators.ranking import top_k
 from quarry.session import scratch_dir
 from quarry.sources import read_table, read_text, write_table
@@ -63,6 +63,11 @@ def link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.clusters(graph.edges(_lines(spark, data_dir)))
 
 
+def host_reach(spark: SparkSession, data_dir: str, within: int = 3) -> DataFrame:
+    """About how many other hosts lie within ``within`` links of each host."""
+    return reach.hosts_within(graph.edges(_lines(spark, data_dir)), within)
+
+
 def pagerank(spark: SparkSession, data_dir: str, rounds: int = 10,
              quarantine: str | None = None) -> DataFrame:
     """Ten rounds of PageRank with per-round rounding; hosts receiving nothing drop out."""

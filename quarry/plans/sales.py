@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry import schemas
-from quarry.operators import baskets, customers, sales, validation
+from quarry.operators import baskets, customers, demand, sales, sales_report, sequences, validation
 from quarry.session import scratch_dir
 from quarry.sources import read_table, write_table
 
@@ -75,6 +75,24 @@ def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.value_scores(customers.customer_totals(orders, items))
 
 
+def daily_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, buyers, units and revenue per day and category, per day and in total."""
+    return sales_report.daily_report(*_inputs(spark, data_dir))
+
+
+def purchase_sequences(spark: SparkSession, data_dir: str, support: float = 0.03) -> DataFrame:
+    """Products that at least a share ``support`` of all customers buy one after another on different days."""
+    orders, items, _ = _inputs(spark, data_dir)
+    return sequences.frequent_sequences(sequences.purchase_days(orders, items),
+                                        orders.select("customer_id").distinct().count(), support)
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each product likely to be sold in the seven days after the latest order."""
+    orders, items, _ = _inputs(spark, data_dir)
+    return demand.demand_forecast(orders, items)
+
+
 # DuckDB statements stating each job's result over views named like the tables.
 PRODUCT_REVENUE_SQL = """
 SELECT i.product_id,
@@ -169,3 +187,18 @@ SELECT customer_id, last_order, orders, spend,
        CAST(1 + (5 * (RANK() OVER (ORDER BY spend) - 1)) // COUNT(*) OVER () AS INTEGER) AS monetary
 FROM totals
 """
+
+DAILY_SALES_REPORT_SQL = r"""
+WITH sold AS (
+  SELECT order_id, customer_id, CAST(TRY_STRPTIME(creation_tmst, '%d.%m.%Y') AS DATE) AS day, qty,
+         lower(regexp_replace(category_id, '^[ \t\n\v\f\r]+|[ \t\n\v\f\r]+$', '', 'g')) AS category,
+         CAST(qty AS DECIMAL(20,0)) * CAST(cost AS DECIMAL(18,2)) AS amount
+  FROM (SELECT DISTINCT ON (item_id) * FROM order_items)
+  JOIN (SELECT DISTINCT ON (order_id) * FROM shop_orders) USING (order_id)
+  LEFT JOIN products USING (product_id)
+)
+SELECT CASE GROUPING(day, category) WHEN 0 THEN 'category' WHEN 1 THEN 'day' ELSE 'total' END AS level, day, category,
+       COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT customer_id) AS customers,
+       CAST(COALESCE(SUM(qty), 0) AS BIGINT) AS units, CAST(COALESCE(SUM(amount), 0) AS DECIMAL(38,2)) AS revenue
+FROM sold GROUP BY GROUPING SETS ((day, category), (day), ()) HAVING COUNT(*) > 0
+"""

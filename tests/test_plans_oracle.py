@@ -10,6 +10,8 @@ CASES = {
     "peak_concurrent_calls": (calls.peak_concurrent_calls, calls.PEAK_CONCURRENT_CALLS_SQL),
     "products_bought_together": (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_value_scores": (sales.customer_value_scores, sales.CUSTOMER_VALUE_SCORES_SQL),
+    "daily_sales_report": (sales.daily_sales_report, sales.DAILY_SALES_REPORT_SQL),
+    "caller_travel_flows": (calls.caller_travel_flows, calls.CALLER_TRAVEL_FLOWS_SQL),
     "document_keywords": (text.document_keywords, text.DOCUMENT_KEYWORDS_SQL),
     "call_log_cleanup": (calls.call_log_cleanup, calls.CALL_LOG_CLEANUP_SQL),
     "region_call_length_test": (calls.region_call_length_test, calls.REGION_CALL_LENGTH_TEST_SQL),
