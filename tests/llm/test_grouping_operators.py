@@ -56,7 +56,8 @@ def test_similar_texts_of_repeated_rows_and_no_rows(spark, odd_documents):
 
 @pytest.mark.parametrize("block", [2000, 5])
 def test_near_vectors_equal_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(embeddings, "GROUP_ROWS", block)
+    for name, rows in (("GROUP_ROWS", block), ("BLOCK_ROWS", block), ("TILE_ROWS", block - 1)):
+        monkeypatch.setattr(embeddings, name, rows)
     rng = np.random.default_rng(7)
     centres = rng.standard_normal((6, 16))
     rows = [(i, (centres[i % 6] + 0.1 * rng.standard_normal(16)).tolist(), i % 2) for i in range(90)]
@@ -87,6 +88,18 @@ def test_copies_that_match_only_their_original_stay_one_group(spark):
     assert degree[0] == 3000 and found == {i: (degree[i], 0 if i <= 3000 else i) for i in range(6001)}
 
 
+def test_equal_vectors_are_compared_once(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 10)
+    near = [1.0, 0.1]
+    rows = [(i, [1.0, 0.0] if i % 3 else near, "a") for i in range(600)] + [(600, [0.0, 1.0], "a"), (601, near, "b")]
+    df = spark.createDataFrame(rows + rows[:50], "vec_id long, embedding array<double>, label string")
+    codes = F.struct(F.xxhash64("vector"))
+    found = embeddings.distinct_vectors(embeddings.usable(df, "embedding", "label", "vec_id").withColumn("code", codes))
+    assert found.count() == 4
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicates(df).collect()}
+    assert found == {i: (599, 0) for i in range(600)} | {600: (0, 600), 601: (0, 601)}
+
+
 def _assert_within_one_block(rows, weights):
     total = sum(weights.values())
     for row in rows:
