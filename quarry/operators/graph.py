@@ -99,7 +99,8 @@ class LinkTable:
                  chunk: int = LINKS_PER_SALT):
         self.spark = spark
         self.name = f"pagerank_links_{uuid.uuid4().hex[:12]}"
-        distinct_edges = edge_rows.select("src", "dst").distinct()
+        # Written once: the links are counted and salted from this copy, not parsed again.
+        distinct_edges = materialize(edge_rows.select("src", "dst").distinct())
         degree = materialize(distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")))
         n_salts = F.ceil(F.col("out_degree") / F.lit(chunk)).cast("long")
         self.salts = degree.select(F.col("src").alias("node"), n_salts.alias("n_salts"))

@@ -62,7 +62,9 @@ def keywords(docs: DataFrame, key: str = "doc_id", text: str = "text", group: st
     Texts without words count as texts, and a null group is one group.  Every text gives a word one row at most, so
     even a word that all texts hold is a small share of the join.
     """
-    counts = word_rows(docs, text, key, group).groupBy(key, group, "word").agg(F.count(F.lit(1)).alias("count"))
+    # Texts are dealt by key before they are cut into words: they are far smaller than one row per text and word.
+    dealt = docs.select(key, group, text).repartition(key)
+    counts = word_rows(dealt, text, key, group).groupBy(key, group, "word").agg(F.count(F.lit(1)).alias("count"))
     sizes = docs.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_texts"))
     holding = counts.groupBy(F.col(group).alias("_group"), F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("_holding"))
     weights = holding.join(sizes.withColumnRenamed("_group", "_own"), F.col("_group").eqNullSafe(F.col("_own"))).select(

@@ -28,13 +28,14 @@ def top_callers_per_region(spark: SparkSession, data_dir: str, n: int = 5) -> Da
 
 
 def top_callers_from_file(spark: SparkSession, path: str, fmt: str | None = None,
-                          n: int = 5) -> DataFrame:
+                          n: int = 5, multi_line: bool = True) -> DataFrame:
     """Top ``n`` callers per region from a call log in Parquet or CSV.
 
     The format is ``fmt`` when given, else Parquet for a last path segment
     ending in ``.parquet`` and CSV (header, inferred types) otherwise.
+    Without ``multi_line`` many tasks read one large CSV file, which must hold one record per line.
     """
-    return calls.top_callers(read_by_path_format(spark, path, fmt), n)
+    return calls.top_callers(read_by_path_format(spark, path, fmt, multi_line=multi_line), n)
 
 
 def caller_region_duration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,31 +99,33 @@ def detect_format(path: str) -> str:
 
 
 def read_by_path_format(spark: SparkSession, path: str, fmt: str | None = None,
-                        schema: StructType | None = None) -> DataFrame:
+                        schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
     """Read a table whose format is given, or else follows from its path.
 
     Parquet keeps its stored schema; CSV is read with its header and, unless a
-    schema is declared, inferred types.
+    schema is declared, inferred types.  ``multi_line`` applies to CSV, as in :func:`read_csv`.
     """
     chosen = (fmt or detect_format(path)).lower()
     if chosen == "parquet":
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
     if chosen == "csv":
-        return read_csv(spark, path, schema=schema)
+        return read_csv(spark, path, schema=schema, multi_line=multi_line)
     if chosen == "json":
         return read_json(spark, path, schema=schema)
     raise ValueError(f"unsupported format {chosen!r}")
 
 
 def csv_to_parquet(spark: SparkSession, source: str, target: str,
-                   schema: StructType | None = None, mode: str = "errorifexists") -> DataFrame:
+                   schema: StructType | None = None, mode: str = "errorifexists",
+                   multi_line: bool = True) -> DataFrame:
     """Convert a CSV folder with a header into Parquet; fail if the target exists.
 
     Returns the converted table read back from the target.  The check for an
     existing target is Spark's own ``errorifexists`` save mode, so a failed
-    call leaves the target untouched.
+    call leaves the target untouched.  Pass ``multi_line=False`` for one large file
+    with one record per line, so that many tasks read it.
     """
-    df = read_csv(spark, source, schema=schema)
+    df = read_csv(spark, source, schema=schema, multi_line=multi_line)
     write_table(df, target, "parquet", mode=mode)
     return spark.read.parquet(target)

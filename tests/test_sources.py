@@ -115,3 +115,19 @@ def test_jdbc_reader_splits_by_key_range_without_a_database(spark, monkeypatch):
     fake_jdbc.bounds = (None, None)
     jdbc.read_jdbc(spark, "jdbc:example://db", "accounts", props, "id", 4)
     assert calls[-1] == ("accounts", None, None, None, None)
+
+
+def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_dir):
+    rows = spark.range(20_000).selectExpr("concat('n', id % 7) as `from`", "'north' as region", "cast(id % 50 as int) as duration")
+    write_table(rows.coalesce(1), f"{tmp_dir}/calls", "csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        whole = read_by_path_format(spark, f"{tmp_dir}/calls")
+        split = read_by_path_format(spark, f"{tmp_dir}/calls", multi_line=False)
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 4
+        top = calls.top_callers_from_file(spark, f"{tmp_dir}/calls", multi_line=False).collect()
+        assert top == calls.top_callers_from_file(spark, f"{tmp_dir}/calls").collect() and len(top) == 5
+        assert csv_to_parquet(spark, f"{tmp_dir}/calls", f"{tmp_dir}/copy.parquet", multi_line=False).count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
