@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import graph, reach
+from quarry.operators import graph, outreach, reach
 from quarry.operators.ranking import top_k
 from quarry.session import scratch_dir
 from quarry.sources import read_table, read_text, write_table
@@ -68,6 +68,11 @@ def host_reach(spark: SparkSession, data_dir: str, within: int = 3) -> DataFrame
     return reach.hosts_within(graph.edges(_lines(spark, data_dir)), within)
 
 
+def host_authority_gain(spark: SparkSession, data_dir: str, host: str = "hub-00.portal.example", n: int = 20) -> DataFrame:
+    """The ``n`` hosts whose new link to ``host`` would raise its PageRank most, as a list of sites to ask for a link."""
+    return outreach.best_new_links(spark, graph.edges(_lines(spark, data_dir)), host, n)
+
+
 def pagerank(spark: SparkSession, data_dir: str, rounds: int = 10,
              quarantine: str | None = None) -> DataFrame:
     """Ten rounds of PageRank with per-round rounding; hosts receiving nothing drop out."""
