@@ -7,12 +7,16 @@ kept, so ``Hello``, ``hello`` and ``hello,`` are three words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.sketches import HLL_LG_K, approx_distinct_count
 from quarry.functions.text import WHITESPACE
 from quarry.operators.ranking import top_n_per_group
+from quarry.session import materialize
+
+#: Words whose weights every task gets; a few megabytes.
+FREQUENT_WORDS = 100_000
 
 
 def word_rows(df: DataFrame, col: str, *keep: str) -> DataFrame:
@@ -55,21 +59,51 @@ def top_words_per_group(docs: DataFrame, group_col: str, col: str = "text",
     return ranked.select(group_col, "word", "count", F.col("rank").cast("int"))
 
 
-def keywords(docs: DataFrame, key: str = "doc_id", text: str = "text", group: str = "lang", n: int = 10) -> DataFrame:
+def _frequent_from(holding: DataFrame, most: int) -> int:
+    """A number of texts that at most ``most`` words reach: the smallest such power of two."""
+    sizes = holding.groupBy(F.floor(F.log2("_holding")).cast("int").alias("power")).count().collect()  # At most 62 rows.
+    power, words_above = 62, 0
+    for size in sorted(sizes, key=lambda row: -row["power"]):
+        words_above += size["count"]
+        if words_above > most:
+            break
+        power = size["power"]
+    return 2 ** power
+
+
+def keywords(docs: DataFrame, key: str = "doc_id", text: str = "text", group: str = "lang", n: int = 10,
+             frequent: int = FREQUENT_WORDS) -> DataFrame:
     """(key, word, count, score, rank): the ``n`` words that most set each text apart from the others of its group.
 
     A word scores its count times ln((texts + 1) / (texts with the word + 1)), rounded to 9 decimals; ties go to the smaller word.
-    Texts without words count as texts, and a null group is one group.  Every text gives a word one row at most, so
-    even a word that all texts hold is a small share of the join.
+    Texts without words count as texts, and a null group is one group.
+
+    Every task gets the weights of up to ``frequent`` words that most texts hold.  All other words are rarer, which bounds
+    their scores from both sides, so most words of a text are ruled out before anything but the texts is
+    shuffled.  The rest get their exact weights by a join.  ``frequent`` changes the cost, never the result.
     """
-    # Texts are dealt by key before they are cut into words: they are far smaller than one row per text and word.
+    # A key that several rows share is one text for the count of its words, so texts meet by key before they are cut.
     dealt = docs.select(key, group, text).repartition(key)
     counts = word_rows(dealt, text, key, group).groupBy(key, group, "word").agg(F.count(F.lit(1)).alias("count"))
     sizes = docs.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_texts"))
-    holding = counts.groupBy(F.col(group).alias("_group"), F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("_holding"))
+    holding = materialize(counts.groupBy(F.col(group).alias("_group"), F.col("word").alias("_word")).agg(
+        F.count(F.lit(1)).alias("_holding")))
+    least = _frequent_from(holding, frequent)
     weights = holding.join(sizes.withColumnRenamed("_group", "_own"), F.col("_group").eqNullSafe(F.col("_own"))).select(
-        "_group", "_word", F.ln((F.col("_texts") + 1) / (F.col("_holding") + 1)).alias("_weight"))
-    scored = counts.join(weights, (F.col("word") == F.col("_word")) & F.col(group).eqNullSafe(F.col("_group"))).select(
+        "_group", "_word", "_holding", F.ln((F.col("_texts") + 1) / (F.col("_holding") + 1)).alias("_weight"))
+    same_word = (F.col("word") == F.col("_word")) & F.col(group).eqNullSafe(F.col("_group"))
+
+    known = F.broadcast(weights.where(F.col("_holding") >= least).drop("_holding"))
+    texts = sizes.select(F.col("_group").alias("_own"), "_texts")
+    rarest, commonest = F.ln((F.col("_texts") + 1) / 2), F.ln((F.col("_texts") + 1) / (F.least(F.lit(least - 1), "_texts") + 1))
+    bounded = (counts.join(known, same_word, "left").join(texts, F.col(group).eqNullSafe(F.col("_own"))).select(
+        key, group, "word", "count", (F.col("count") * F.coalesce("_weight", commonest)).alias("_low"),
+        (F.col("count") * F.coalesce("_weight", rarest)).alias("_high")))
+    every = Window.partitionBy(key).orderBy(F.col("_low").desc()).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Scores that differ by less than the last decimal can be equal once they are rounded.
+    open_words = bounded.withColumn("_enough", F.nth_value("_low", n).over(every)).where(
+        F.col("_enough").isNull() | (F.col("_high") >= F.col("_enough") - 2e-9)).select(key, group, "word", "count")
+    scored = open_words.join(weights, same_word).select(
         key, "word", "count", F.round(F.col("count") * F.col("_weight"), 9).alias("score"))
     ranked = top_n_per_group(scored, [key], [F.col("score").desc(), F.col("word")], n)
     return ranked.select(key, "word", "count", "score", F.col("rank").cast("int"))
