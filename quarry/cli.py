@@ -30,12 +30,18 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "category_name_revenue": sales.category_name_revenue,
     "products_bought_together": sales.products_bought_together,
     "customer_value_scores": sales.customer_value_scores,
+    "daily_sales_report": sales.daily_sales_report,
+    "purchase_sequences": sales.purchase_sequences,
+    "product_demand_forecast": sales.product_demand_forecast,
     "order_items_validation": sales.order_items_validation,
     "top_callers_per_region": calls.top_callers_per_region,
     "caller_region_duration": calls.caller_region_duration,
     "call_log_validation": calls.call_log_validation,
     "call_log_cleanup": calls.call_log_cleanup,
     "region_call_length_test": calls.region_call_length_test,
+    "peak_concurrent_calls": calls.peak_concurrent_calls,
+    "caller_travel_flows": calls.caller_travel_flows,
+    "unusual_callers": calls.unusual_callers,
     "region_uniformity_chi_square": calls.region_uniformity_chi_square,
     "match_rate": calls.match_rate,
     "approx_top_callers_per_region": calls.approx_top_callers_per_region,
@@ -52,6 +58,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "pagerank_keep_all_nodes": links.pagerank_keep_all_nodes,
     "pagerank_until_stable": links.pagerank_until_stable,
     "top_ranked_hosts": links.top_ranked_hosts,
+    "link_clusters": links.link_clusters,
+    "host_reach": links.host_reach,
+    "host_authority_gain": links.host_authority_gain,
     "score_frequency_table": scores.score_frequency_table,
     "score_moments": scores.score_moments,
     "normal_expected_frequencies": scores.normal_expected_frequencies,

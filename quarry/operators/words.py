@@ -79,8 +79,8 @@ def keywords(docs: DataFrame, key: str = "doc_id", text: str = "text", group: st
     Texts without words count as texts, and a null group is one group.
 
     Every task gets the weights of up to ``frequent`` words that most texts hold.  All other words are rarer, which bounds
-    their scores from both sides, so most words of a text are ruled out before anything but the texts is
-    shuffled.  The rest get their exact weights by a join.  ``frequent`` changes the cost, never the result.
+    their scores from both sides, and words that cannot be among the best of their text are ruled out before the
+    join that gives the rest their exact weights.  ``frequent`` changes the cost, never the result.
     """
     # A key that several rows share is one text for the count of its words, so texts meet by key before they are cut.
     dealt = docs.select(key, group, text).repartition(key)

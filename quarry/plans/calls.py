@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry import schemas
 from quarry.functions.sketches import approx_distinct_per_group
-from quarry.operators import calls, stats, travel, validation
+from quarry.operators import calls, outliers, stats, travel, validation
 from quarry.session import materialize, scratch_dir
 from quarry.sources import read_stored, read_table, write_table
 from quarry.sources.files import read_by_path_format, read_csv
@@ -126,6 +126,11 @@ def caller_travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.cell_flows(read_table(spark, data_dir, "call_log"))
 
 
+def unusual_callers(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
+    """The ``n`` numbers whose calling behaviour stands out most, with the habit that does, as leads for fraud checks."""
+    return outliers.unusual_callers(read_table(spark, data_dir, "call_log"), n)
+
+
 def approx_top_callers_per_region(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Top ``n`` callers per region in one pass over the call log, for callers that accept an estimate.
 
