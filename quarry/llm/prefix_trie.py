@@ -1,8 +1,10 @@
 """Shared beginnings of conversations, found with double-array tries.
 
 Conversations are sorted by their turns and cut into shards of bounded size, each a range of that order.  A shard numbers its
-distinct turns and packs its trie into two arrays: ``BASE[node] + turn`` is the child that follows a turn, and ``CHECK`` of
-that child names the node, so all conversations of a shard walk down together.  Because shards are ranges, a node can
+distinct turns and packs its trie into two arrays: ``BASE[node] + digit`` is the child that follows a digit, and ``CHECK`` of
+that child names the node, so all conversations of a shard walk down together.  A turn is two digits, as the children of a node must
+lie within the range of the digits: with whole numbers of turns, every node that branches could need as many slots as there are
+turns.  Because shards are ranges, a node can
 only belong to several of them if the first or last conversation of a shard passes through it.  These few upper nodes leave
 their shards as partial sums and are merged for the whole table; all other nodes are final at once.
 """
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +32,12 @@ _NODE_COLUMNS = ("conv_id long, depth long, parent_conv_id long, n_convs long, n
 
 
 class DoubleArray:
-    """A trie of rows of whole numbers; row ``i`` is ``turns[offsets[i]:offsets[i + 1]]`` and equal beginnings stand together."""
+    """A trie of rows of small numbers; row ``i`` is ``turns[offsets[i]:offsets[i + 1]]`` and equal beginnings stand together."""
 
     def __init__(self, turns: np.ndarray, offsets: np.ndarray):
-        self.span = int(turns.max(initial=0)) + 1
         self.base = np.zeros(1, np.int64)
         self.check = np.zeros(1, np.int64)
+        self.end = 1  # No slot from here on is taken.
         rows, node = np.arange(len(offsets) - 1), np.zeros(len(offsets) - 1, np.int64)
         depth = 0
         while len(keep := np.flatnonzero(offsets[rows] + depth < offsets[rows + 1])):
@@ -49,23 +52,30 @@ class DoubleArray:
         """Give every parent a base at which the slots of all its turns are free; turns of a parent stand together."""
         starts = np.flatnonzero(np.diff(parents, prepend=-1))
         sizes = np.diff(starts, append=len(parents))
-        free = np.flatnonzero(self.check == _FREE)
+        free = np.flatnonzero(self.check[:self.end] == _FREE)
         for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist()):
             codes = turns[start:start + size]
             bases = free[:64] - codes[0]
             slots = bases[:, None] + codes
             fits = ((slots >= 0) & (slots < len(self.check)) & (self.check[np.clip(slots, 0, len(self.check) - 1)] == _FREE)).all(axis=1)
-            base = int(bases[np.argmax(fits)]) if fits.any() else len(self.check) - int(codes.min())
-            free = free[16:]
-            self._place(parents[start], base, codes)
+            if fits.any():
+                first = int(np.argmax(fits))
+                self._place(parents[start], int(bases[first]), codes)
+                free = free[1 + first // 2:]
+            else:
+                end = self.end
+                self._place(parents[start], end - int(codes.min()), codes)
+                free = end + np.flatnonzero(self.check[end:self.end] == _FREE)
         single = starts[sizes == 1]
         self._grow(len(self.check) + max(0, len(single) - int(np.count_nonzero(self.check == _FREE))))
         slots = np.flatnonzero(self.check == _FREE)[:len(single)]
         self.base[parents[single]] = slots - turns[single]
         self.check[slots] = parents[single]
+        self.end = max(self.end, int(slots.max(initial=0)) + 1)
 
     def _place(self, parent: int, base: int, codes: np.ndarray) -> None:
-        self._grow(base + int(codes.max()) + 1)
+        self.end = max(self.end, base + int(codes.max()) + 1)
+        self._grow(self.end)
         self.base[parent] = base
         self.check[base + codes] = parent
 
@@ -107,16 +117,22 @@ def _path_keys(turns: np.ndarray) -> list[bytes]:
     return keys
 
 
-def shard_nodes(ids: np.ndarray, turns: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, path: int) -> list[dict]:
+def _trie_of_turns(dense: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The node that each turn of each row leads to, and for every such node the one a turn above it."""
+    digits = max(2, int(np.ceil(np.sqrt(int(dense.max(initial=0)) + 1))))
+    halves = np.stack([dense // digits, dense % digits], axis=1).ravel()
+    trie = DoubleArray(halves, 2 * offsets)
+    return trie.walk(halves, 2 * offsets)[1::2], trie.check[trie.check]
+
+
+def shard_nodes(ids: np.ndarray, turns: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, path: int) -> Iterator[dict]:
     """All nodes of one shard; those that other shards may hold too carry keys and partial sums.
 
     ``turns`` has two hashes and ``sizes`` the bytes of every turn; conversations come in order of their turns, then ids.
     """
-    dense = _dense(turns)
-    trie = DoubleArray(dense, offsets)
-    visited = trie.walk(dense, offsets)
+    visited, above = _trie_of_turns(_dense(turns), offsets)
     lengths = np.diff(offsets)
-    slots = len(trie.check)
+    slots = len(above)
     convs = np.bincount(visited, minlength=slots)
     convs[0] = len(ids)
     smallest = np.full(slots, np.iinfo(np.int64).max)
@@ -134,15 +150,15 @@ def shard_nodes(ids: np.ndarray, turns: np.ndarray, offsets: np.ndarray, sizes:
     upper[np.concatenate(borders)] = True
     nodes = np.unique(np.append(0, visited))
     own = nodes[~upper[nodes]]
-    children = np.bincount(trie.check[nodes[1:]], minlength=slots)
+    children = np.bincount(above[nodes[1:]], minlength=slots)
     leaves, saved = np.zeros(slots, np.int64), np.zeros(slots, np.int64)
     leaves[own] = children[own] == 0
     saved[own] = (convs[own] - 1) * spoken[own]
     by_depth = own[np.argsort(-depth[own], kind="stable")]
     for level in np.split(by_depth, np.flatnonzero(np.diff(depth[by_depth])) + 1):
-        np.add.at(leaves, trie.check[level], leaves[level])
-        np.add.at(saved, trie.check[level], saved[level])
-    own_children = np.bincount(trie.check[own], minlength=slots)
+        np.add.at(leaves, above[level], leaves[level])
+        np.add.at(saved, above[level], saved[level])
+    own_children = np.bincount(above[own], minlength=slots)
 
     cuts = np.flatnonzero(np.diff(last, prepend=-1))
     ends = {int(last[start]): ",".join(map(str, ids[start:stop].tolist())) for start, stop in zip(cuts, [*cuts[1:], len(ids)])}
@@ -150,12 +166,11 @@ def shard_nodes(ids: np.ndarray, turns: np.ndarray, offsets: np.ndarray, sizes:
     for border, i in zip(borders, (0, len(ids) - 1)):
         keys |= zip(border.tolist(), _path_keys(turns[offsets[i]:offsets[i + 1]]))
     empty = hashlib.sha256(b"").hexdigest()
-    rows = [{"conv_id": conv, "depth": deep, "parent_conv_id": above, "n_convs": many, "n_children": below, "n_leaves": tips,
-             "saved_tokens": less, "ends_sha256": hashlib.sha256(ends[node].encode()).hexdigest() if node in ends else empty,
-             "parent": keys.get(parent)}
-            for node, parent, conv, deep, above, many, below, tips, less in zip(*(column.tolist() for column in (
-                own, trie.check[own], smallest[own], depth[own], smallest[trie.check[own]], convs[own], children[own], leaves[own],
-                saved[own])))]
+    for node, parent, conv, deep, parent_conv, many, below, tips, less in zip(*(column.tolist() for column in (
+            own, above[own], smallest[own], depth[own], smallest[above[own]], convs[own], children[own], leaves[own], saved[own]))):
+        yield {"conv_id": conv, "depth": deep, "parent_conv_id": parent_conv, "n_convs": many, "n_children": below, "n_leaves": tips,
+               "saved_tokens": less, "ends_sha256": hashlib.sha256(ends[node].encode()).hexdigest() if node in ends else empty,
+               "parent": keys.get(parent)}
     seen = set()
     for side, border in enumerate(borders):
         for deep, node in enumerate(border.tolist()):
@@ -165,8 +180,7 @@ def shard_nodes(ids: np.ndarray, turns: np.ndarray, offsets: np.ndarray, sizes:
                         "n_leaves": int(leaves[node]), "saved_tokens": int(saved[node]), "text_bytes": int(spoken[node]),
                         "ends": ends.get(node)}
             seen.add(node)
-            rows.append(row)
-    return rows
+            yield row
 
 
 def _merged_ends(upper: DataFrame) -> DataFrame:
@@ -252,8 +266,8 @@ def prefix_nodes(conversations: DataFrame, key: str = "conv_id", turns: str = "t
                                offsets, spoken.flatten().to_numpy(), path)
             path += 2
             held.clear()
-            for start in range(0, len(rows), 10_000):
-                yield pa.RecordBatch.from_pylist(rows[start:start + 10_000], schema)
+            while some := list(islice(rows, 10_000)):
+                yield pa.RecordBatch.from_pylist(some, schema)
 
         turns_held = 0
         for batch in batches:

@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -91,6 +92,19 @@ def test_prefix_nodes_equal_brute_force(spark, monkeypatch, shard):
     assert found == _beginnings(conversations)
 
 
+def test_memory_of_a_shard_follows_its_turns():
+    # Many beginnings that each go on in two ways, with turns from the whole range of hashes.
+    hashes = np.random.default_rng(3).integers(-2 ** 62, 2 ** 62, size=(3_000, 3, 2))
+    rows = sorted([*map(tuple, pair[[0, way]].tolist())] for pair in hashes for way in (1, 2))
+    tracemalloc.start()
+    nodes = sum(1 for _ in prefix_trie.shard_nodes(np.arange(6_000), np.array(rows).reshape(-1, 2), np.arange(0, 12_001, 2),
+                                                   np.ones(12_000, np.int64), 0))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert nodes >= 9_001
+    assert peak < 40_000_000
+
+
 def test_prefix_nodes_of_odd_conversations(spark):
     df = spark.createDataFrame([(1, None), (None, [("user", "left out")]), (2, [(None, None)]), (3, [("", "")])],
                                "conv_id long, turns array<struct<role: string, text: string>>")
