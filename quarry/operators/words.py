@@ -17,6 +17,8 @@ from quarry.session import materialize
 
 #: Words whose weights every task gets; a few megabytes.
 FREQUENT_WORDS = 100_000
+#: Text whose words one task counts, in bytes, so that its memory does not grow with the table.
+TASK_BYTES = 16 << 20
 
 
 def word_rows(df: DataFrame, col: str, *keep: str) -> DataFrame:
@@ -83,7 +85,9 @@ def keywords(docs: DataFrame, key: str = "doc_id", text: str = "text", group: st
     join that gives the rest their exact weights.  ``frequent`` changes the cost, never the result.
     """
     # A key that several rows share is one text for the count of its words, so texts meet by key before they are cut.
-    dealt = docs.select(key, group, text).repartition(key)
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_BYTES))
+    dealt = docs.select(key, group, text).repartition(tasks, key)
     counts = word_rows(dealt, text, key, group).groupBy(key, group, "word").agg(F.count(F.lit(1)).alias("count"))
     sizes = docs.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_texts"))
     holding = materialize(counts.groupBy(F.col(group).alias("_group"), F.col("word").alias("_word")).agg(

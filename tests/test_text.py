@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+import re
 
 from quarry.operators import words
 
@@ -46,3 +47,11 @@ def test_keywords_are_the_same_however_many_words_count_as_frequent(spark):
     for frequent in (0, 40, 100_000):
         found = words.keywords(df, n=4, frequent=frequent).collect()
         assert {(r.doc_id, r.word, r["count"], r["rank"]) for r in found} == expected and len(found) == len(expected)
+
+
+def test_keyword_tasks_follow_the_size_of_the_text(spark, monkeypatch):
+    monkeypatch.setattr(words, "TASK_BYTES", 100)
+    docs = spark.range(100).selectExpr("id doc_id", "'en' lang", "concat('word', id, ' and more') text")
+    found = words.keywords(docs, n=1)
+    assert re.search(r"hashpartitioning\(doc_id#\d+L, 15\), REPARTITION_BY_NUM", found._jdf.queryExecution().toString())
+    assert {(r.doc_id, r.word) for r in found.collect()} == {(i, f"word{i}") for i in range(100)}
