@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from quarry.session import materialize
 from quarry.sources import versioned
 
 GAP_SECONDS = 30 * 60
+#: Calls of one number, in one batch, above which they are merged per hour first.
+BUSY_CALLS = 20_000
+#: Calls of the first batch in each part of a new session table; one task merges one part.
+CALLS_PER_PART = 1_000_000
 SESSIONS = StructType([StructField("from", StringType()), StructField("session_start", TimestampType()),
                        StructField("session_end", TimestampType()), StructField("calls", LongType()),
                        StructField("talk_time", LongType())])
@@ -32,21 +37,40 @@ def merge_sessions(rows: DataFrame, keys: list[str], gap_seconds: int = GAP_SECO
                  F.sum("calls").alias("calls"), F.sum("talk_time").alias("talk_time")).drop("_session"))
 
 
-def calling_sessions(calls: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """(from, session_start, session_end, calls, talk_time); calls without a start are left out, and missing or
-    negative durations count as 0."""
+def _hourly(calls: DataFrame, gap_seconds: int, busy_calls: int) -> DataFrame:
+    """One session per call, but for numbers with more than ``busy_calls`` calls those of each hour are merged."""
     length = F.greatest(F.coalesce("duration", F.lit(0)), F.lit(0))
-    single = calls.where("start_timest is not null").select(
-        "from", F.date_trunc("hour", "start_timest").alias("_hour"), F.col("start_timest").alias("session_start"),
+    calls = calls.where("start_timest is not null")
+    single = calls.select(
+        "from", F.col("start_timest").alias("session_start"),
         F.timestamp_micros(F.unix_micros("start_timest") + length.cast("long") * 1_000_000).alias("session_end"),
         F.lit(1).cast("long").alias("calls"), length.cast("long").alias("talk_time"))
-    return merge_sessions(merge_sessions(single, ["from", "_hour"], gap_seconds), ["from"], gap_seconds).select(*SESSIONS.names)
+    # At most one number for every busy_calls rows.
+    busy = materialize(calls.groupBy("from").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy_calls).select("from"))
+    merged = merge_sessions(single.join(F.broadcast(busy), "from", "left_semi")
+                            .withColumn("_hour", F.date_trunc("hour", "session_start")), ["from", "_hour"], gap_seconds)
+    return single.join(F.broadcast(busy), "from", "left_anti").unionByName(merged.select(*SESSIONS.names))
+
+
+def calling_sessions(calls: DataFrame, gap_seconds: int = GAP_SECONDS, busy_calls: int = BUSY_CALLS) -> DataFrame:
+    """(from, session_start, session_end, calls, talk_time); calls without a start are left out, and missing or
+    negative durations count as 0."""
+    return merge_sessions(_hourly(calls, gap_seconds, busy_calls), ["from"], gap_seconds).select(*SESSIONS.names)
+
 
+def add_calls(calls: DataFrame, batch_id: int, target: str, gap_seconds: int = GAP_SECONDS,
+              busy_calls: int = BUSY_CALLS) -> bool:
+    """Merge a batch of calls into the session table at ``target``; False if it already had been.
 
-def add_calls(calls: DataFrame, batch_id: int, target: str, gap_seconds: int = GAP_SECONDS) -> bool:
-    """Merge a batch of calls into the session table at ``target``; False if it already had been."""
-    return versioned.merge_rows(calling_sessions(calls, gap_seconds), target, SESSIONS, ["from"],
-                                lambda rows: merge_sessions(rows, ["part", "from"], gap_seconds), batch_id)
+    The first batch sets the number of parts of the table, so that one holds about ``CALLS_PER_PART`` of its calls.
+    """
+    if batch_id in versioned.applied_batches(calls.sparkSession, target):
+        return False
+    new = versioned.latest_version(calls.sparkSession, target) is None
+    parts = max(versioned.PARTS, calls.count() // CALLS_PER_PART) if new else versioned.PARTS
+    return versioned.merge_rows(_hourly(calls, gap_seconds, busy_calls), target, SESSIONS, ["from"],
+                                lambda rows: merge_sessions(rows, ["part", "from"], gap_seconds), batch_id, parts,
+                                key_rows=calls.where("start_timest is not null"))
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:

@@ -3,6 +3,7 @@ import random
 
 from quarry import schemas
 from quarry.operators import sessions
+from quarry.sources import versioned
 
 DAY = dt.datetime(2026, 4, 3)
 
@@ -33,3 +34,15 @@ def test_late_calls_join_earlier_sessions_whatever_the_order(spark, tmp_dir):
         batch = spark.createDataFrame(calls[i::3], schemas.CALL_LOG)
         assert sessions.add_calls(batch, i, tmp_dir) and not sessions.add_calls(batch, i, tmp_dir)
     assert sorted(map(tuple, sessions.read_sessions(spark, tmp_dir).collect())) == expected
+
+
+def test_busy_numbers_merge_per_hour_and_parts_follow_the_first_batch(spark, tmp_dir, monkeypatch):
+    # Made-up calls: one busy number, calls across full hours, and a few ordinary numbers.
+    rng = random.Random(5)
+    calls = [(DAY + dt.timedelta(minutes=rng.randrange(20000)), rng.choice(["busy"] * 3 + ["a", "b", "c"]), "x", rng.randrange(4000), None, None)
+             for _ in range(400)]
+    monkeypatch.setattr(sessions, "CALLS_PER_PART", 5)
+    for i in range(2):
+        assert sessions.add_calls(spark.createDataFrame(calls[i::2], schemas.CALL_LOG), i, tmp_dir, busy_calls=50)
+    assert sorted(map(tuple, sessions.read_sessions(spark, tmp_dir).collect())) == _expected(calls)
+    assert len(versioned._manifest(spark, tmp_dir, 1)[1]) == 40
