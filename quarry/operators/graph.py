@@ -90,9 +90,9 @@ class LinkTable:
     """Distinct links in a bucketed table keyed by ``(src, salt)``, for the PageRank rounds.
 
     Columns: src, salt, dst and out_degree (of src).  ``salts`` has the number of salts of every host with an
-    out-link.  The out-degrees are written before they are joined to the links, so adaptive execution
-    can split a host that holds many of them.  The table is external, in a fresh folder under the checkpoint
-    root; :meth:`release` drops its catalog entry and leaves the files.
+    out-link, ``sources`` its out-degree too.  The out-degrees are written before they are joined to the links, so
+    adaptive execution can split a host that holds many of them.  The table is external, in a fresh folder under the
+    checkpoint root; :meth:`release` drops its catalog entry and leaves the files.
     """
 
     def __init__(self, spark: SparkSession, edge_rows: DataFrame, buckets: int,
@@ -103,7 +103,8 @@ class LinkTable:
         distinct_edges = materialize(edge_rows.select("src", "dst").distinct())
         degree = materialize(distinct_edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")))
         n_salts = F.ceil(F.col("out_degree") / F.lit(chunk)).cast("long")
-        self.salts = degree.select(F.col("src").alias("node"), n_salts.alias("n_salts"))
+        self.sources = degree.select(F.col("src").alias("node"), "out_degree", n_salts.alias("n_salts"))
+        self.salts = self.sources.select("node", "n_salts")
         (distinct_edges.join(degree, "src")
          .select("src", F.pmod(F.xxhash64("dst"), n_salts).alias("salt"), "dst", "out_degree")
          .repartition(buckets, "src", "salt")
@@ -157,23 +158,51 @@ def _received(table: LinkTable, ranks: DataFrame, damping: float, digits: int) -
             .select("node", _new_rank(F.col("share"), damping, digits).alias("rank")))
 
 
-def _received_compared(table: LinkTable, ranks: DataFrame, damping: float,
-                       digits: int) -> DataFrame:
-    """(node, rank, changed) for every host ranked before or after this round.
+def _with_moves(sums: DataFrame, damping: float, digits: int) -> DataFrame:
+    """Rank every host from its sum and tell what its next round sends differently from the last one.
 
-    The previous ranks travel through the same per-host aggregation as the
-    shares, so one shuffle yields the new rank (null for a host that dropped
-    out) and whether it differs from the previous one.
+    ``sums`` has node, share and senders (what it received, and from how many ranked hosts), old_rank, out_degree and n_salts.
+    Adds rank (null for a host that received nothing), changed, and for hosts whose share differs ``more_share`` and
+    ``more_senders``, the differences for each target.
     """
-    shares = _shares(table, ranks).select("node", "share", F.lit(None).cast("double").alias("old_rank"))
-    previous = ranks.select("node", F.lit(None).cast(SHARE_TYPE).alias("share"),
-                            F.col("rank").alias("old_rank"))
-    grouped = (shares.unionByName(previous).groupBy("node")
-               .agg(F.sum("share").alias("share"), F.count("share").alias("shares"),
-                    F.max("old_rank").alias("old_rank")))
-    rank = F.when(F.col("shares") > F.lit(0), _new_rank(F.col("share"), damping, digits))
-    return grouped.select("node", rank.alias("rank"),
-                          (~F.col("old_rank").eqNullSafe(rank)).alias("changed"))
+    ranked = sums.withColumn("rank", F.when(F.col("senders") > F.lit(0), _new_rank(F.col("share"), damping, digits)))
+    return _moves(ranked.withColumn("changed", ~F.col("old_rank").eqNullSafe(F.col("rank"))))
+
+
+def _moves(ranked: DataFrame) -> DataFrame:
+    """Add ``more_share`` and ``more_senders``: what each target of a host gets more than in the round before."""
+    def sent(rank: str) -> Column:
+        # One digit less than SHARE_TYPE: a difference of two 38-digit decimals would lose its last decimal.
+        return F.coalesce((F.col(rank) / F.col("out_degree")).cast("decimal(37,12)"), F.lit(0).cast("decimal(37,12)"))
+
+    return ranked.select(
+        "node", "share", "senders", "rank", "changed", "out_degree", "n_salts",
+        (sent("rank") - sent("old_rank")).cast(SHARE_TYPE).alias("more_share"),
+        (F.col("rank").isNotNull().cast("long") - F.col("old_rank").isNotNull().cast("long")).alias("more_senders"))
+
+
+def _differences(table: LinkTable, state: DataFrame) -> DataFrame:
+    """(node, share, senders): one row per link of a changed host, with what its target gets more than in the round before.
+
+    ``state`` already holds the salts, so nothing but the bucketed links is joined.
+    """
+    moved = (state.where(F.col("changed") & F.col("out_degree").isNotNull())
+             .select(F.col("node").alias("src"),
+                     F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_salts") - F.lit(1))).alias("salt"),
+                     F.col("more_share").alias("share"), F.col("more_senders").alias("senders")))
+    return (table.links.select("src", "salt", "dst").join(moved.hint("shuffle_hash"), ["src", "salt"])
+            .select(F.col("dst").alias("node"), "share", "senders"))
+
+
+def _next_sums(table: LinkTable, state: DataFrame) -> DataFrame:
+    """The sums of the next round: those of ``state`` plus the differences that changed hosts send.
+
+    The sums are exact decimals, so adding differences gives what adding all shares anew would give.
+    """
+    known = state.select("node", "share", "senders", F.col("rank").alias("old_rank"), "out_degree", "n_salts")
+    return (known.unionByName(_differences(table, state), allowMissingColumns=True).groupBy("node")
+            .agg(F.sum("share").alias("share"), F.sum("senders").alias("senders"), F.max("old_rank").alias("old_rank"),
+                 F.max("out_degree").alias("out_degree"), F.max("n_salts").alias("n_salts")))
 
 
 def _keep_all(hosts: DataFrame, received: DataFrame, damping: float, digits: int) -> DataFrame:
@@ -231,25 +260,29 @@ def pagerank_until_stable(spark: SparkSession, edge_rows: DataFrame, max_rounds:
     """PageRank with dropout, repeated until a round changes no rank and drops no host.
 
     Returns (node, rank, rounds), ``rounds`` being the number of rounds run
-    (at most ``max_rounds``).  Each round's ranks are checkpointed together
-    with a ``changed`` flag computed in the same aggregation, and the number
-    of changed hosts is observed while that checkpoint is written, so a round
-    is one job; that count is the only value brought to the Spark driver.
+    (at most ``max_rounds``).  A round only follows the links of hosts whose
+    rank changed in the round before, and adds the differences to what each
+    host received so far.  The number of changed hosts is observed while the
+    round's checkpoint is written, so a round is one job; that count is the
+    only value brought to the Spark driver.
     """
     checkpoint_root(spark)
     table = LinkTable(spark, edge_rows, _partitions(spark, partitions), chunk)
     try:
-        ranks = table.ranked_sources().checkpoint(eager=True)
+        nothing = F.lit(0).cast(SHARE_TYPE)
+        state = _moves(table.sources.select(
+            "*", nothing.alias("share"), F.lit(0).cast("long").alias("senders"), F.lit(1.0).alias("rank"),
+            F.lit(None).cast("double").alias("old_rank"), F.lit(True).alias("changed")))
         done = 0
         for i in range(1, max_rounds + 1):
             changes = Observation(f"pagerank_round_{i}")
-            compared = (_received_compared(table, ranks, damping, digits)
-                        .observe(changes, F.count_if(F.col("changed")).alias("changed"))
-                        .checkpoint(eager=True))
+            state = (_with_moves(_next_sums(table, state), damping, digits)
+                     .observe(changes, F.count_if(F.col("changed")).alias("changed"))
+                     .checkpoint(eager=True))
             done = i
-            ranks = compared.where(F.col("rank").isNotNull()).select("node", "rank")
             if changes.get["changed"] == 0:
                 break
+        ranks = state.where(F.col("rank").isNotNull())
         return ranks.select("node", "rank", F.lit(done).cast("int").alias("rounds"))
     finally:
         table.release()

@@ -82,6 +82,22 @@ def test_until_stable_small_cycle(spark):
     assert sorted(tuple(r) for r in got) == [("a", 1.0, 1), ("b", 1.0, 1)]
 
 
+def test_stable_rounds_follow_only_links_of_changed_hosts(spark):
+    table = graph.LinkTable(spark, _edges(spark, ["a b", "a c", "b a", "c a", "c b", "d a", "d b", "d c"]),
+                            buckets=2, chunk=1)
+    try:
+        state = spark.createDataFrame(
+            [("a", 1.5, 2, 1.0, 1.5, 2), ("b", 1.0, 2, 1.0, 1.0, 1), ("c", 0.0, 0, 1.0, None, 2),
+             ("d", 0.4, 1, 1.0, 0.5, 3)],
+            "node string, share double, senders long, old_rank double, rank double, out_degree long")
+        state = graph._moves(state.selectExpr("*", "out_degree AS n_salts", "NOT old_rank <=> rank AS changed"))
+        found = sorted((r.node, str(r.share), r.senders) for r in graph._differences(table, state).collect())
+    finally:
+        table.release()
+    assert found == sorted([("a", "-0.500000000000", -1), ("b", "-0.500000000000", -1), ("b", "0.250000000000", 0),
+                            ("c", "0.250000000000", 0), *((n, "-0.166666666666", 0) for n in "abc")])
+
+
 def test_pagerank_round_one_on_sample_graph(spark):
     # a, b, c have no in-links and vanish after round 1
     lines = ["a x", "b x", "c y", "x y", "y x", "y z"]
