@@ -65,6 +65,46 @@ def test_reach_equals_a_search(spark):
     assert {r.node: r.hosts for r in reach.hosts_within(df).collect()} == expected
 
 
+def test_reach_over_many_groups_equals_a_search(spark):
+    rng = random.Random(5)
+    links = [(f"h{rng.randrange(60)}", f"h{rng.randrange(60)}") for _ in range(90)] + [("h0", f"h{i}") for i in range(30)]
+    targets = collections.defaultdict(set)
+    for src, dst in links:
+        targets[src].add(dst)
+    df = spark.createDataFrame(links, "src string, dst string")
+    for within in (1, 2, 4):
+        expected = {}
+        for node in {host for link in links for host in link}:
+            seen = {node}
+            for _ in range(within):
+                seen |= {dst for src in seen for dst in targets.get(src, ())}
+            expected[node] = len(seen) - 1
+        assert {r.node: r.hosts for r in reach.hosts_within(df, within, per_group=9).collect()} == expected
+
+
+def _largest_shuffle(node):
+    """Bytes that the largest shuffle of a finished plan took in."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        node = node.executedPlan()
+    while node.nodeName().endswith("QueryStage"):
+        node = node.plan()
+    own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+    return max([own] + [_largest_shuffle(node.children().apply(i)) for i in range(node.children().size())])
+
+
+def test_reach_sends_a_sketch_once_for_many_links(spark):
+    hubs = spark.range(10).select(F.concat(F.lit("hub"), "id").alias("hub"))
+    pages = spark.range(2000).select(F.concat(F.lit("page"), "id").alias("page"))
+    fans = spark.range(800).select(F.concat(F.lit("fan"), "id").alias("fan"))
+    df = hubs.join(pages).select(F.col("hub").alias("src"), F.concat("hub", F.lit("-"), "page").alias("dst")).union(
+        fans.join(hubs).select("fan", "hub"))
+    found = reach.hosts_within(df)
+    hosts = {r.node: r.hosts for r in found.collect()}
+    assert all(abs(hosts[f"fan{i}"] / 20010 - 1) < 0.05 for i in range(800)) and hosts["hub3-page7"] == 0
+    # A full sketch takes 8 KB: one for each fan would be 6.4 MB.
+    assert 0 < _largest_shuffle(found._jdf.queryExecution().executedPlan()) < 5_000_000
+
+
 def test_forecast_beats_repeating_the_last_week(spark, data_root):
     folder = f"{data_root}/sf0.1"
     orders, items = read_table(spark, folder, "shop_orders"), read_table(spark, folder, "order_items")
