@@ -104,7 +104,7 @@ def merge_rows(delta: DataFrame, root: str, schema: StructType, keys: list[str],
     ``combine`` turns the earlier and new rows of the changed parts, which the boolean column ``is_new`` tells apart, into
     the rows to keep; it may only bring rows of equal ``keys`` together and must keep the column ``part``.  A ``batch_id`` that the
     table already includes changes nothing and returns False.
-    A table keeps the number of ``parts`` it began with; one task merges one part, so a part should fit a task.
+    A table keeps the number of ``parts`` it began with; one task writes one part, so a part should fit a task.
     ``key_rows`` are rows with all ``keys`` of ``delta`` that cost little to read: ``delta`` is then computed only once, as it
     is merged, and need not be kept.
     """
@@ -113,7 +113,7 @@ def merge_rows(delta: DataFrame, root: str, schema: StructType, keys: list[str],
     batches, holders = ([], [-1] * parts) if latest is None else _manifest(spark, root, latest)
     if batch_id in batches:
         return False
-    part = F.pmod(F.xxhash64(*keys), F.lit(len(holders)))
+    part = F.pmod(F.xxhash64(*keys), F.lit(len(holders))).cast("int")
     delta = delta.select(*schema.names)
     if key_rows is None:
         key_rows = delta = delta.persist()
@@ -121,9 +121,8 @@ def merge_rows(delta: DataFrame, root: str, schema: StructType, keys: list[str],
         changed = [row.part for row in key_rows.select(part.alias("part")).distinct().collect()]
         earlier = _read_parts(spark, root, {p: holders[p] for p in changed}, schema)
         rows = earlier.withColumn("is_new", F.lit(False)).unionByName(delta.withColumn("is_new", F.lit(True)))
-        # Both sides are already merged per key: one shuffle by part serves the merge and the writing.
-        # Each part has a task of its own; a hash of the part would put several into one task and none into others.
-        merged = combine(rows.withColumn("part", part).repartitionById(len(holders), F.col("part").cast("int")))
+        # Keys are merged in as many tasks as the session shuffles to; each part is then written by one task, as one file.
+        merged = combine(rows.withColumn("part", part)).repartitionById(len(holders), "part")
         version = max(_written_versions(spark, root), default=-1) + 1
         manifest = ([*batches, *([] if batch_id is None else [batch_id])],
                     [version if p in changed else holder for p, holder in enumerate(holders)])

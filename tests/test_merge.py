@@ -45,6 +45,24 @@ def test_a_batch_writes_only_the_parts_that_hold_its_keys(spark, tmp_dir):
     assert totals == {str(i): 6 if i == 7 else 1 for i in range(500)}
 
 
+def test_a_merge_writes_each_part_as_one_file(spark, tmp_dir):
+    many = spark.range(500).selectExpr("nullif(cast(id as string), '3') `from`", "'north' region", "1 duration")
+    # Small shuffles would otherwise end in one task, which writes one file in any case.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for batch in range(2):
+            merge.merge_caller_totals(spark, many, batch, tmp_dir)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for version in range(2):
+        data = f"{versioned.version_path(tmp_dir, version)}/data"
+        files = [len([name for name in os.listdir(f"{data}/{part}") if name.endswith(".parquet")])
+                 for part in os.listdir(data) if part.startswith("part=")]
+        assert files == [1] * versioned.PARTS
+    assert {r["from"]: r["sum_duration"] for r in merge.read_caller_totals(spark, tmp_dir).collect()} == {
+        None if i == 3 else str(i): 2 for i in range(500)}
+
+
 def test_a_crashed_merge_is_applied_again(spark, tmp_dir):
     batch = spark.createDataFrame([("a", "north", 1), (None, None, 2)], CALLS)
     merge.merge_caller_totals(spark, batch, 0, tmp_dir)
