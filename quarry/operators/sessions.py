Count a batch's calls per number once in calling_sessions

Symptom: calling_sessions read each batch of landed calls five times for the first batch and four times for later ones, all columns each time.
Evidence: sizing the table, finding busy numbers, finding the changed parts and merging quiet and busy numbers each ran over the files again, since a streamed batch is recomputed for every action.
Fix: count the calls per number once and take size, busy numbers and parts from those counts; read only the three columns that sessions need. A batch is now read three times, or twice if no number is busy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 770 -> 755 s, shuffle 3.37 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 8.37 -> 5.01 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 1040 -> 772 MB; at 6 GB of input CPU 3684 -> 3017 s, shuffle 20.33 -> 17.62 GB, spill 0.00 -> 0.00 GB, read 50.26 -> 29.94 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 1007 -> 772 MB; with hot keys, at 1 GB of input CPU 856 -> 719 s, shuffle 2.99 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 4.72 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 1040 -> 805 MB.

@@ -37,16 +37,22 @@ def merge_sessions(rows: DataFrame, keys: list[str], gap_seconds: int = GAP_SECO
                  F.sum("calls").alias("calls"), F.sum("talk_time").alias("talk_time")).drop("_session"))
 
 
-def _hourly(calls: DataFrame, gap_seconds: int, busy_calls: int) -> DataFrame:
-    """One session per call, but for numbers with more than ``busy_calls`` calls those of each hour are merged."""
+def _calls_per_number(calls: DataFrame) -> DataFrame:
+    """(from, n): the calls with a start of each number, counted once for all later steps."""
+    return materialize(calls.where("start_timest is not null").groupBy("from").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _hourly(calls: DataFrame, numbers: DataFrame, gap_seconds: int, busy_calls: int) -> DataFrame:
+    """One session per call, but for ``numbers`` with more than ``busy_calls`` calls those of each hour are merged."""
     length = F.greatest(F.coalesce("duration", F.lit(0)), F.lit(0))
-    calls = calls.where("start_timest is not null")
-    single = calls.select(
+    single = calls.where("start_timest is not null").select(
         "from", F.col("start_timest").alias("session_start"),
         F.timestamp_micros(F.unix_micros("start_timest") + length.cast("long") * 1_000_000).alias("session_end"),
         F.lit(1).cast("long").alias("calls"), length.cast("long").alias("talk_time"))
     # At most one number for every busy_calls rows.
-    busy = materialize(calls.groupBy("from").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > busy_calls).select("from"))
+    busy = numbers.where(F.col("n") > busy_calls).select("from")
+    if busy.isEmpty():
+        return single
     merged = merge_sessions(single.join(F.broadcast(busy), "from", "left_semi")
                             .withColumn("_hour", F.date_trunc("hour", "session_start")), ["from", "_hour"], gap_seconds)
     return single.join(F.broadcast(busy), "from", "left_anti").unionByName(merged.select(*SESSIONS.names))
@@ -55,7 +61,8 @@ def _hourly(calls: DataFrame, gap_seconds: int, busy_calls: int) -> DataFrame:
 def calling_sessions(calls: DataFrame, gap_seconds: int = GAP_SECONDS, busy_calls: int = BUSY_CALLS) -> DataFrame:
     """(from, session_start, session_end, calls, talk_time); calls without a start are left out, and missing or
     negative durations count as 0."""
-    return merge_sessions(_hourly(calls, gap_seconds, busy_calls), ["from"], gap_seconds).select(*SESSIONS.names)
+    rows = _hourly(calls, _calls_per_number(calls), gap_seconds, busy_calls)
+    return merge_sessions(rows, ["from"], gap_seconds).select(*SESSIONS.names)
 
 
 def add_calls(calls: DataFrame, batch_id: int, target: str, gap_seconds: int = GAP_SECONDS,
@@ -66,11 +73,13 @@ def add_calls(calls: DataFrame, batch_id: int, target: str, gap_seconds: int = G
     """
     if batch_id in versioned.applied_batches(calls.sparkSession, target):
         return False
-    new = versioned.latest_version(calls.sparkSession, target) is None
-    parts = max(versioned.PARTS, calls.count() // CALLS_PER_PART) if new else versioned.PARTS
-    return versioned.merge_rows(_hourly(calls, gap_seconds, busy_calls), target, SESSIONS, ["from"],
+    numbers = _calls_per_number(calls)
+    parts = versioned.PARTS
+    if versioned.latest_version(calls.sparkSession, target) is None:
+        parts = max(parts, (numbers.agg(F.sum("n")).first()[0] or 0) // CALLS_PER_PART)
+    return versioned.merge_rows(_hourly(calls, numbers, gap_seconds, busy_calls), target, SESSIONS, ["from"],
                                 lambda rows: merge_sessions(rows, ["part", "from"], gap_seconds), batch_id, parts,
-                                key_rows=calls.where("start_timest is not null"))
+                                key_rows=numbers)
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:

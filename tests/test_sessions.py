@@ -46,3 +46,28 @@ def test_busy_numbers_merge_per_hour_and_parts_follow_the_first_batch(spark, tmp
         assert sessions.add_calls(spark.createDataFrame(calls[i::2], schemas.CALL_LOG), i, tmp_dir, busy_calls=50)
     assert sorted(map(tuple, sessions.read_sessions(spark, tmp_dir).collect())) == _expected(calls)
     assert len(versioned._manifest(spark, tmp_dir, 1)[1]) == 40
+
+
+def test_a_batch_is_read_no_more_often_than_its_numbers_need(spark, tmp_dir):
+    # Made-up calls, counted whenever they are read: once per number, once to merge, and once more only if a number is busy.
+    calls = [(DAY + dt.timedelta(minutes=10 * i), "busy" if i % 2 else f"n{i % 7}", "x", 60, None, None) for i in range(60)]
+    calls.append((None, "a", "x", 5, None, None))
+    for batch, (busy_calls, passes) in enumerate([(1000, 2), (20, 3)]):
+        read = spark.sparkContext.accumulator(0)
+
+        def counted(call, read=read):
+            read.add(1)
+            return call
+
+        rows = spark.createDataFrame(spark.sparkContext.parallelize(calls, 2).map(counted), schemas.CALL_LOG)
+        target = f"{tmp_dir}/{batch}"
+        assert sessions.add_calls(rows, 0, target, busy_calls=busy_calls)
+        assert read.value == passes * len(calls)
+        assert sorted(map(tuple, sessions.read_sessions(spark, target).collect())) == _expected(calls)
+
+
+def test_a_batch_without_starts_leaves_no_sessions(spark, tmp_dir):
+    # Made-up calls that have no start.
+    calls = spark.createDataFrame([(None, "a", "x", 5, None, None)], schemas.CALL_LOG)
+    assert sessions.add_calls(calls, 0, tmp_dir) and not sessions.add_calls(calls, 0, tmp_dir)
+    assert sessions.read_sessions(spark, tmp_dir).count() == sessions.calling_sessions(calls).count() == 0
