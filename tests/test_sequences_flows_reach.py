@@ -48,6 +48,44 @@ def test_moves_across_hours_and_at_the_same_moment(spark):
     assert found == {("x", "y"): (3, 2), ("y", "x"): (1, 1)}
 
 
+def _moves_by_hand(calls):
+    """Moves and callers between cells, one number after the other."""
+    moves, callers = collections.Counter(), collections.defaultdict(set)
+    whole = {call for call in calls if None not in call[1:]}
+    for number in {call[0] for call in whole}:
+        for (_, _, origin), (_, _, cell) in itertools.pairwise(sorted(call for call in whole if call[0] == number)):
+            if origin != cell:
+                moves[origin, cell] += 1
+                callers[origin, cell].add(number)
+    return {pair: (n, len(callers[pair])) for pair, n in moves.items()}
+
+
+def test_moves_of_busy_and_quiet_numbers_equal_a_walk(spark):
+    rng = random.Random(6)
+    calls = [(rng.choice(["busy"] * 4 + ["also busy"] * 3 + ["a", "b", None]), dt.datetime(2026, 4, 1) + dt.timedelta(minutes=20 * rng.randrange(400)),
+              rng.choice(["x", "y", "z", None])) for _ in range(500)]
+    calls += calls[:40] + [("a", None, "x")]
+    df = spark.createDataFrame(calls, "from string, start_timest timestamp, position string")
+    for busy_calls in (100, travel.BUSY_CALLS):
+        found = {(r.origin, r.destination): (r.moves, r.callers) for r in travel.cell_flows(df, busy_calls).collect()}
+        assert found == _moves_by_hand(calls)
+    assert travel._busy_numbers(df, 100) == ["busy", "also busy"]
+    assert travel.cell_flows(df.limit(0)).count() == 0
+
+
+def _shuffles(node):
+    """Shuffles of a plan."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        node = node.executedPlan()
+    return (node.nodeName() == "Exchange") + sum(_shuffles(node.children().apply(i)) for i in range(node.children().size()))
+
+
+def test_moves_of_quiet_numbers_shuffle_calls_once(spark):
+    df = spark.createDataFrame([("a", dt.datetime(2026, 4, 1), "x")], "from string, start_timest timestamp, position string")
+    # One shuffle of the calls by number, one of the counts by cells.
+    assert _shuffles(travel.cell_flows(df)._jdf.queryExecution().executedPlan()) == 2
+
+
 def test_reach_equals_a_search(spark):
     rng = random.Random(4)
     links = [(f"h{rng.randrange(80)}", f"h{rng.randrange(80)}") for _ in range(120)] + [("alone", "alone"), ("", "h1")]
