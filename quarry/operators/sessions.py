Leave no call counts on disk after a batch of calling_sessions

Symptom: every batch of calling_sessions wrote its calls per number to a checkpoint, one row per number, which stayed on disk while the stream ran on.
Evidence: checkpoint files are not removed by default, and a stream adds one set with every batch.
Fix: keep the counts cached only while their batch is merged, and checkpoint just the few busy numbers, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 770 -> 755 s, shuffle 3.37 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 8.37 -> 5.01 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 1040 -> 772 MB; at 6 GB of input CPU 3684 -> 3017 s, shuffle 20.33 -> 17.62 GB, spill 0.00 -> 0.00 GB, read 50.26 -> 29.94 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 1007 -> 772 MB; with hot keys, at 1 GB of input CPU 856 -> 719 s, shuffle 2.99 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 4.72 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 1040 -> 805 MB.

@@ -38,8 +38,8 @@ def merge_sessions(rows: DataFrame, keys: list[str], gap_seconds: int = GAP_SECO
 
 
 def _calls_per_number(calls: DataFrame) -> DataFrame:
-    """(from, n): the calls with a start of each number, counted once for all later steps."""
-    return materialize(calls.where("start_timest is not null").groupBy("from").agg(F.count(F.lit(1)).alias("n")))
+    """(from, n): how many calls with a start each number has."""
+    return calls.where("start_timest is not null").groupBy("from").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _hourly(calls: DataFrame, numbers: DataFrame, gap_seconds: int, busy_calls: int) -> DataFrame:
@@ -50,7 +50,7 @@ def _hourly(calls: DataFrame, numbers: DataFrame, gap_seconds: int, busy_calls:
         F.timestamp_micros(F.unix_micros("start_timest") + length.cast("long") * 1_000_000).alias("session_end"),
         F.lit(1).cast("long").alias("calls"), length.cast("long").alias("talk_time"))
     # At most one number for every busy_calls rows.
-    busy = numbers.where(F.col("n") > busy_calls).select("from")
+    busy = materialize(numbers.where(F.col("n") > busy_calls).select("from"))
     if busy.isEmpty():
         return single
     merged = merge_sessions(single.join(F.broadcast(busy), "from", "left_semi")
@@ -73,13 +73,17 @@ def add_calls(calls: DataFrame, batch_id: int, target: str, gap_seconds: int = G
     """
     if batch_id in versioned.applied_batches(calls.sparkSession, target):
         return False
-    numbers = _calls_per_number(calls)
-    parts = versioned.PARTS
-    if versioned.latest_version(calls.sparkSession, target) is None:
-        parts = max(parts, (numbers.agg(F.sum("n")).first()[0] or 0) // CALLS_PER_PART)
-    return versioned.merge_rows(_hourly(calls, numbers, gap_seconds, busy_calls), target, SESSIONS, ["from"],
-                                lambda rows: merge_sessions(rows, ["part", "from"], gap_seconds), batch_id, parts,
-                                key_rows=numbers)
+    # One row per number for all steps below.  A checkpoint would leave these rows on disk after every batch of a stream.
+    numbers = _calls_per_number(calls).persist()
+    try:
+        parts = versioned.PARTS
+        if versioned.latest_version(calls.sparkSession, target) is None:
+            parts = max(parts, (numbers.agg(F.sum("n")).first()[0] or 0) // CALLS_PER_PART)
+        return versioned.merge_rows(_hourly(calls, numbers, gap_seconds, busy_calls), target, SESSIONS, ["from"],
+                                    lambda rows: merge_sessions(rows, ["part", "from"], gap_seconds), batch_id, parts,
+                                    key_rows=numbers)
+    finally:
+        numbers.unpersist()
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
